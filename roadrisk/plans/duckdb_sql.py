@@ -1,0 +1,572 @@
+"""Independent SQL statements of what the queries return, for DuckDB.
+
+Each constant is a complete query over views named after the input tables
+(``accident_reports``, ``population_cells``, ``county_shapes``,
+``vehicle_registrations``). They restate the rules of the Spark plans in plain
+SQL so tests can compare the two engines row for row. Shared steps (cleaning,
+population, rates) are common table expressions composed below.
+"""
+
+from __future__ import annotations
+
+from roadrisk.functions.states import FIPS_TO_STATE, POSTAL_TO_STATE, STATE_NAMES
+from roadrisk.functions.text import MISSING_TEXTS
+from roadrisk.operators.population import ADULT_BANDS
+
+
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_MISSING = ", ".join(_q(t) for t in MISSING_TEXTS)
+# Unicode White_Space, spelled out for RE2.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NUM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ISO_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
+_US_RE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+
+_POSTAL_VALUES = ", ".join(f"({_q(k)}, {_q(v)})" for k, v in POSTAL_TO_STATE.items())
+_FIPS_VALUES = ", ".join(f"({_q(k)}, {_q(v)})" for k, v in FIPS_TO_STATE.items())
+_STATE_NAME_LIST = ", ".join(_q(n) for n in STATE_NAMES)
+
+
+def missing(x: str) -> str:
+    return f"({x} IS NULL OR {x} IN ({_MISSING}))"
+
+
+def num(x: str) -> str:
+    return (
+        f"(CASE WHEN regexp_matches({x}, '{_NUM_RE}') "
+        f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END)"
+    )
+
+
+def ts(x: str) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract({x}, '{_ISO_RE}', {i})"
+
+    iso_text = (
+        f"{g(1)} || '-' || {g(2)} || '-' || {g(3)} || ' ' || {g(4)} || ':' || {g(5)} || ':' || {g(6)}"
+        f" || '.' || rpad(substr({g(8)}, 1, 6), 6, '0')"
+    )
+    return (
+        f"(CASE WHEN regexp_matches({x}, '{_ISO_RE}') AND TRY_CAST({g(6)} AS INTEGER) < 60 "
+        f"THEN try_strptime({iso_text}, '%Y-%m-%d %H:%M:%S.%f') "
+        f"WHEN regexp_matches({x}, '{_US_RE}') THEN try_strptime({x}, '%m/%d/%Y %H:%M') END)"
+    )
+
+
+def ustrip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _strip_county(x: str) -> str:
+    return f"replace({ustrip(x)}, ' County', '')"
+
+
+STATE_CODES_CTE = f"state_codes(code, name) AS (VALUES {_POSTAL_VALUES})"
+FIPS_CTE = f"fips_names(statefp, state_name) AS (VALUES {_FIPS_VALUES})"
+
+_MEASURES = ("severity", "distance_mi", "temperature_f", "visibility_mi", "precipitation_in")
+
+VALIDATED_CTE = f"""validated AS (
+  SELECT r.*,
+    {ts('r.start_time')} AS t_start,
+    {ts('r.end_time')} AS t_end,
+    {', '.join(f"{num('r.' + m)} AS n_{m}" for m in _MEASURES)}
+  FROM accident_reports r
+),
+flagged AS (
+  SELECT *,
+    CASE
+      WHEN {missing('state')} OR {missing('county')}
+        OR start_lat IS NULL OR isnan(start_lat) OR start_lng IS NULL OR isnan(start_lng)
+        THEN 'missing_location'
+      WHEN t_start IS NULL OR t_end IS NULL THEN 'bad_time'
+      WHEN {' OR '.join(f'n_{m} IS NULL' for m in _MEASURES)} THEN 'bad_measure'
+    END AS reason
+  FROM validated
+)"""
+
+CLEAN_CTE = f"""{STATE_CODES_CTE},
+{VALIDATED_CTE},
+clean AS (
+  SELECT f.id, COALESCE(sc.name, f.state) AS state, f.county, f.start_lat, f.start_lng,
+    f.t_start AS start_time, f.t_end AS end_time,
+    {', '.join(f'f.n_{m} AS {m}' for m in _MEASURES)},
+    CAST(hour(f.t_start) AS INTEGER) AS hour,
+    CAST(CASE WHEN hour(f.t_start) < 6 OR hour(f.t_start) >= 20 THEN 1 ELSE 0 END AS INTEGER) AS is_night,
+    CAST(isodow(f.t_start) - 1 AS INTEGER) AS day_of_week,
+    CAST(CASE WHEN isodow(f.t_start) - 1 >= 5 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+    f.ingested_at,
+    f.weather_condition AS raw_weather_condition
+  FROM flagged f LEFT JOIN state_codes sc ON f.state = sc.code
+  WHERE f.reason IS NULL
+)"""
+
+_CLEAN_COLS = (
+    "id, state, county, start_lat, start_lng, start_time, end_time, severity, distance_mi, "
+    "temperature_f, visibility_mi, precipitation_in, hour, is_night, day_of_week, is_weekend, ingested_at"
+)
+
+_FEATURE_AGGS = """COUNT(id) AS total_accidents,
+    AVG(severity) AS avg_severity, AVG(distance_mi) AS avg_distance_mi,
+    AVG(temperature_f) AS avg_temperature_f, AVG(visibility_mi) AS avg_visibility_mi,
+    AVG(precipitation_in) AS avg_precipitation_in,
+    AVG(is_night) AS night_share, AVG(is_weekend) AS weekend_share"""
+
+_FEATURE_COLS = (
+    "total_accidents, avg_severity, avg_distance_mi, avg_temperature_f, avg_visibility_mi, "
+    "avg_precipitation_in, night_share, weekend_share"
+)
+
+
+def _pos(label: str, row: int) -> str:
+    return f"COALESCE(MAX(CASE WHEN row_idx = {row} THEN list_position(cells, {_q(label)}) END), 0)"
+
+
+def _band_col(b: str) -> str:
+    return "b_" + "".join(ch if ch.isalnum() else "_" for ch in b)
+
+
+_BAND_POS = ",\n    ".join(f"{_pos(b, 0)} AS {_band_col(b)}" for b in ADULT_BANDS)
+_BAND_SUM = " + ".join(
+    f"COALESCE({num(f'(CASE WHEN h.{_band_col(b)} > 0 THEN c.cells[h.{_band_col(b)}] END)')}, 0)"
+    for b in ADULT_BANDS
+)
+
+POPULATION_CTE = f"""headers AS (
+  SELECT file, {_pos('State', 1)} AS p_state, {_pos('County', 1)} AS p_county,
+    {_BAND_POS}
+  FROM population_cells GROUP BY file
+),
+pop_rows AS (
+  SELECT c.file, c.row_idx,
+    CASE WHEN h.p_state > 0 THEN c.cells[h.p_state] END AS state,
+    CASE WHEN h.p_county > 0 THEN c.cells[h.p_county] END AS county,
+    CAST({_BAND_SUM} AS DOUBLE) AS adult_population
+  FROM population_cells c JOIN headers h USING (file)
+  WHERE c.row_idx >= 3
+),
+pop_grouped AS (
+  SELECT state, county, SUM(adult_population) AS adult_population
+  FROM pop_rows WHERE state IS NOT NULL AND county IS NOT NULL
+  GROUP BY state, county HAVING SUM(adult_population) > 0
+),
+pop_trimmed AS (
+  SELECT {ustrip('state')} AS state, {ustrip('county')} AS county, adult_population
+  FROM pop_grouped
+),
+population AS (
+  SELECT COALESCE(pc.name, t.state) AS state, t.county, t.adult_population
+  FROM pop_trimmed t LEFT JOIN state_codes pc ON t.state = pc.code
+  WHERE t.state NOT IN ('', 'nan') AND t.county NOT IN ('', 'nan')
+),
+pop_keys AS (
+  SELECT {ustrip('state')} AS mstate, {_strip_county('county')} AS mcounty, adult_population
+  FROM population
+)"""
+
+
+def _features_cte(name: str, where: str = "TRUE", keys: str = "state, county") -> str:
+    return f"""{name} AS (
+  SELECT {keys}, {_FEATURE_AGGS}
+  FROM clean WHERE {where} GROUP BY {keys}
+)"""
+
+
+def _rates_cte(name: str, features: str, extra: str = "") -> str:
+    return f"""{name} AS (
+  SELECT {extra}f.state, f.county, {', '.join('f.' + c.strip() for c in _FEATURE_COLS.split(','))},
+    p.adult_population,
+    CAST(f.total_accidents AS DOUBLE) / p.adult_population * 1000 AS accidents_per_1000
+  FROM {features} f JOIN pop_keys p
+    ON {ustrip('f.state')} = p.mstate AND {_strip_county('f.county')} = p.mcounty
+)"""
+
+
+_IN_2020 = "start_time >= TIMESTAMP '2020-01-01' AND start_time < TIMESTAMP '2021-01-01'"
+
+RATES_CTE = f"""{CLEAN_CTE},
+{POPULATION_CTE},
+{_features_cte('features')},
+{_features_cte('features_2020', _IN_2020)},
+{_rates_cte('rates', 'features')},
+{_rates_cte('rates_2020', 'features_2020')}"""
+
+
+def _with(ctes: str, body: str) -> str:
+    """WITH ctes body; a body that starts with more named steps continues the
+    WITH list."""
+    sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return f"WITH {ctes}{sep}{body}"
+
+
+ACCIDENT_INGEST = _with(CLEAN_CTE, f"SELECT {_CLEAN_COLS} FROM clean")
+
+ACCIDENT_REJECTS = _with(
+    VALIDATED_CTE,
+    "SELECT id, state, county, start_time, ingested_at, reason FROM flagged WHERE reason IS NOT NULL",
+)
+
+_RAW_COLS = (
+    "id, source, severity, start_time, end_time, start_lat, start_lng, end_lat, end_lng, "
+    "distance_mi, description, street, city, county, state, zipcode, timezone, weather_timestamp, "
+    "temperature_f, humidity_pct, visibility_mi, wind_speed_mph, precipitation_in, "
+    "weather_condition, sunrise_sunset, ingested_at"
+)
+
+ACCIDENT_EXACT_DEDUP = (
+    f"SELECT {_RAW_COLS}, COUNT(*) AS copies FROM accident_reports GROUP BY ALL"
+)
+
+ACCIDENT_DUPLICATES = f"""WITH v AS (
+  SELECT {_RAW_COLS}, COUNT(*) AS copies FROM accident_reports WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT id, CAST(SUM(copies) AS BIGINT) AS n_rows, COUNT(*) AS n_versions,
+  MIN(ingested_at) AS first_ingested_at, MAX(ingested_at) AS last_ingested_at
+FROM v GROUP BY id HAVING SUM(copies) > 1"""
+
+COUNTY_FEATURES = _with(f"{CLEAN_CTE},\n{_features_cte('features')}", "SELECT * FROM features")
+COUNTY_FEATURES_2020 = _with(
+    f"{CLEAN_CTE},\n{_features_cte('features', _IN_2020)}", "SELECT * FROM features"
+)
+COUNTY_FEATURES_PREVIEW = _with(
+    f"{CLEAN_CTE},\n{_features_cte('features')}",
+    "SELECT state, county, total_accidents FROM features ORDER BY state, county LIMIT 10",
+)
+COUNTY_CENTROIDS = _with(
+    CLEAN_CTE,
+    "SELECT state, county, AVG(start_lat) AS start_lat, AVG(start_lng) AS start_lng, "
+    "COUNT(*) AS rows FROM clean GROUP BY state, county",
+)
+DATASET_PROFILE = _with(
+    CLEAN_CTE,
+    f"SELECT COUNT(*) AS clean_rows, MIN(start_time) AS first_start, MAX(start_time) AS last_start, "
+    f"COUNT(*) FILTER (WHERE {_IN_2020}) AS rows_2020 FROM clean",
+)
+YEARS_PRESENT = _with(
+    CLEAN_CTE,
+    "SELECT CAST(year(start_time) AS INTEGER) AS year, COUNT(*) AS rows FROM clean GROUP BY 1",
+)
+HOURLY_WEEKDAY_PROFILE = _with(
+    CLEAN_CTE,
+    "SELECT day_of_week, hour, COUNT(*) AS accidents, "
+    "COUNT(*) / (SELECT COUNT(*) FROM clean) AS share FROM clean GROUP BY day_of_week, hour",
+)
+_LAG_HOURS = "(epoch_us(ingested_at) - epoch_us(start_time)) / 3600000000.0"
+MONTHLY_STATE_COUNTS = _with(
+    CLEAN_CTE,
+    f"SELECT state, strftime(start_time, '%Y-%m') AS month, COUNT(*) AS accidents, "
+    f"COUNT(*) FILTER (WHERE {_LAG_HOURS} > 24) AS late FROM clean GROUP BY 1, 2",
+)
+MONTHLY_COUNTY_COUNTS = _with(
+    CLEAN_CTE,
+    "SELECT state, county, strftime(start_time, '%Y-%m') AS month, COUNT(*) AS accidents, "
+    "AVG(severity) AS avg_severity FROM clean GROUP BY 1, 2, 3",
+)
+SEVERITY_MIX_BY_COUNTY = _with(
+    CLEAN_CTE,
+    "SELECT state, county, severity, COUNT(*) AS accidents, "
+    "COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY state, county) AS share "
+    "FROM clean GROUP BY state, county, severity",
+)
+COUNTY_SHARE_OF_STATE = _with(
+    f"{CLEAN_CTE},\n{_features_cte('features')}",
+    "SELECT state, county, total_accidents, "
+    "CASE WHEN SUM(total_accidents) OVER (PARTITION BY state) <> 0 THEN "
+    "total_accidents / SUM(total_accidents) OVER (PARTITION BY state) END AS share, "
+    "CAST(RANK() OVER (PARTITION BY state ORDER BY total_accidents DESC) AS INTEGER) AS state_rank "
+    "FROM features",
+)
+COUNTY_NAME_VARIANTS = _with(
+    CLEAN_CTE,
+    f"""SELECT state, name_key, COUNT(DISTINCT county) AS variants, COUNT(*) AS rows,
+  list_sort(list_distinct(list(county))) AS spellings
+FROM (SELECT state, county, regexp_replace(lower({ustrip('county')}), ' county$', '') AS name_key FROM clean)
+GROUP BY state, name_key HAVING COUNT(DISTINCT county) >= 2""",
+)
+STATE_VALUE_ISSUES = _with(
+    CLEAN_CTE,
+    f"SELECT state, COUNT(*) AS rows FROM clean WHERE state NOT IN ({_STATE_NAME_LIST}) GROUP BY state",
+)
+ARRIVAL_LAG_BY_MONTH = _with(
+    CLEAN_CTE,
+    f"SELECT strftime(start_time, '%Y-%m') AS month, COUNT(*) AS rows, "
+    f"COUNT(*) FILTER (WHERE {_LAG_HOURS} > 24) AS late_rows, MAX({_LAG_HOURS}) AS max_lag_hours "
+    f"FROM clean GROUP BY 1",
+)
+LOCATION_GRID_COUNTS = _with(
+    CLEAN_CTE,
+    "SELECT CAST(floor(start_lat * 10) AS BIGINT) AS lat_cell, "
+    "CAST(floor(start_lng * 10) AS BIGINT) AS lng_cell, COUNT(*) AS accidents, "
+    "AVG(severity) AS avg_severity, AVG(is_night) AS night_share FROM clean GROUP BY 1, 2",
+)
+WEATHER_CONDITION_SEVERITY = _with(
+    CLEAN_CTE,
+    f"SELECT NULLIF({ustrip('raw_weather_condition')}, '') AS condition, COUNT(*) AS accidents, "
+    f"AVG(severity) AS avg_severity, AVG(is_night) AS night_share FROM clean GROUP BY 1",
+)
+_DUR = "(epoch_us(end_time) - epoch_us(start_time)) / 60000000.0"
+ACCIDENT_DURATION_BY_STATE = _with(
+    CLEAN_CTE,
+    f"SELECT state, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {_DUR} < 0) AS negative_rows, "
+    f"AVG({_DUR}) AS avg_minutes, quantile_cont({_DUR}, 0.5) AS p50_minutes FROM clean GROUP BY state",
+)
+
+_QUALITY = ("severity", "distance_mi", "temperature_f", "humidity_pct", "visibility_mi",
+            "wind_speed_mph", "precipitation_in")
+MEASURE_QUALITY = "\nUNION ALL\n".join(
+    f"SELECT {_q(m)} AS measure, COUNT(*) FILTER (WHERE {missing(m)}) AS missing, "
+    f"COUNT(*) FILTER (WHERE NOT {missing(m)} AND {num(m)} IS NULL) AS unparseable, "
+    f"COUNT({num(m)}) AS parsed, MIN({num(m)}) AS min_value, MAX({num(m)}) AS max_value "
+    f"FROM accident_reports"
+    for m in _QUALITY
+)
+
+SOURCE_PROFILE = _with(
+    VALIDATED_CTE,
+    f"""d AS (SELECT {_RAW_COLS}, COUNT(*) AS copies FROM accident_reports GROUP BY ALL),
+counts AS (SELECT source, COUNT(*) AS raw_rows,
+    COUNT(*) FILTER (WHERE reason IS NULL) AS clean_rows,
+    COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows,
+    COUNT(*) FILTER (WHERE id IS NULL) AS null_ids
+  FROM flagged GROUP BY source)
+SELECT c.source, c.raw_rows, c.clean_rows, c.rejected_rows,
+  CAST(c.raw_rows - (SELECT COUNT(*) FROM d WHERE d.source IS NOT DISTINCT FROM c.source) AS BIGINT) AS repeat_rows,
+  c.null_ids
+FROM counts c""",
+)
+REJECT_SUMMARY = _with(
+    VALIDATED_CTE,
+    "SELECT source, reason, COUNT(*) AS rows FROM flagged WHERE reason IS NOT NULL GROUP BY 1, 2",
+)
+DAILY_INGEST_COUNTS = _with(
+    VALIDATED_CTE,
+    "SELECT CAST(ingested_at AS DATE) AS ingest_date, COUNT(*) AS received, "
+    "COUNT(*) FILTER (WHERE reason IS NULL) AS clean, "
+    "COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected, "
+    "COUNT(*) FILTER (WHERE reason IS NULL AND "
+    "(epoch_us(ingested_at) - epoch_us(t_start)) / 3600000000.0 > 24) AS late "
+    "FROM flagged GROUP BY 1",
+)
+
+POPULATION_INGEST = _with(f"{STATE_CODES_CTE},\n{POPULATION_CTE}", "SELECT * FROM population")
+POPULATION_ROWS = _with(f"{STATE_CODES_CTE},\n{POPULATION_CTE}", "SELECT * FROM pop_rows")
+POPULATION_HEADER_MAP = _with(
+    f"{STATE_CODES_CTE},\n{POPULATION_CTE}",
+    "SELECT file, label, CAST(pos - 1 AS INTEGER) AS column_index FROM ("
+    + " UNION ALL ".join(
+        [f"SELECT file, 'State' AS label, p_state AS pos FROM headers",
+         f"SELECT file, 'County', p_county FROM headers"]
+        + [f"SELECT file, {_q(b)}, {_band_col(b)} FROM headers" for b in ADULT_BANDS]
+    )
+    + ") WHERE pos > 0",
+)
+POPULATION_CELL_ISSUES = _with(
+    f"{STATE_CODES_CTE},\n{POPULATION_CTE}",
+    "SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT c.file, c.row_idx, {_q(b)} AS band, "
+        f"CASE WHEN h.{_band_col(b)} > 0 THEN c.cells[h.{_band_col(b)}] END AS cell "
+        f"FROM population_cells c JOIN headers h USING (file) WHERE c.row_idx >= 3"
+        for b in ADULT_BANDS
+    )
+    + f") WHERE cell IS NOT NULL AND {num('cell')} IS NULL",
+)
+POPULATION_KEY_COLLISIONS = _with(
+    f"{STATE_CODES_CTE},\n{POPULATION_CTE}",
+    "SELECT mstate AS state, mcounty AS county, COUNT(*) AS rows, "
+    "SUM(adult_population) AS adult_population FROM pop_keys GROUP BY 1, 2 HAVING COUNT(*) >= 2",
+)
+POPULATION_SUMMARY = _with(
+    f"{STATE_CODES_CTE},\n{POPULATION_CTE}",
+    "SELECT COUNT(adult_population) AS n, AVG(adult_population) AS mean, "
+    "STDDEV_SAMP(adult_population) AS stddev, MIN(adult_population) AS min, "
+    "quantile_cont(adult_population, 0.25) AS p25, quantile_cont(adult_population, 0.5) AS p50, "
+    "quantile_cont(adult_population, 0.75) AS p75, MAX(adult_population) AS max FROM population",
+)
+
+COUNTY_RATES = _with(RATES_CTE, "SELECT * FROM rates")
+COUNTY_RATES_2020 = _with(RATES_CTE, "SELECT * FROM rates_2020")
+COUNTY_RATE_REPORT = _with(
+    RATES_CTE,
+    "SELECT 'all' AS period, * FROM rates UNION ALL SELECT '2020' AS period, * FROM rates_2020",
+)
+_BY_YEAR_CTE = f"""{CLEAN_CTE},
+{POPULATION_CTE},
+features_y AS (
+  SELECT CAST(year(start_time) AS INTEGER) AS year, state, county, {_FEATURE_AGGS}
+  FROM clean GROUP BY 1, 2, 3
+),
+{_rates_cte('rates_y', 'features_y', 'f.year, ')}"""
+COUNTY_RATES_BY_YEAR = _with(_BY_YEAR_CTE, "SELECT * FROM rates_y")
+COUNTY_RATE_CHANGE_2019_2020 = _with(
+    _BY_YEAR_CTE,
+    """SELECT state, county, r19 AS rate_2019, r20 AS rate_2020, r20 - r19 AS change,
+  (r20 - r19) / r19 * 100 AS pct_change
+FROM (SELECT state, county,
+    COUNT(*) FILTER (WHERE year = 2019) AS n19, COUNT(*) FILTER (WHERE year = 2020) AS n20,
+    MAX(accidents_per_1000) FILTER (WHERE year = 2019) AS r19,
+    MAX(accidents_per_1000) FILTER (WHERE year = 2020) AS r20
+  FROM rates_y WHERE year IN (2019, 2020) GROUP BY state, county)
+WHERE n19 = 1 AND n20 = 1""",
+)
+UNMATCHED_COUNTIES = _with(
+    RATES_CTE,
+    f"SELECT f.state, f.county, f.total_accidents FROM features f WHERE NOT EXISTS ("
+    f"SELECT 1 FROM pop_keys p WHERE p.mstate = {ustrip('f.state')} "
+    f"AND p.mcounty = {_strip_county('f.county')})",
+)
+JOIN_COVERAGE = _with(
+    RATES_CTE,
+    f"""m AS (SELECT f.state, f.county, (SELECT COUNT(*) FROM pop_keys p
+      WHERE p.mstate = {ustrip('f.state')} AND p.mcounty = {_strip_county('f.county')}) AS n
+    FROM features f)
+SELECT COUNT(*) AS feature_rows, CAST(COALESCE(SUM(greatest(n, 1)), 0) AS BIGINT) AS joined_rows,
+  CAST(COALESCE(SUM(n), 0) AS BIGINT) AS matched_rows,
+  COUNT(*) FILTER (WHERE n = 0) AS unmatched_rows, COUNT(*) FILTER (WHERE n >= 2) AS multi_matched
+FROM m""",
+)
+
+
+def _top(source: str, direction: str) -> str:
+    return (
+        f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY accidents_per_1000 {direction}, state, county, "
+        f"adult_population) AS INTEGER) AS rank, state, county, total_accidents, adult_population, "
+        f"accidents_per_1000 FROM {source} ORDER BY rank LIMIT 20"
+    )
+
+
+TOP_COUNTIES_BY_RATE = _with(RATES_CTE, _top("rates", "DESC"))
+TOP_COUNTIES_BY_RATE_2020 = _with(RATES_CTE, _top("rates_2020", "DESC"))
+SAFEST_COUNTIES_BY_RATE = _with(RATES_CTE, _top("rates", "ASC"))
+SAFEST_COUNTIES_BY_RATE_2020 = _with(RATES_CTE, _top("rates_2020", "ASC"))
+
+
+def _state_rates(source: str) -> str:
+    return (
+        f"SELECT state, COUNT(*) AS counties, CAST(SUM(total_accidents) AS BIGINT) AS total_accidents, "
+        f"SUM(adult_population) AS adult_population, "
+        f"SUM(total_accidents) / SUM(adult_population) * 1000 AS accidents_per_1000 "
+        f"FROM {source} GROUP BY state"
+    )
+
+
+STATE_RATES = _with(RATES_CTE, _state_rates("rates"))
+STATE_RATES_2020 = _with(RATES_CTE, _state_rates("rates_2020"))
+
+
+def _rate_summary(source: str) -> str:
+    return (
+        f"SELECT COUNT(*) AS counties, MIN(accidents_per_1000) AS min_rate, "
+        f"MAX(accidents_per_1000) AS max_rate, AVG(accidents_per_1000) AS mean_rate FROM {source}"
+    )
+
+
+RATE_SUMMARY = _with(RATES_CTE, _rate_summary("rates"))
+RATE_SUMMARY_2020 = _with(RATES_CTE, _rate_summary("rates_2020"))
+MAP_CAPTION = _with(
+    RATES_CTE,
+    "SELECT 'all' AS period, COUNT(*) AS counties, AVG(accidents_per_1000) AS mean_rate FROM rates "
+    "UNION ALL SELECT '2020', COUNT(*), AVG(accidents_per_1000) FROM rates_2020",
+)
+
+SCALED_CTE = f"""{RATES_CTE},
+scaled AS (
+  SELECT state, county, accidents_per_1000,
+    100 * (accidents_per_1000 - MIN(accidents_per_1000) OVER ())
+      / (MAX(accidents_per_1000) OVER () - MIN(accidents_per_1000) OVER () + 1e-9) AS score
+  FROM rates
+)"""
+RATE_SCALED_SCORE = _with(SCALED_CTE, "SELECT * FROM scaled")
+SCORE_CAP = _with(SCALED_CTE, "SELECT COUNT(score) AS n, quantile_cont(score, 0.99) AS cap FROM scaled")
+
+BOUNDARY_INGEST = "SELECT statefp, countyfp, geoid, name, lsad, aland, geometry FROM county_shapes"
+STATE_FIPS_NAMES = _with(
+    FIPS_CTE,
+    "SELECT s.statefp, f.state_name, COUNT(*) AS shapes, s.statefp NOT IN ('02', '15', '72') AS in_lower_48 "
+    "FROM county_shapes s LEFT JOIN fips_names f USING (statefp) GROUP BY s.statefp, f.state_name",
+)
+
+_SHAPE_KEYS = f"""shape_keys AS (
+  SELECT s.*, f.state_name AS kstate, upper({ustrip('s.name')}) AS kcounty
+  FROM county_shapes s LEFT JOIN fips_names f USING (statefp)
+),
+score_keys AS (
+  SELECT *, upper({ustrip('state')}) AS kstate, upper({ustrip('county')}) AS kcounty FROM scaled
+)"""
+_INTENSITY = (
+    "CASE WHEN score IS NULL THEN NULL WHEN cap = 0 THEN 0.0 "
+    "ELSE least(greatest(score, 0), cap) / cap END"
+)
+RATE_CHOROPLETH_LAYER = _with(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{_SHAPE_KEYS}",
+    f"""SELECT s.geoid, s.statefp, s.name, s.geometry, k.state, k.county, k.score, k.accidents_per_1000,
+  k.score IS NOT NULL AS has_data,
+  CASE WHEN k.score IS NULL THEN NULL WHEN c.cap = 0 THEN 0.0
+    ELSE least(greatest(k.score, 0), c.cap) / c.cap END AS intensity
+FROM shape_keys s LEFT JOIN score_keys k ON s.kstate = k.kstate AND s.kcounty = k.kcounty
+CROSS JOIN (SELECT quantile_cont(score, 0.99) AS cap FROM scaled) c
+WHERE s.statefp NOT IN ('02', '15', '72')""",
+)
+UNMAPPED_COUNTIES = _with(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{_SHAPE_KEYS}",
+    "SELECT state, county, score FROM score_keys k WHERE NOT EXISTS ("
+    "SELECT 1 FROM shape_keys s WHERE s.kstate = k.kstate AND s.kcounty = k.kcounty)",
+)
+MAP_COVERAGE = _with(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{_SHAPE_KEYS},\n"
+    f"layer AS (SELECT s.statefp, k.score FROM shape_keys s LEFT JOIN score_keys k "
+    f"ON s.kstate = k.kstate AND s.kcounty = k.kcounty WHERE s.statefp NOT IN ('02', '15', '72'))",
+    "SELECT (SELECT COUNT(*) FROM county_shapes) AS shapes, (SELECT COUNT(*) FROM layer) AS layer_rows, "
+    "(SELECT COUNT(*) FROM layer WHERE score IS NOT NULL) AS scored_rows, "
+    "(SELECT COUNT(*) FROM layer WHERE score IS NULL) AS unscored_rows, "
+    "(SELECT COUNT(*) FROM score_keys k WHERE NOT EXISTS (SELECT 1 FROM shape_keys s "
+    "WHERE s.kstate = k.kstate AND s.kcounty = k.kcounty)) AS unmatched_scores",
+)
+RATE_BUBBLE_LAYER = _with(
+    SCALED_CTE,
+    f"""j AS (
+  SELECT c.state, c.county, c.start_lat, c.start_lng, s.score, s.accidents_per_1000
+  FROM (SELECT state, county, AVG(start_lat) AS start_lat, AVG(start_lng) AS start_lng
+        FROM clean GROUP BY state, county) c
+  JOIN scaled s ON c.state = s.state AND c.county = s.county
+)
+SELECT j.*, {_INTENSITY} AS intensity
+FROM j CROSS JOIN (SELECT quantile_cont(score, 0.99) AS cap FROM j) q""",
+)
+FEATURE_VECTORS = _with(
+    RATES_CTE,
+    "SELECT state, county, [avg_severity, avg_distance_mi, avg_temperature_f, avg_visibility_mi, "
+    "avg_precipitation_in, night_share, weekend_share, adult_population]::DOUBLE[] AS features, "
+    "accidents_per_1000 AS label FROM rates WHERE avg_severity IS NOT NULL AND avg_distance_mi IS NOT NULL "
+    "AND avg_temperature_f IS NOT NULL AND avg_visibility_mi IS NOT NULL "
+    "AND avg_precipitation_in IS NOT NULL AND night_share IS NOT NULL AND weekend_share IS NOT NULL "
+    "AND adult_population IS NOT NULL",
+)
+
+_REG_COLS = (
+    "record_id, report_month, transaction_county, residential_county, vehicle_class, fuel_type, vehicle_count"
+)
+_REG_CLEAN = (
+    f"reg AS (SELECT {_REG_COLS} FROM vehicle_registrations WHERE vehicle_count > 0 "
+    "AND transaction_county IS NOT NULL AND residential_county IS NOT NULL)"
+)
+REGISTRATION_INGEST = _with(_REG_CLEAN, "SELECT * FROM reg")
+REGISTRATION_REJECTS = (
+    "SELECT reason, COUNT(*) AS rows FROM (SELECT CASE WHEN vehicle_count IS NULL OR vehicle_count <= 0 "
+    "THEN 'bad_count' WHEN transaction_county IS NULL OR residential_county IS NULL THEN 'missing_county' "
+    "END AS reason FROM vehicle_registrations) WHERE reason IS NOT NULL GROUP BY reason"
+)
+REGISTRATIONS_BY_COUNTY_MONTH = _with(
+    _REG_CLEAN,
+    f"SELECT {ustrip('transaction_county')} AS county, report_month, "
+    f"CAST(SUM(vehicle_count) AS BIGINT) AS vehicles, COUNT(*) AS rows FROM reg GROUP BY 1, 2",
+)
+REGISTRATION_FUEL_MIX = _with(
+    _REG_CLEAN,
+    f"SELECT county, fuel_type, vehicles, vehicles / SUM(vehicles) OVER (PARTITION BY county) AS share "
+    f"FROM (SELECT {ustrip('transaction_county')} AS county, fuel_type, "
+    f"CAST(SUM(vehicle_count) AS BIGINT) AS vehicles FROM reg GROUP BY 1, 2)",
+)
