@@ -71,37 +71,15 @@ def parse_timestamp(c: Column | str) -> Column:
     Accepted: ``yyyy-MM-dd HH:mm:ss`` (or with ``T``), with an optional fraction
     of up to nine digits truncated to microseconds, and ``MM/dd/yyyy HH:mm``.
     Impossible dates and times give null.
+
+    A strict pattern decides the form; the conversion itself is Spark's own
+    string-to-timestamp cast, which validates the calendar and truncates the
+    fraction. The US form is rewritten to the ISO form first.
     """
     c = as_col(c)
-
-    def iso(i: int) -> Column:
-        return F.regexp_extract(c, ISO_TIME_PATTERN, i)
-
-    def us(i: int) -> Column:
-        return F.regexp_extract(c, US_TIME_PATTERN, i)
-
-    frac = F.rpad(F.substring(iso(8), 1, 6), 6, "0")
-    iso_seconds = F.concat(iso(6), F.lit("."), frac).try_cast("decimal(8,6)")
-    iso_ts = F.try_make_timestamp_ntz(
-        iso(1).try_cast("int"),
-        iso(2).try_cast("int"),
-        iso(3).try_cast("int"),
-        iso(4).try_cast("int"),
-        iso(5).try_cast("int"),
-        iso_seconds,
-    )
-    us_ts = F.try_make_timestamp_ntz(
-        us(3).try_cast("int"),
-        us(1).try_cast("int"),
-        us(2).try_cast("int"),
-        us(4).try_cast("int"),
-        us(5).try_cast("int"),
-        F.lit(0).cast("decimal(8,6)"),
-    )
-    # make_timestamp rolls second 60 over into the next minute; reject it.
-    return (
-        F.when(c.rlike(ISO_TIME_PATTERN) & (iso(6).try_cast("int") < 60), iso_ts)
-        .when(c.rlike(US_TIME_PATTERN), us_ts)
+    us_as_iso = F.regexp_replace(c, US_TIME_PATTERN, "$3-$1-$2 $4:$5:00")
+    return F.when(c.rlike(ISO_TIME_PATTERN), c.try_cast("timestamp_ntz")).when(
+        c.rlike(US_TIME_PATTERN), us_as_iso.try_cast("timestamp_ntz")
     )
 
 

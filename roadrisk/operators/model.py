@@ -36,10 +36,16 @@ TEST_FRACTION = 0.2
 NUM_TREES = 200
 # Grow trees as deep as MLlib allows, until leaves are pure.
 MAX_DEPTH = 30
-MAX_BINS = 256
+# Candidate thresholds per feature. County-grain training sets hold a few
+# thousand rows; 64 quantile bins keep splits fine-grained while the fit
+# stays fast.
+MAX_BINS = 64
+# Memory for split statistics per iteration: more nodes are split per pass
+# over the data, so deep trees need fewer passes.
+MAX_MEMORY_MB = 512
 # Fixed layout of the training rows, so a seed gives the same forest on
 # every run whatever the input partitioning.
-TRAIN_PARTITIONS = 4
+TRAIN_PARTITIONS = 2
 
 
 def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
@@ -124,6 +130,8 @@ def fit_forest(
             bootstrap=True,
             featureSubsetStrategy="all",
             seed=seed,
+            maxMemoryInMB=MAX_MEMORY_MB,
+            cacheNodeIds=True,
         )
         return rf.fit(laid_out)
     finally:
