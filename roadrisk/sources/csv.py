@@ -35,6 +35,8 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
