@@ -235,6 +235,11 @@ COUNTY_FEATURES_PREVIEW = _with(
     f"{CLEAN_CTE},\n{_features_cte('features')}",
     "SELECT state, county, total_accidents FROM features ORDER BY state, county LIMIT 10",
 )
+CLEAN_DAILY_COUNTS = _with(
+    CLEAN_CTE,
+    "SELECT state, county, CAST(start_time AS DATE) AS day, COUNT(*) AS accidents "
+    "FROM clean GROUP BY 1, 2, 3",
+)
 COUNTY_CENTROIDS = _with(
     CLEAN_CTE,
     "SELECT state, county, AVG(start_lat) AS start_lat, AVG(start_lng) AS start_lng, "
@@ -570,3 +575,16 @@ REGISTRATION_FUEL_MIX = _with(
     f"FROM (SELECT {ustrip('transaction_county')} AS county, fuel_type, "
     f"CAST(SUM(vehicle_count) AS BIGINT) AS vehicles FROM reg GROUP BY 1, 2)",
 )
+
+_TEXT_COLS = [c.strip() for c in _RAW_COLS.split(",")]
+ACCIDENT_CSV_LOAD = "SELECT " + ", ".join(
+    c if c in ("start_lat", "start_lng", "end_lat", "end_lng", "ingested_at") else f"NULLIF({c}, '') AS {c}"
+    for c in _TEXT_COLS
+) + " FROM accident_reports"
+
+POPULATION_WORKBOOK_SCAN = """SELECT file, row_idx, cells[1:last] AS cells
+FROM (
+  SELECT file, row_idx, cells,
+    list_max(list_filter(generate_series(1, len(cells)), lambda i: cells[i] IS NOT NULL)) AS last
+  FROM population_cells
+) WHERE last IS NOT NULL"""
