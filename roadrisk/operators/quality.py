@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.text import hours_between, is_missing_text, parse_number
-from roadrisk.operators.cleaning import (
-    CLEAN_COLUMNS,
-    clean_accidents,
-    reject_reason,
-)
+from roadrisk.functions.text import hours_between, is_missing_text, parse_number, parse_timestamp
+from roadrisk.operators.cleaning import CLEAN_COLUMNS, reject_reason
 from roadrisk.operators.profiles import LATE_AFTER_HOURS
 
 QUALITY_MEASURES = (
@@ -30,10 +26,32 @@ def exact_dedup(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two 64-bit hashes of the whole row (128 bits) with an explicit null
+    marker per column, so rows that differ only in where their nulls are
+    never share a fingerprint. Counting distinct fingerprints instead of
+    distinct rows shuffles 16 bytes per row instead of the row itself; a
+    chance collision among 10^11 rows has probability below 10^-16."""
+    parts = []
+    for c in df.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return [
+        F.xxhash64(*parts).alias("_h1"),
+        F.xxhash64(F.lit("roadrisk-row"), *parts).alias("_h2"),
+    ]
+
+
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Non-null ids delivered in more than one row: rows, distinct versions,
-    first and last arrival."""
-    versions = exact_dedup(raw.where(F.col("id").isNotNull()))
+    first and last arrival. Versions are told apart by row fingerprint, so
+    only ids, fingerprints and arrival times are shuffled."""
+    keyed = raw.where(F.col("id").isNotNull())
+    versions = keyed.select("id", "ingested_at", *row_fingerprint(keyed)).groupBy(
+        "id", "_h1", "_h2"
+    ).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("ingested_at").alias("ingested_at"),
+    )
     return (
         versions.groupBy("id")
         .agg(
@@ -104,16 +122,24 @@ def measure_quality(raw: DataFrame) -> DataFrame:
 def source_profile(raw: DataFrame) -> DataFrame:
     """Per feed: raw, clean, rejected and repeated rows and rows without id.
 
-    Validation is a function of the row, so it is computed once per distinct
-    row and weighted by its copies."""
-    distinct = exact_dedup(raw)
-    valid = reject_reason(distinct).isNull()
+    Each row is reduced on the map side to its feed, its fingerprint and two
+    flags; copies are counted per fingerprint, then per feed."""
+    per_row = raw.select(
+        "source",
+        *row_fingerprint(raw),
+        reject_reason(raw).isNull().alias("_valid"),
+        F.col("id").isNull().alias("_no_id"),
+    )
+    distinct = per_row.groupBy("source", "_h1", "_h2", "_valid", "_no_id").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    copies = F.col("copies")
     return distinct.groupBy("source").agg(
-        F.sum("copies").alias("raw_rows"),
-        F.sum(F.when(valid, F.col("copies")).otherwise(0)).alias("clean_rows"),
-        F.sum(F.when(~valid, F.col("copies")).otherwise(0)).alias("rejected_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
-        F.sum(F.when(F.col("id").isNull(), F.col("copies")).otherwise(0)).alias("null_ids"),
+        F.sum(copies).alias("raw_rows"),
+        F.sum(F.when(F.col("_valid"), copies).otherwise(0)).alias("clean_rows"),
+        F.sum(F.when(~F.col("_valid"), copies).otherwise(0)).alias("rejected_rows"),
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeat_rows"),
+        F.sum(F.when(F.col("_no_id"), copies).otherwise(0)).alias("null_ids"),
     )
 
 
@@ -128,22 +154,13 @@ def reject_summary(raw: DataFrame) -> DataFrame:
 
 
 def daily_ingest_counts(raw: DataFrame) -> DataFrame:
-    """Per arrival day: received, kept, rejected and late clean rows."""
-    flagged = raw.withColumn("reason", reject_reason(raw))
-    kept = F.col("reason").isNull()
-    # Late only matters for kept rows, whose start_time parses.
-    clean = clean_accidents(raw).select("ingested_at", "start_time")
-    late = (
-        clean.where(hours_between("start_time", "ingested_at") > LATE_AFTER_HOURS)
-        .groupBy(F.to_date("ingested_at").alias("ingest_date"))
-        .agg(F.count(F.lit(1)).alias("late"))
-    )
-    counts = flagged.groupBy(F.to_date("ingested_at").alias("ingest_date")).agg(
+    """Per arrival day: received, kept, rejected and late clean rows, in one
+    pass over the raw rows."""
+    kept = reject_reason(raw).isNull()
+    late = kept & (hours_between(parse_timestamp("start_time"), "ingested_at") > LATE_AFTER_HOURS)
+    return raw.groupBy(F.to_date("ingested_at").alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(kept).alias("clean"),
         F.count_if(~kept).alias("rejected"),
-    )
-    return counts.join(late, "ingest_date", "left").select(
-        "ingest_date", "received", "clean", "rejected",
-        F.coalesce("late", F.lit(0)).alias("late"),
+        F.count_if(late).alias("late"),
     )

@@ -82,3 +82,15 @@ def test_exact_median_matches_brute_force(spark):
     for k, v in rows:
         groups.setdefault(k, []).append(v)
     assert got == {k: statistics.median(vs) for k, vs in groups.items()}
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    raw = accidents(spark, [
+        {"id": "A-1", "end_lat": None, "end_lng": 5.0},
+        {"id": "A-1", "end_lat": 5.0, "end_lng": None},
+        {"id": "A-1", "end_lat": 5.0, "end_lng": None},
+    ])
+    r = source_profile(raw).collect()[0]
+    assert (r["raw_rows"], r["repeat_rows"]) == (3, 1)
+    d = duplicate_ids(raw).collect()[0]
+    assert (d["n_rows"], d["n_versions"]) == (3, 2)
