@@ -43,9 +43,11 @@ MAX_BINS = 64
 # Memory for split statistics per iteration: more nodes are split per pass
 # over the data, so deep trees need fewer passes.
 MAX_MEMORY_MB = 512
-# Fixed layout of the training rows, so a seed gives the same forest on
-# every run whatever the input partitioning.
-TRAIN_PARTITIONS = 2
+# Training rows per partition. The rows are laid out in a fixed number of
+# partitions derived from their count (hash-partitioned, sorted within), so a
+# seed gives the same forest on every run whatever the input partitioning.
+# County-grain training sets fit one partition; far larger ones spread out.
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
@@ -107,16 +109,18 @@ def fit_forest(
 ) -> RandomForestRegressionModel:
     """Fit a bootstrap regression forest considering every feature at each
     split. Raises ValueError when there are no training rows."""
+    n = train.count()
+    if n == 0:
+        raise ValueError("no training rows: no county matched a population row")
+    partitions = math.ceil(n / TRAIN_ROWS_PER_PARTITION)
     laid_out = (
         _assembled(train)
-        .repartition(TRAIN_PARTITIONS, "state", "county", "label")
+        .repartition(partitions, "state", "county", "label")
         .sortWithinPartitions("state", "county", "label", "features")
         .select("fvec", "label")
         .persist()
     )
     try:
-        if laid_out.limit(1).count() == 0:
-            raise ValueError("no training rows: no county matched a population row")
         rf = RandomForestRegressor(
             featuresCol="fvec",
             labelCol="label",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.states import is_full_state_name
 from roadrisk.functions.text import hours_between, minutes_between, month_text, ustrip
-from roadrisk.operators.cleaning import year_slice
 from roadrisk.operators.ranking import with_totals
 
 LATE_AFTER_HOURS = 24
@@ -190,5 +189,32 @@ def accident_duration_by_state(clean: DataFrame) -> DataFrame:
     )
 
 
-def focus_year(clean: DataFrame, year: int) -> DataFrame:
-    return year_slice(clean, year)
+def county_severity_by_year(clean: DataFrame, severe_from: float = 3.0) -> DataFrame:
+    """Per calendar year and (state, county): accidents, mean severity and the
+    share of accidents at or above ``severe_from``."""
+    sev = F.col("severity")
+    return clean.groupBy(
+        F.year("start_time").cast("int").alias("year"), "state", "county"
+    ).agg(
+        F.count(F.lit(1)).alias("accidents"),
+        F.avg(sev).alias("avg_severity"),
+        F.avg((sev >= severe_from).cast("double")).alias("severe_share"),
+    )
+
+
+def arrival_lag_quantiles_by_source(raw_clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival lag in hours
+    per reporting feed and start month (mergeable quantile sketches; rank
+    error at most rows / accuracy)."""
+    lag = hours_between("start_time", "ingested_at")
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    return (
+        raw_clean.groupBy("source", month_text("start_time").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+        .select(
+            "source", "month", "rows",
+            F.col("_q")[0].alias("p50_hours"),
+            F.col("_q")[1].alias("p90_hours"),
+            F.col("_q")[2].alias("p99_hours"),
+        )
+    )

@@ -166,3 +166,14 @@ def approx_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.top_counties_by_count(inputs.clean(spark, data_dir))
 
 
+
+
+def county_severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents, mean severity and severe share per county and year."""
+    return profiles.county_severity_by_year(inputs.clean(spark, data_dir))
+
+
+def arrival_lag_quantiles_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quantiles of arrival lag per feed and start month."""
+    kept = clean_accidents(inputs.raw_accidents(spark, data_dir), carry=("source",))
+    return profiles.arrival_lag_quantiles_by_source(kept)

@@ -240,6 +240,12 @@ CLEAN_DAILY_COUNTS = _with(
     "SELECT state, county, CAST(start_time AS DATE) AS day, COUNT(*) AS accidents "
     "FROM clean GROUP BY 1, 2, 3",
 )
+COUNTY_SEVERITY_BY_YEAR = _with(
+    CLEAN_CTE,
+    "SELECT CAST(year(start_time) AS INTEGER) AS year, state, county, COUNT(*) AS accidents, "
+    "AVG(severity) AS avg_severity, AVG(CASE WHEN severity >= 3 THEN 1.0 ELSE 0.0 END) AS severe_share "
+    "FROM clean GROUP BY 1, 2, 3",
+)
 COUNTY_CENTROIDS = _with(
     CLEAN_CTE,
     "SELECT state, county, AVG(start_lat) AS start_lat, AVG(start_lng) AS start_lng, "

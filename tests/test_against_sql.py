@@ -19,6 +19,7 @@ CASES = {
     "county_features_2020": (accidents.county_features_2020, q.COUNTY_FEATURES_2020),
     "county_features_preview": (accidents.county_features_preview, q.COUNTY_FEATURES_PREVIEW),
     "county_centroids": (accidents.county_centroids, q.COUNTY_CENTROIDS),
+    "county_severity_by_year": (accidents.county_severity_by_year, q.COUNTY_SEVERITY_BY_YEAR),
     "dataset_profile": (accidents.dataset_profile, q.DATASET_PROFILE),
     "years_present": (accidents.years_present, q.YEARS_PRESENT),
     "hourly_weekday_profile": (accidents.hourly_weekday_profile, q.HOURLY_WEEKDAY_PROFILE),
