@@ -22,7 +22,11 @@ from roadrisk.operators.population import population_ingest
 from roadrisk.operators.quality import latest_versions
 from roadrisk.operators.ranking import safest_by_rate, top_by_rate
 from roadrisk.operators.rates import county_rates, join_coverage, unmatched_counties
-from roadrisk.sources.tables import read_accidents, read_population_cells
+from roadrisk.operators.features import county_centroids
+from roadrisk.operators.layers import bubble_layer, choropleth_layer
+from roadrisk.operators.ranking import minmax_score
+from roadrisk.sources.tables import read_accidents, read_county_shapes, read_population_cells
+from roadrisk.sources.workbooks import read_workbooks
 
 FOCUS_YEAR = 2020
 
@@ -143,3 +147,46 @@ def merge_deliveries(
         current = spark.read.parquet(current_path).select(*CLEAN_COLUMNS)
         merged = latest_versions(current.unionByName(incoming.select(*CLEAN_COLUMNS)))
     _write(merged, out_path)
+
+
+def ingest_population_workbooks(spark: SparkSession, workbook_dir: str, out_path: str) -> None:
+    """Read a folder of age-band workbooks (in parallel per file) and write the
+    adult population per (state, county). Fails naming any file whose header
+    lacks State or County."""
+    grid_path = out_path.rstrip("/") + "_cells"
+    _write(read_workbooks(spark, workbook_dir), grid_path)
+    _write(population_ingest(spark.read.parquet(grid_path)), out_path)
+
+
+def map_layers(spark: SparkSession, data_dir: str, report_dir: str, out_dir: str) -> dict[str, str]:
+    """Map-ready tables from a finished risk report: choropleth and point
+    layers for the model scores (both periods) and for the rescaled observed
+    rate."""
+    shapes = read_county_shapes(spark, data_dir)
+    clean = read_clean_table(spark, os.path.join(report_dir, "clean_accidents"))
+    centroids_path = os.path.join(out_dir, "county_centroids")
+    _write(county_centroids(clean), centroids_path)
+    centroids = spark.read.parquet(centroids_path)
+    rate_scores = minmax_score(
+        spark.read.parquet(os.path.join(report_dir, "county_rates_all")).select(
+            "state", "county", "accidents_per_1000"
+        ),
+        "accidents_per_1000",
+        "score",
+    )
+    scores = {
+        "risk": (spark.read.parquet(os.path.join(report_dir, "risk_scores_all")), "risk_score"),
+        f"risk_{FOCUS_YEAR}": (
+            spark.read.parquet(os.path.join(report_dir, f"risk_scores_{FOCUS_YEAR}")),
+            "risk_score",
+        ),
+        "rate": (rate_scores, "score"),
+    }
+    paths = {}
+    for name, (table, col) in scores.items():
+        paths[f"choropleth_{name}"] = os.path.join(out_dir, f"choropleth_{name}")
+        _write(choropleth_layer(shapes, table, col), paths[f"choropleth_{name}"])
+        if name != f"risk_{FOCUS_YEAR}":
+            paths[f"bubble_{name}"] = os.path.join(out_dir, f"bubble_{name}")
+            _write(bubble_layer(centroids, table, col), paths[f"bubble_{name}"])
+    return paths

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadrisk.operators.cleaning import clean_accidents, validate_accidents
+from roadrisk.operators.cleaning import CLEAN_COLUMNS, clean_accidents, validate_accidents
 from roadrisk.operators.features import MEAN_FEATURES
+from roadrisk.operators.quality import latest_versions
 from roadrisk.operators.rates import county_rates
 from roadrisk.sources.tables import ACCIDENT_SCHEMA
 
@@ -102,6 +103,17 @@ def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def current_versions(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Current version of every accident id over the clean rows an ingest
+    stream has committed: the latest arrival per id wins.
+
+    The ingest output is an append-only log keyed by batch id, so a replayed
+    batch never duplicates a version; the merge happens on read as one
+    partially aggregated group-by over ids, instead of rewriting a table per
+    batch."""
+    return latest_versions(read_batches(spark, clean_path, CLEAN_COLUMNS))
+
+
 def _county_aggregates(clean: DataFrame, keys) -> DataFrame:
     return clean.groupBy(*keys).agg(
         F.count("id").alias("total_accidents"),

@@ -35,3 +35,33 @@ def test_risk_report_tables(spark, sf_small, scratch_dir):
     expected = rq.top_counties_by_rate(spark, sf_small).collect()
     assert [(r["state"], r["county"]) for r in top] == [(r["state"], r["county"]) for r in expected]
     assert os.path.isdir(paths["model"])
+    layers = jobs.map_layers(spark, sf_small, scratch_dir, os.path.join(scratch_dir, "maps"))
+    from roadrisk.plans import maps
+    assert _rows(spark, layers["choropleth_rate"]).count() == maps.rate_choropleth_layer(spark, sf_small).count()
+    assert _rows(spark, layers["bubble_rate"]).count() == maps.rate_bubble_layer(spark, sf_small).count()
+
+
+def test_population_from_workbooks(spark, sf_small, scratch_dir):
+    import pyarrow.parquet as pq
+    from test_sources import _xlsx  # small workbook builder of the source tests
+
+    grid = pq.read_table(os.path.join(sf_small, "population_cells.parquet")).to_pylist()
+    folder = os.path.join(scratch_dir, "books")
+    os.makedirs(folder)
+    by_file = {}
+    for r in grid:
+        by_file.setdefault(r["file"], []).append((r["row_idx"], r["cells"]))
+    for name, rows in by_file.items():
+        xml = "".join(
+            f'<row r="{i + 1}">' + "".join(
+                f'<c r="{chr(65 + j) if j < 26 else "A" + chr(65 + j - 26)}{i + 1}" t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>'
+                for j, v in enumerate(cells) if v is not None
+            ) + "</row>"
+            for i, cells in sorted(rows)
+        )
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_xlsx(xml))
+    out = os.path.join(scratch_dir, "population")
+    jobs.ingest_population_workbooks(spark, folder, out)
+    got = sorted(map(tuple, _rows(spark, out).collect()))
+    assert got == sorted(map(tuple, rq.population_ingest(spark, sf_small).collect()))

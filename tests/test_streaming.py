@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators.cleaning import CLEAN_COLUMNS, accident_rejects, clean_accidents
 from roadrisk.operators.features import county_features
+from roadrisk.operators.quality import latest_versions
 from roadrisk.operators.rates import county_rates
 from roadrisk.streaming import accidents as st
 
@@ -46,6 +47,7 @@ def test_ingest_resumes_after_restart(spark, scratch_dir):
     everything = first.unionByName(second)
     _same(st.read_batches(spark, paths[0], CLEAN_COLUMNS), clean_accidents(everything))
     _same(st.read_batches(spark, paths[1], st.QUARANTINE_COLUMNS), accident_rejects(everything))
+    _same(st.current_versions(spark, paths[0]), latest_versions(clean_accidents(everything)))
 
 
 def test_county_tables_equal_batch(spark, scratch_dir):
