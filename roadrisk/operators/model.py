@@ -46,8 +46,10 @@ MAX_MEMORY_MB = 512
 # Training rows per partition. The rows are laid out in a fixed number of
 # partitions derived from their count (hash-partitioned, sorted within), so a
 # seed gives the same forest on every run whatever the input partitioning.
-# County-grain training sets fit one partition; far larger ones spread out.
-TRAIN_ROWS_PER_PARTITION = 100_000
+# Each tree level is one pass that gathers split statistics per partition;
+# a few hundred county rows per partition keeps that pass parallel without
+# per-task overhead dominating (a few thousand counties give about ten tasks).
+TRAIN_ROWS_PER_PARTITION = 400
 
 
 def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
