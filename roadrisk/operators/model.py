@@ -69,20 +69,24 @@ def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> D
 def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Input rows with ``is_test``: exactly ceil(test_fraction * n) rows held out.
 
-    The held-out rows are those with the smallest seeded hash of their whole
-    content, so the choice depends on the data and the seed only, never on row
-    order or partitioning, and favours no state, county or value. Identical
-    rows are told apart by their number within their group of copies.
+    The held-out rows are those with the smallest seeded hash of their key
+    (state, county, adult population), so the choice depends on the data and
+    the seed only, never on row order or partitioning, and favours no state,
+    county or value. Rows with the same key are told apart by their number
+    within that group.
     """
     n = fv.count()
     k = math.ceil(test_fraction * n)
+    # Hash only exact content: means carry summation-order noise in their
+    # last bits, which would make the choice depend on partitioning. State,
+    # county and the population (a sum of whole counts) identify a row up to
+    # exact copies.
     content = F.concat_ws(
         "\u0001",
         F.lit(str(seed)),
         F.col("state"),
         F.col("county"),
-        F.col("label").cast("string"),
-        F.col("features").cast("string"),
+        F.col("features")[len(FEATURE_NAMES) - 1].cast("string"),
     )
     keyed = fv.withColumn("_h", F.sha2(content, 256))
     keyed = keyed.withColumn(
