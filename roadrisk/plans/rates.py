@@ -10,6 +10,7 @@ from roadrisk.operators import rates as rateops
 from roadrisk.operators.features import county_features
 from roadrisk.operators.ranking import minmax_score, percentile_cap, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
+from roadrisk.plans.storage import materialize
 from roadrisk.sources.tables import read_population_cells
 
 
@@ -55,7 +56,7 @@ def county_rates_2020(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rates for all years and for 2020 in one table with a period."""
-    all_years = inputs.rates(spark, data_dir)
+    all_years = materialize(inputs.rates(spark, data_dir))
     if all_years.limit(1).count() == 0:
         raise ValueError("no county matched a population row; check state and county names")
     focus = inputs.rates(spark, data_dir, inputs.FOCUS_YEAR)

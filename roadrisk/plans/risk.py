@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators import model as m
 from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
+from roadrisk.plans.storage import materialize
 
 _models: dict[tuple, RandomForestRegressionModel] = {}
 _lock = threading.Lock()
@@ -30,13 +31,13 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rows with is_test: a fifth held out, seeded and order-free."""
-    return m.holdout_split(feature_vectors(spark, data_dir)).select(
-        "state", "county", "label", "is_test"
-    )
+    return _split_with_features(spark, data_dir).select("state", "county", "label", "is_test")
 
 
 def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.holdout_split(feature_vectors(spark, data_dir))
+    # The split counts its input first; the county table is materialized so
+    # that count does not recompute the accident aggregation.
+    return m.holdout_split(materialize(feature_vectors(spark, data_dir)))
 
 
 def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRegressionModel:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,3 +25,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique folder path under the shared root (created on write)."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage, so a check or a
+    count on it does not make later steps recompute everything before it.
+
+    Uses a reliable checkpoint in ``spark.checkpoint.dir`` (which survives the
+    loss of executors); where no checkpoint folder is configured the table is
+    cached instead. Meant for county-grain tables, not raw records.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist()
+    cached.count()
+    return cached
