@@ -594,3 +594,27 @@ FROM (
     list_max(list_filter(generate_series(1, len(cells)), lambda i: cells[i] IS NOT NULL)) AS last
   FROM population_cells
 ) WHERE last IS NOT NULL"""
+
+# Latest clean version per id; equal arrivals resolved by the remaining
+# columns, greatest first with nulls lowest, as the Spark plan does.
+_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("ingested_at", "state", "county", "start_lat", "start_lng", "start_time", "end_time",
+              "severity", "distance_mi", "temperature_f", "visibility_mi", "precipitation_in",
+              "hour", "is_night", "day_of_week", "is_weekend")
+)
+_LATEST_CTE = f"""latest AS (
+  SELECT {_CLEAN_COLS} FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY {_TIE_ORDER}) AS rn
+    FROM clean WHERE id IS NOT NULL
+  ) WHERE rn = 1
+)"""
+ACCIDENT_UPSERT = _with(f"{CLEAN_CTE},\n{_LATEST_CTE}", "SELECT * FROM latest")
+COUNTY_RATES_CURRENT = _with(
+    f"""{CLEAN_CTE},
+{_LATEST_CTE},
+{POPULATION_CTE},
+features_latest AS (SELECT state, county, {_FEATURE_AGGS} FROM latest GROUP BY state, county),
+{_rates_cte('rates_latest', 'features_latest')}""",
+    "SELECT * FROM rates_latest",
+)

@@ -15,6 +15,8 @@ CASES = {
     "accident_rejects": (accidents.accident_rejects, q.ACCIDENT_REJECTS),
     "accident_exact_dedup": (accidents.accident_exact_dedup, q.ACCIDENT_EXACT_DEDUP),
     "accident_duplicates": (accidents.accident_duplicates, q.ACCIDENT_DUPLICATES),
+    "accident_upsert": (accidents.accident_upsert, q.ACCIDENT_UPSERT),
+    "county_rates_current": (rates.county_rates_current, q.COUNTY_RATES_CURRENT),
     "county_features": (accidents.county_features, q.COUNTY_FEATURES),
     "county_features_2020": (accidents.county_features_2020, q.COUNTY_FEATURES_2020),
     "county_features_preview": (accidents.county_features_preview, q.COUNTY_FEATURES_PREVIEW),
