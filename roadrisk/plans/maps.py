@@ -9,6 +9,7 @@ from roadrisk.operators import layers
 from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
+from roadrisk.plans.storage import materialize
 
 
 def boundary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +22,10 @@ def state_fips_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.state_fips_names(inputs.shapes(spark, data_dir))
 
 
-def rate_choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_choropleth_layer(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Boundaries coloured by the rescaled observed rate."""
-    return layers.choropleth_layer(
-        inputs.shapes(spark, data_dir), rate_scaled_score(spark, data_dir), "score"
-    )
+    scores = rate_scaled_score(spark, data_dir) if scores is None else scores
+    return layers.choropleth_layer(inputs.shapes(spark, data_dir), scores, "score")
 
 
 def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,17 @@ def bubble_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmapped_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_counties(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Scored counties that match no boundary."""
-    return layers.unmapped_scores(
-        inputs.shapes(spark, data_dir), rate_scaled_score(spark, data_dir), "score"
-    )
+    scores = rate_scaled_score(spark, data_dir) if scores is None else scores
+    return layers.unmapped_scores(inputs.shapes(spark, data_dir), scores, "score")
 
 
 def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundaries with and without a score, and scores without a boundary."""
-    shapes = inputs.shapes(spark, data_dir)
+    scores = materialize(rate_scaled_score(spark, data_dir))
     return layers.map_coverage(
-        shapes, rate_choropleth_layer(spark, data_dir), unmapped_counties(spark, data_dir)
+        inputs.shapes(spark, data_dir),
+        rate_choropleth_layer(spark, data_dir, scores),
+        unmapped_counties(spark, data_dir, scores),
     )

@@ -146,8 +146,11 @@ def map_caption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_scaled_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed county rates rescaled to 0-100."""
-    rates = inputs.rates(spark, data_dir).select("state", "county", "accidents_per_1000")
+    """Observed county rates rescaled to 0-100.
+
+    The county table feeds both the range and the rows, so it is
+    materialized once."""
+    rates = materialize(inputs.rates(spark, data_dir).select("state", "county", "accidents_per_1000"))
     return minmax_score(rates, "accidents_per_1000", "score")
 
 

@@ -43,20 +43,17 @@ def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRegressionModel:
     """The forest trained on the training rows of the hold-out split.
 
-    The county feature table is persisted for the split and the fit, then
-    released. Fitted models are kept per application, data folder and forest
-    settings.
+    The county feature table is materialized (checkpointed) before the split
+    and the fit. Fitted models are kept per application, data folder and
+    forest settings.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(sorted(forest.items())))
     with _lock:
         if key in _models:
             return _models[key]
-    fv = feature_vectors(spark, data_dir).persist()
-    try:
-        split = m.holdout_split(fv)
-        model = m.fit_forest(split.where(~F.col("is_test")), **forest)
-    finally:
-        fv.unpersist()
+    fv = materialize(feature_vectors(spark, data_dir))
+    split = m.holdout_split(fv)
+    model = m.fit_forest(split.where(~F.col("is_test")), **forest)
     with _lock:
         _models[key] = model
     return model
@@ -73,14 +70,19 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted rate and 0-100 risk score for every county row."""
-    return m.risk_scores(fitted_model(spark, data_dir), feature_vectors(spark, data_dir))
+    """Predicted rate and 0-100 risk score for every county row.
+
+    Predictions feed both the score range and the rows, so the county table
+    is materialized once."""
+    model = fitted_model(spark, data_dir)
+    return m.risk_scores(model, materialize(feature_vectors(spark, data_dir)))
 
 
 def county_risk_scores_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020 county features scored by the all-years forest, rescaled on 2020."""
-    fv_2020 = m.feature_vectors(inputs.rates(spark, data_dir, inputs.FOCUS_YEAR))
-    return m.risk_scores(fitted_model(spark, data_dir), fv_2020)
+    model = fitted_model(spark, data_dir)
+    fv_2020 = materialize(m.feature_vectors(inputs.rates(spark, data_dir, inputs.FOCUS_YEAR)))
+    return m.risk_scores(model, fv_2020)
 
 
 def county_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
