@@ -53,3 +53,31 @@ def fuel_mix(clean: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("county")
     return per.withColumn("share", F.col("vehicles") / F.sum("vehicles").over(w))
+
+
+def county_registration_rates(clean_accidents: DataFrame, clean_regs: DataFrame, state: str = "Texas",
+                              state_code: str = "TX") -> DataFrame:
+    """Accidents per 1,000 registered vehicles per county of one state.
+
+    Registrations name counties in upper case; accident county texts vary, so
+    both sides are keyed on the trimmed, upper-cased name without a final
+    ' COUNTY'. Accident rows count when their state, trimmed and upper-cased,
+    is the state's name or postal code. Both sides are aggregated to county
+    grain before the join; only counties present on both sides appear."""
+    def key(c):
+        return F.regexp_replace(F.upper(ustrip(c)), " COUNTY$", "")
+
+    st = F.upper(ustrip("state"))
+    acc = (
+        clean_accidents.where(st.isin(state.upper(), state_code.upper()))
+        .groupBy(key("county").alias("county"))
+        .agg(F.count(F.lit(1)).alias("accidents"))
+    )
+    veh = clean_regs.groupBy(key("transaction_county").alias("county")).agg(
+        F.sum("vehicle_count").alias("vehicles")
+    )
+    return acc.join(veh, "county").select(
+        "county", "accidents", "vehicles",
+        (F.try_divide(F.col("accidents").cast("double"), F.col("vehicles").cast("double")) * 1000.0)
+        .alias("accidents_per_1000_vehicles"),
+    )

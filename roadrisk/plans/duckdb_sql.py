@@ -618,3 +618,19 @@ features_latest AS (SELECT state, county, {_FEATURE_AGGS} FROM latest GROUP BY s
 {_rates_cte('rates_latest', 'features_latest')}""",
     "SELECT * FROM rates_latest",
 )
+
+COUNTY_REGISTRATION_RATES = _with(
+    f"""{CLEAN_CTE},
+{_REG_CLEAN},
+acc AS (
+  SELECT regexp_replace(upper({ustrip('county')}), ' COUNTY$', '') AS county, COUNT(*) AS accidents
+  FROM clean WHERE upper({ustrip('state')}) IN ('TEXAS', 'TX') GROUP BY 1
+),
+veh AS (
+  SELECT regexp_replace(upper({ustrip('transaction_county')}), ' COUNTY$', '') AS county,
+    CAST(SUM(vehicle_count) AS BIGINT) AS vehicles
+  FROM reg GROUP BY 1
+)""",
+    "SELECT acc.county, accidents, vehicles, CAST(accidents AS DOUBLE) / vehicles * 1000 AS accidents_per_1000_vehicles "
+    "FROM acc JOIN veh USING (county)",
+)

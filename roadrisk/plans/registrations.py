@@ -26,3 +26,10 @@ def registrations_by_county_month(spark: SparkSession, data_dir: str) -> DataFra
 def registration_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of vehicles per fuel type within each county."""
     return regops.fuel_mix(registration_ingest(spark, data_dir))
+
+
+def county_registration_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per 1,000 registered vehicles per Texas county."""
+    return regops.county_registration_rates(
+        inputs.clean(spark, data_dir), registration_ingest(spark, data_dir)
+    )

@@ -74,6 +74,7 @@ CASES = {
     "registration_rejects": (registrations.registration_rejects, q.REGISTRATION_REJECTS),
     "registrations_by_county_month": (registrations.registrations_by_county_month, q.REGISTRATIONS_BY_COUNTY_MONTH),
     "registration_fuel_mix": (registrations.registration_fuel_mix, q.REGISTRATION_FUEL_MIX),
+    "county_registration_rates": (registrations.county_registration_rates, q.COUNTY_REGISTRATION_RATES),
 }
 
 
