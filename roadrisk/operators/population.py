@@ -2,7 +2,8 @@
 
 The grid has one row per sheet row: ``(file, row_idx, cells)``. Header rows are
 read per file into a small position table (one row per workbook), which is
-joined back to the data rows on ``file``; everything after that is column
+joined back to the data rows on ``file`` (broadcast by adaptive execution once
+its size is measured); everything after that is column
 arithmetic and one aggregation by (state, county). Workbooks can arrive in any
 number and any band order: positions are looked up, never assumed.
 """
@@ -104,11 +105,11 @@ def population_rows(cells: DataFrame, bands: Sequence[str] = ADULT_BANDS) -> Dat
     """Adult population of every data row, before grouping and validation.
 
     state and county are the raw key cells; band cells that do not parse as
-    finite numbers count 0. The header table is one row per workbook, so the
-    join broadcasts.
+    finite numbers count 0. The header table has one row per workbook;
+    adaptive execution broadcasts it once its measured size is small.
     """
     pos = header_positions(cells, bands)
-    data = cells.where(F.col("row_idx") >= FIRST_DATA_ROW).join(F.broadcast(pos), "file")
+    data = cells.where(F.col("row_idx") >= FIRST_DATA_ROW).join(pos, "file")
     total = F.lit(0.0)
     for b in bands:
         total = total + F.coalesce(parse_number(_cell(_pos_col(b))), F.lit(0.0))
@@ -125,7 +126,7 @@ def population_cell_issues(cells: DataFrame, bands: Sequence[str] = ADULT_BANDS)
     """Band cells of data rows that are present but not a finite number, and
     therefore count as zero."""
     pos = header_positions(cells, bands)
-    data = cells.where(F.col("row_idx") >= FIRST_DATA_ROW).join(F.broadcast(pos), "file")
+    data = cells.where(F.col("row_idx") >= FIRST_DATA_ROW).join(pos, "file")
     entries = F.array(
         *[F.struct(F.lit(b).alias("band"), _cell(_pos_col(b)).alias("cell")) for b in bands]
     )

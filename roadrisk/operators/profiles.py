@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.states import is_full_state_name
 from roadrisk.functions.text import hours_between, minutes_between, month_text, ustrip
+from roadrisk.operators.lineage import materialize
 from roadrisk.operators.ranking import with_totals
 
 LATE_AFTER_HOURS = 24
@@ -149,28 +150,53 @@ def weather_condition_severity(raw_kept: DataFrame) -> DataFrame:
 
 def exact_median_by(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Exact median of ``value`` per ``key``, interpolated between the two
-    middle values, without gathering a group's rows into one task.
-
-    Rows are first reduced to (key, value, count) with partial aggregation, so
-    a hot key costs one row per distinct value; a running count over the
-    distinct values of each key then locates the middle positions.
+    middle values, without gathering any group into one task.
+
+    1. Rows are reduced to (key, value, count) with partial aggregation, so
+       repeated values cost one row.
+    2. That table is range-partitioned on (key, value), which splits a hot
+       key's values over many partitions, and cut from its lineage so both
+       uses below see the same partitions.
+    3. Per (partition, key) totals (a table of partitions x keys) give each
+       partition's offset within its key; with a running count inside the
+       partition, every distinct value gets its global position range.
+    4. The values covering the two middle positions are kept and averaged.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    w = Window.partitionBy(key).orderBy(value)
-    run = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run = run.withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
+    ranged = materialize(
+        counts.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id())
+    )
+    totals = ranged.groupBy("_part", key).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        key,
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_t").over(Window.partitionBy(key)).alias("_n"),
+    )
+    inside = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    positioned = (
+        ranged.withColumn("_run", F.sum("_c").over(inside))
+        .join(offsets, ["_part", key])
+        .withColumn("_end", F.col("_offset") + F.col("_run"))
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+    )
     # 0-based positions of the two middle values.
     lo_pos = F.floor((F.col("_n") - 1) / 2)
     hi_pos = F.ceil((F.col("_n") - 1) / 2)
 
     def covers(p):
-        return (F.col("_cum") - F.col("_c") <= p) & (p < F.col("_cum"))
+        return (F.col("_start") <= p) & (p < F.col("_end"))
 
-    picked = run.groupBy(key).agg(
-        F.max(F.when(covers(lo_pos), F.col(value))).alias("_lo"),
-        F.max(F.when(covers(hi_pos), F.col(value))).alias("_hi"),
+    picked = (
+        positioned.where(covers(lo_pos) | covers(hi_pos))
+        .groupBy(key)
+        .agg(
+            F.max(F.when(covers(lo_pos), F.col(value))).alias("_lo"),
+            F.max(F.when(covers(hi_pos), F.col(value))).alias("_hi"),
+        )
     )
     mid = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5
     return picked.select(key, mid.alias(out))

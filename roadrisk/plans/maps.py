@@ -9,7 +9,7 @@ from roadrisk.operators import layers
 from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
-from roadrisk.plans.storage import materialize
+from roadrisk.operators.lineage import materialize
 
 
 def boundary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

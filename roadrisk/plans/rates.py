@@ -10,7 +10,7 @@ from roadrisk.operators import rates as rateops
 from roadrisk.operators.features import county_features
 from roadrisk.operators.ranking import minmax_score, percentile_cap, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
-from roadrisk.plans.storage import materialize
+from roadrisk.operators.lineage import materialize
 from roadrisk.sources.tables import read_population_cells
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators import model as m
 from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
-from roadrisk.plans.storage import materialize
+from roadrisk.operators.lineage import materialize
 
 _models: dict[tuple, RandomForestRegressionModel] = {}
 _lock = threading.Lock()

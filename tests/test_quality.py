@@ -94,3 +94,12 @@ def test_fingerprint_tells_null_positions_apart(spark):
     assert (r["raw_rows"], r["repeat_rows"]) == (3, 1)
     d = duplicate_ids(raw).collect()[0]
     assert (d["n_rows"], d["n_versions"]) == (3, 2)
+
+
+def test_exact_median_with_a_hot_key_over_many_partitions(spark):
+    rnd = random.Random(5)
+    rows = [("hot", rnd.random() * 1000) for _ in range(3000)] + [("cold", float(i)) for i in range(7)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["m"] for r in exact_median_by(df, "k", "v", "m").collect()}
+    hot = sorted(v for k, v in rows if k == "hot")
+    assert got == {"hot": statistics.median(hot), "cold": 3.0}
