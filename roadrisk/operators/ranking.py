@@ -5,6 +5,9 @@ plans as ``TakeOrderedAndProject`` (each partition keeps its own k best, the
 driver merges k x partitions rows), and the rank number is attached to those k
 rows only. A full ranking (``rank_all``) uses a global range-partitioned sort
 and per-partition offsets instead of an unpartitioned window.
+
+Global scalars (a range, a cap) are one-row aggregates attached to every row
+with a broadcast join; the broadcast side has exactly one row.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.text import as_col
+from roadrisk.operators.lineage import materialize
 
 TIE_BREAK = ("state", "county", "adult_population")
 TOP_COLUMNS = ("state", "county", "total_accidents", "adult_population", "accidents_per_1000")
@@ -48,11 +52,11 @@ def rank_all(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) ->
     partition) gives each partition its offset.
     """
     # After the sort, monotonically_increasing_id numbers rows consecutively
-    # within each partition from (partition id << 33).
-    sorted_df = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
+    # within each partition from (partition id << 33). The numbered table is
+    # materialized so the counts below see exactly these partitions.
+    local = F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1
+    sorted_df = materialize(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_local", local)
     )
     numbered = sorted_df
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
