@@ -2,7 +2,8 @@
 accident points with scores (bubble map).
 
 Shapes and scores are both county-grain tables, so the joins are small. The
-colour cap is a one-row aggregate attached with a broadcast join.
+colour cap is one number, computed from the (materialized) score table and
+applied as a literal.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.states import OFF_MAP_FIPS, fips_state_name
 from roadrisk.functions.text import ustrip
-from roadrisk.operators.ranking import clip_intensity, percentile_cap, with_totals
+from roadrisk.operators.lineage import materialize
+from roadrisk.operators.ranking import cap_value, clip_intensity
 
 LAYER_COLUMNS = (
     "geoid", "statefp", "name", "geometry", "state", "county", "score",
@@ -46,12 +48,12 @@ def choropleth_layer(shapes: DataFrame, scores: DataFrame, score_col: str) -> Da
     )
     joined = shape_keys(shapes).join(s, ["_kstate", "_kcounty"], "left")
     on_map = joined.where(~F.coalesce(F.col("statefp").isin(*OFF_MAP_FIPS), F.lit(False)))
-    cap = percentile_cap(scores, score_col).select("cap")
-    return with_totals(on_map, cap).select(
+    cap = cap_value(scores, score_col)
+    return on_map.select(
         "geoid", "statefp", "name", "geometry", "state", "county", "score",
         "accidents_per_1000",
         F.col("score").isNotNull().alias("has_data"),
-        clip_intensity("score", "cap").alias("intensity"),
+        clip_intensity("score", cap).alias("intensity"),
     )
 
 
@@ -59,13 +61,13 @@ def bubble_layer(centroids: DataFrame, scores: DataFrame, score_col: str) -> Dat
     """Mean accident points joined exactly (no trimming or folding) to scores,
     with an intensity capped at the 99th percentile of the joined scores."""
     s = scores.select("state", "county", F.col(score_col).alias("score"), "accidents_per_1000")
-    joined = centroids.select("state", "county", "start_lat", "start_lng").join(
-        s, ["state", "county"], "inner"
+    joined = materialize(
+        centroids.select("state", "county", "start_lat", "start_lng").join(s, ["state", "county"], "inner")
     )
-    cap = percentile_cap(joined, "score").select("cap")
-    return with_totals(joined, cap).select(
+    cap = cap_value(joined, "score")
+    return joined.select(
         "state", "county", "start_lat", "start_lng", "score", "accidents_per_1000",
-        clip_intensity("score", "cap").alias("intensity"),
+        clip_intensity("score", cap).alias("intensity"),
     )
 
 
@@ -84,14 +86,18 @@ def unmapped_scores(shapes: DataFrame, scores: DataFrame, score_col: str) -> Dat
 def map_coverage(shapes: DataFrame, layer: DataFrame, unmapped: DataFrame) -> DataFrame:
     """One row: boundaries, layer rows, scored and unscored layer rows, and
     scores that found no boundary."""
-    a = shapes.agg(F.count(F.lit(1)).alias("shapes"))
+    n_shapes = shapes.count()
     b = layer.agg(
         F.count(F.lit(1)).alias("layer_rows"),
         F.count_if(F.col("has_data")).alias("scored_rows"),
         F.count_if(~F.col("has_data")).alias("unscored_rows"),
+    ).first()
+    n_unmatched = unmapped.count()
+    row = (n_shapes, b["layer_rows"], b["scored_rows"], b["unscored_rows"], n_unmatched)
+    return shapes.sparkSession.createDataFrame(
+        [row],
+        "shapes bigint, layer_rows bigint, scored_rows bigint, unscored_rows bigint, unmatched_scores bigint",
     )
-    c = unmapped.agg(F.count(F.lit(1)).alias("unmatched_scores"))
-    return with_totals(with_totals(a, b), c)
 
 
 def state_fips_names(shapes: DataFrame) -> DataFrame:

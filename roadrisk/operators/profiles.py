@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roadrisk.functions.states import is_full_state_name
 from roadrisk.functions.text import hours_between, minutes_between, month_text, ustrip
 from roadrisk.operators.lineage import materialize
-from roadrisk.operators.ranking import with_totals
 
 LATE_AFTER_HOURS = 24
 
@@ -44,12 +43,11 @@ def years_present(clean: DataFrame) -> DataFrame:
 
 
 def hourly_weekday_profile(clean: DataFrame) -> DataFrame:
+    """Accidents per (weekday, hour) and their share of all clean rows. The
+    share's total is a window over the aggregated table, at most 7 x 24 rows."""
     counts = clean.groupBy("day_of_week", "hour").agg(F.count(F.lit(1)).alias("accidents"))
-    total = clean.agg(F.count(F.lit(1)).alias("_total"))
-    return with_totals(counts, total).select(
-        "day_of_week", "hour", "accidents",
-        (F.col("accidents") / F.col("_total")).alias("share"),
-    )
+    total = F.sum("accidents").over(Window.partitionBy())
+    return counts.select("day_of_week", "hour", "accidents", (F.col("accidents") / total).alias("share"))
 
 
 def monthly_state_counts(clean: DataFrame) -> DataFrame:

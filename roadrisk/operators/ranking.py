@@ -6,8 +6,10 @@ driver merges k x partitions rows), and the rank number is attached to those k
 rows only. A full ranking (``rank_all``) uses a global range-partitioned sort
 and per-partition offsets instead of an unpartitioned window.
 
-Global scalars (a range, a cap) are one-row aggregates attached to every row
-with a broadcast join; the broadcast side has exactly one row.
+Global scalars (a range, a cap) are computed by a one-row aggregate whose
+values reach the driver as plain numbers and enter the output as literals.
+Callers pass county-grain tables that are already materialized, so that small
+job does not recompute anything upstream.
 """
 
 from __future__ import annotations
@@ -70,24 +72,14 @@ def rank_all(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) ->
     )
 
 
-def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast
-    equi-join on a constant key; the aggregate has exactly one row)."""
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-        .drop("_one")
-    )
-
-
 def minmax_score(df: DataFrame, value: str, out: str = "score") -> DataFrame:
     """100 * (v - lo) / (hi - lo + 1e-9) with lo, hi over all rows: the top
     value scores just under 100, the least 0, and constant input gives 0."""
-    totals = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    scaled = F.lit(100.0) * (F.col(value) - F.col("_lo")) / (
-        F.col("_hi") - F.col("_lo") + F.lit(1e-9)
-    )
-    return with_totals(df, totals).withColumn(out, scaled).drop("_lo", "_hi")
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    scaled = F.lit(100.0) * (F.col(value) - F.lit(lo)) / (F.lit(hi) - F.lit(lo) + F.lit(1e-9))
+    return df.withColumn(out, scaled)
 
 
 def percentile_cap(df: DataFrame, value: str, q: float = 0.99) -> DataFrame:
@@ -100,9 +92,15 @@ def percentile_cap(df: DataFrame, value: str, q: float = 0.99) -> DataFrame:
     )
 
 
-def clip_intensity(score: Column | str, cap: Column | str) -> Column:
+def cap_value(df: DataFrame, value: str, q: float = 0.99) -> float | None:
+    """The q-th percentile of ``value`` as a number (None without values)."""
+    return percentile_cap(df, value, q).first()["cap"]
+
+
+def clip_intensity(score: Column | str, cap: Column | str | float | None) -> Column:
     """min(max(score, 0), cap) / cap; 0 when the cap is 0, null without a score."""
-    s, c = as_col(score), as_col(cap)
+    s = as_col(score)
+    c = F.lit(cap).cast("double") if cap is None or isinstance(cap, (int, float)) else as_col(cap)
     clipped = F.when(s < 0, F.lit(0.0)).when(s > c, c).otherwise(s)
     return F.when(s.isNull(), F.lit(None).cast("double")).when(
         c == 0, F.lit(0.0)
