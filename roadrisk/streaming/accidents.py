@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.operators.cleaning import CLEAN_COLUMNS, clean_accidents, validate_accidents
 from roadrisk.operators.features import MEAN_FEATURES
+from roadrisk.operators.lineage import materialize
 from roadrisk.operators.quality import latest_versions
 from roadrisk.operators.rates import county_rates
 from roadrisk.sources.tables import ACCIDENT_SCHEMA
@@ -161,7 +162,9 @@ def start_rate_refresh(
     files_per_batch: int = 1, **trigger,
 ) -> StreamingQuery:
     """Rewrite the rates of the counties each batch touched, against a fixed
-    population table (county grain, joined per batch)."""
+    population table (county grain, materialized once at start and joined per
+    batch)."""
+    population = materialize(population)
     clean = clean_accidents(read_accident_stream(spark, source, files_per_batch))
     updates = _county_aggregates(clean, ("state", "county"))
 
