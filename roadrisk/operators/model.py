@@ -102,8 +102,15 @@ def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
     )
 
 
+# Features enter the forest rounded to this many decimals. County means carry
+# summation-order noise in their last bits; rounding removes it, so the same
+# data gives the same forest whatever its partitioning upstream.
+MODEL_DECIMALS = 9
+
+
 def _assembled(df: DataFrame) -> DataFrame:
-    return df.withColumn("fvec", array_to_vector("features"))
+    rounded = F.transform("features", lambda x: F.round(x, MODEL_DECIMALS))
+    return df.withColumn("fvec", array_to_vector(rounded))
 
 
 def fit_forest(

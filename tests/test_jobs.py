@@ -65,3 +65,22 @@ def test_population_from_workbooks(spark, sf_small, scratch_dir):
     jobs.ingest_population_workbooks(spark, folder, out)
     got = sorted(map(tuple, _rows(spark, out).collect()))
     assert got == sorted(map(tuple, rq.population_ingest(spark, sf_small).collect()))
+
+
+def test_merge_deliveries_versions(spark, sf_small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from roadrisk.operators.cleaning import clean_accidents
+    from roadrisk.operators.quality import latest_versions
+    from roadrisk.sources.tables import read_accidents
+
+    raw = read_accidents(spark, sf_small)
+    cut = raw.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    first, second = raw.where(F.col("ingested_at") <= cut), raw.where(F.col("ingested_at") > cut)
+    v1, v2 = os.path.join(scratch_dir, "v1"), os.path.join(scratch_dir, "v2")
+    jobs.merge_deliveries(spark, first, None, v1)
+    jobs.merge_deliveries(spark, second, v1, v2)
+    expected = sorted(map(tuple, latest_versions(clean_accidents(raw)).collect()), key=str)
+    assert sorted(map(tuple, _rows(spark, v2).collect()), key=str) == expected
+    jobs.merge_deliveries(spark, second, v1, v2)  # a rerun of the same merge
+    assert sorted(map(tuple, _rows(spark, v2).collect()), key=str) == expected
