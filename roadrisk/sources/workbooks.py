@@ -98,16 +98,18 @@ def parse_workbook(data: bytes) -> list[tuple[int, list[str | None]]]:
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One output frame per workbook, so a task holds one parsed file at a
+    time."""
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             name = posixpath.basename(path)
             try:
                 rows = parse_workbook(bytes(content))
             except Exception as exc:
                 raise ValueError(f"unreadable workbook {path}: {exc}") from exc
-            out.extend((name, idx, cells) for idx, cells in rows)
-        yield pd.DataFrame(out, columns=["file", "row_idx", "cells"])
+            yield pd.DataFrame(
+                [(name, idx, cells) for idx, cells in rows], columns=["file", "row_idx", "cells"]
+            )
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
