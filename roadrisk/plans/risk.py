@@ -52,7 +52,9 @@ def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRe
         if key in _models:
             return _models[key]
     fv = materialize(feature_vectors(spark, data_dir))
-    split = m.holdout_split(fv)
+    # The forest makes several passes over its input before growing trees;
+    # a materialized split keeps them from re-deriving the hash choice.
+    split = materialize(m.holdout_split(fv))
     model = m.fit_forest(split.where(~F.col("is_test")), **forest)
     with _lock:
         _models[key] = model
