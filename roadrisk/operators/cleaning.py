@@ -76,21 +76,37 @@ def clean_accidents(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     One output row per kept input row; repeated deliveries stay. ``carry``
     names raw columns to keep, unchanged, after the clean ones.
+
+    Each raw row is parsed exactly once. The parsed values are produced by a
+    one-element ``inline`` and validation then filters on them; written as a
+    projection followed by a filter, the optimizer would copy every parser
+    into the filter and evaluate it twice per row.
     """
-    kept = validate_accidents(raw).where(F.col("reason").isNull())
-    typed = kept.select(
-        "id",
+    location_missing = (
+        is_missing_text("state")
+        | is_missing_text("county")
+        | is_missing_double("start_lat")
+        | is_missing_double("start_lng")
+    )
+    parsed = F.struct(
+        F.col("id").alias("id"),
         expand_state_code("state").alias("state"),
-        "county",
-        "start_lat",
-        "start_lng",
+        F.col("county").alias("county"),
+        F.col("start_lat").alias("start_lat"),
+        F.col("start_lng").alias("start_lng"),
         parse_timestamp("start_time").alias("start_time"),
         parse_timestamp("end_time").alias("end_time"),
         *[parse_number(m).alias(m) for m in MEASURES],
-        "ingested_at",
-        *carry,
+        F.col("ingested_at").alias("ingested_at"),
+        *[F.col(c).alias(c) for c in carry],
+        location_missing.alias("_location_missing"),
     )
-    return with_time_flags(typed).select(*CLEAN_COLUMNS, *carry)
+    rows = raw.select(F.inline(F.array(parsed)))
+    valid = ~F.col("_location_missing") & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    for m in MEASURES:
+        valid = valid & F.col(m).isNotNull()
+    kept = rows.where(valid).drop("_location_missing")
+    return with_time_flags(kept).select(*CLEAN_COLUMNS, *carry)
 
 
 def accident_rejects(raw: DataFrame) -> DataFrame:
