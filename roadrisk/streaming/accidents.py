@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadrisk.operators.cleaning import CLEAN_COLUMNS, clean_accidents, validate_accidents
+from roadrisk.operators.cleaning import CLEAN_COLUMNS, accident_rejects, clean_accidents
 from roadrisk.operators.features import MEAN_FEATURES
 from roadrisk.operators.lineage import materialize
 from roadrisk.operators.quality import latest_versions
@@ -85,16 +85,14 @@ def start_ingest(
     and quarantined rows (with reasons) per micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = validate_accidents(batch).persist()
+        # Both outputs come from one cached copy of the micro-batch, so its
+        # files are read once.
+        cached = batch.persist()
         try:
-            _write_batch(clean_accidents(batch), clean_path, batch_id)
-            _write_batch(
-                flagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
-                quarantine_path,
-                batch_id,
-            )
+            _write_batch(clean_accidents(cached), clean_path, batch_id)
+            _write_batch(accident_rejects(cached), quarantine_path, batch_id)
         finally:
-            flagged.unpersist()
+            cached.unpersist()
 
     return _start(read_accident_stream(spark, source, files_per_batch), handle, checkpoint, **trigger)
 
