@@ -10,7 +10,6 @@ from roadrisk.operators import rates as rateops
 from roadrisk.operators.features import county_features
 from roadrisk.operators.ranking import minmax_score, percentile_cap, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
-from roadrisk.operators.lineage import materialize
 from roadrisk.sources.tables import read_population_cells
 
 
@@ -56,7 +55,7 @@ def county_rates_2020(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rates for all years and for 2020 in one table with a period."""
-    all_years = materialize(inputs.rates(spark, data_dir))
+    all_years = inputs.rate_table(spark, data_dir)
     if all_years.limit(1).count() == 0:
         raise ValueError("no county matched a population row; check state and county names")
     focus = inputs.rates(spark, data_dir, inputs.FOCUS_YEAR)
@@ -148,9 +147,8 @@ def map_caption(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_scaled_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed county rates rescaled to 0-100.
 
-    The county table feeds both the range and the rows, so it is
-    materialized once."""
-    rates = materialize(inputs.rates(spark, data_dir).select("state", "county", "accidents_per_1000"))
+    The range and the rows both read the checkpointed county table."""
+    rates = inputs.rate_table(spark, data_dir).select("state", "county", "accidents_per_1000")
     return minmax_score(rates, "accidents_per_1000", "score")
 
 

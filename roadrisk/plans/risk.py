@@ -26,7 +26,7 @@ _lock = threading.Lock()
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight county features and the rate label, all years."""
-    return m.feature_vectors(inputs.rates(spark, data_dir))
+    return m.feature_vectors(inputs.rate_table(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The split counts its input first; the county table is materialized so
+    # The split counts its input first; the county table is materialized, so
     # that count does not recompute the accident aggregation.
-    return m.holdout_split(materialize(feature_vectors(spark, data_dir)))
+    return m.holdout_split(feature_vectors(spark, data_dir))
 
 
 def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRegressionModel:
@@ -51,7 +51,7 @@ def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRe
     with _lock:
         if key in _models:
             return _models[key]
-    fv = materialize(feature_vectors(spark, data_dir))
+    fv = feature_vectors(spark, data_dir)
     # The forest makes several passes over its input before growing trees;
     # a materialized split keeps them from re-deriving the hash choice.
     split = materialize(m.holdout_split(fv))
@@ -74,16 +74,16 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rate and 0-100 risk score for every county row.
 
-    Predictions feed both the score range and the rows, so the county table
-    is materialized once."""
+    Predictions feed both the score range and the rows; both read the
+    checkpointed county table."""
     model = fitted_model(spark, data_dir)
-    return m.risk_scores(model, materialize(feature_vectors(spark, data_dir)))
+    return m.risk_scores(model, feature_vectors(spark, data_dir))
 
 
 def county_risk_scores_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020 county features scored by the all-years forest, rescaled on 2020."""
     model = fitted_model(spark, data_dir)
-    fv_2020 = materialize(m.feature_vectors(inputs.rates(spark, data_dir, inputs.FOCUS_YEAR)))
+    fv_2020 = m.feature_vectors(inputs.rate_table(spark, data_dir, inputs.FOCUS_YEAR))
     return m.risk_scores(model, fv_2020)
 
 
@@ -110,11 +110,11 @@ def _with_scores(ranked: DataFrame, scores: DataFrame) -> DataFrame:
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest-rate counties with their model risk scores."""
-    return _with_scores(top_by_rate(inputs.rates(spark, data_dir)), county_risk_scores(spark, data_dir))
+    return _with_scores(top_by_rate(inputs.rate_table(spark, data_dir)), county_risk_scores(spark, data_dir))
 
 
 def risk_safest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 lowest-rate counties with their model risk scores."""
     return _with_scores(
-        safest_by_rate(inputs.rates(spark, data_dir)), county_risk_scores(spark, data_dir)
+        safest_by_rate(inputs.rate_table(spark, data_dir)), county_risk_scores(spark, data_dir)
     )
