@@ -10,6 +10,7 @@ from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
 from roadrisk.operators.lineage import materialize
+from roadrisk.plans.sql_parts import FIPS_CTE, INTENSITY, SCALED_CTE, SHAPE_KEYS_CTE, with_ctes
 
 
 def boundary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +18,39 @@ def boundary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.shapes(spark, data_dir)
 
 
+BOUNDARY_INGEST_SQL = "SELECT statefp, countyfp, geoid, name, lsad, aland, geometry FROM county_shapes"
+
+
 def state_fips_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundary state codes with their upper-case names."""
     return layers.state_fips_names(inputs.shapes(spark, data_dir))
 
 
+STATE_FIPS_NAMES_SQL = with_ctes(
+    FIPS_CTE,
+    "SELECT s.statefp, f.state_name, COUNT(*) AS shapes, s.statefp NOT IN ('02', '15', '72') AS in_lower_48 "
+    "FROM county_shapes s LEFT JOIN fips_names f USING (statefp) GROUP BY s.statefp, f.state_name",
+)
+
+
 def rate_choropleth_layer(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Boundaries coloured by the rescaled observed rate."""
     scores = rate_scaled_score(spark, data_dir) if scores is None else scores
     return layers.choropleth_layer(inputs.shapes(spark, data_dir), scores, "score")
 
 
+RATE_CHOROPLETH_LAYER_SQL = with_ctes(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{SHAPE_KEYS_CTE}",
+    f"""SELECT s.geoid, s.statefp, s.name, s.geometry, k.state, k.county, k.score, k.accidents_per_1000,
+  k.score IS NOT NULL AS has_data,
+  CASE WHEN k.score IS NULL THEN NULL WHEN c.cap = 0 THEN 0.0
+    ELSE least(greatest(k.score, 0), c.cap) / c.cap END AS intensity
+FROM shape_keys s LEFT JOIN score_keys k ON s.kstate = k.kstate AND s.kcounty = k.kcounty
+CROSS JOIN (SELECT quantile_cont(score, 0.99) AS cap FROM scaled) c
+WHERE s.statefp NOT IN ('02', '15', '72')""",
+)
+
+
 def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundaries coloured by the model risk score, all years."""
     return layers.choropleth_layer(
@@ -49,6 +72,19 @@ def rate_bubble_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RATE_BUBBLE_LAYER_SQL = with_ctes(
+    SCALED_CTE,
+    f"""j AS (
+  SELECT c.state, c.county, c.start_lat, c.start_lng, s.score, s.accidents_per_1000
+  FROM (SELECT state, county, AVG(start_lat) AS start_lat, AVG(start_lng) AS start_lng
+        FROM clean GROUP BY state, county) c
+  JOIN scaled s ON c.state = s.state AND c.county = s.county
+)
+SELECT j.*, {INTENSITY} AS intensity
+FROM j CROSS JOIN (SELECT quantile_cont(score, 0.99) AS cap FROM j) q""",
+)
+
+
 def bubble_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean accident points with the model risk score."""
     return layers.bubble_layer(
@@ -64,6 +100,13 @@ def unmapped_counties(spark: SparkSession, data_dir: str, scores: DataFrame | No
     return layers.unmapped_scores(inputs.shapes(spark, data_dir), scores, "score")
 
 
+UNMAPPED_COUNTIES_SQL = with_ctes(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{SHAPE_KEYS_CTE}",
+    "SELECT state, county, score FROM score_keys k WHERE NOT EXISTS ("
+    "SELECT 1 FROM shape_keys s WHERE s.kstate = k.kstate AND s.kcounty = k.kcounty)",
+)
+
+
 def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundaries with and without a score, and scores without a boundary."""
     scores = materialize(rate_scaled_score(spark, data_dir))
@@ -72,3 +115,15 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         rate_choropleth_layer(spark, data_dir, scores),
         unmapped_counties(spark, data_dir, scores),
     )
+
+
+MAP_COVERAGE_SQL = with_ctes(
+    f"{SCALED_CTE},\n{FIPS_CTE},\n{SHAPE_KEYS_CTE},\n"
+    f"layer AS (SELECT s.statefp, k.score FROM shape_keys s LEFT JOIN score_keys k "
+    f"ON s.kstate = k.kstate AND s.kcounty = k.kcounty WHERE s.statefp NOT IN ('02', '15', '72'))",
+    "SELECT (SELECT COUNT(*) FROM county_shapes) AS shapes, (SELECT COUNT(*) FROM layer) AS layer_rows, "
+    "(SELECT COUNT(*) FROM layer WHERE score IS NOT NULL) AS scored_rows, "
+    "(SELECT COUNT(*) FROM layer WHERE score IS NULL) AS unscored_rows, "
+    "(SELECT COUNT(*) FROM score_keys k WHERE NOT EXISTS (SELECT 1 FROM shape_keys s "
+    "WHERE s.kstate = k.kstate AND s.kcounty = k.kcounty)) AS unmatched_scores",
+)

@@ -19,6 +19,7 @@ from roadrisk.operators import model as m
 from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
 from roadrisk.operators.lineage import materialize
+from roadrisk.plans.sql_parts import RATES_CTE, with_ctes
 
 _models: dict[tuple, RandomForestRegressionModel] = {}
 _lock = threading.Lock()
@@ -29,6 +30,17 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.feature_vectors(inputs.rate_table(spark, data_dir))
 
 
+FEATURE_VECTORS_SQL = with_ctes(
+    RATES_CTE,
+    "SELECT state, county, [avg_severity, avg_distance_mi, avg_temperature_f, avg_visibility_mi, "
+    "avg_precipitation_in, night_share, weekend_share, adult_population]::DOUBLE[] AS features, "
+    "accidents_per_1000 AS label FROM rates WHERE avg_severity IS NOT NULL AND avg_distance_mi IS NOT NULL "
+    "AND avg_temperature_f IS NOT NULL AND avg_visibility_mi IS NOT NULL "
+    "AND avg_precipitation_in IS NOT NULL AND night_share IS NOT NULL AND weekend_share IS NOT NULL "
+    "AND adult_population IS NOT NULL",
+)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rows with is_test: a fifth held out, seeded and order-free."""
     return _split_with_features(spark, data_dir).select("state", "county", "label", "is_test")
