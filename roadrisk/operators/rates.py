@@ -118,10 +118,11 @@ def population_key_collisions(pop: DataFrame) -> DataFrame:
     )
 
 
-def state_rates(rates: DataFrame) -> DataFrame:
-    """County rates rolled up to states, repeated matches included."""
+def state_rates(rates: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
+    """County rates rolled up to states (or to states and any further keys of
+    the rate table, such as year), repeated matches included."""
     return (
-        rates.groupBy("state")
+        rates.groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("counties"),
             F.sum("total_accidents").alias("total_accidents"),

@@ -246,6 +246,16 @@ def state_rates_2020(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_RATES_2020_SQL = with_ctes(RATES_CTE, state_rollup("rates_2020"))
 
 
+def state_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County rates per start year rolled up to states: accidents per 1,000
+    adults in each state and year, over the counties matched to a population
+    row, to follow a state's rate from year to year."""
+    return rateops.state_rates(county_rates_by_year(spark, data_dir), ("year", "state"))
+
+
+STATE_RATES_BY_YEAR_SQL = with_ctes(BY_YEAR_CTE, state_rollup("rates_y", "year, state"))
+
+
 def rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and unweighted mean of county rates, all years."""
     return rateops.rate_summary(inputs.rates(spark, data_dir))

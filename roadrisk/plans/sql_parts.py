@@ -226,12 +226,12 @@ def ranked_twenty(source: str, direction: str) -> str:
         f"accidents_per_1000 FROM {source} ORDER BY rank LIMIT 20"
     )
 
-def state_rollup(source: str) -> str:
+def state_rollup(source: str, keys: str = "state") -> str:
     return (
-        f"SELECT state, COUNT(*) AS counties, CAST(SUM(total_accidents) AS BIGINT) AS total_accidents, "
+        f"SELECT {keys}, COUNT(*) AS counties, CAST(SUM(total_accidents) AS BIGINT) AS total_accidents, "
         f"SUM(adult_population) AS adult_population, "
         f"SUM(total_accidents) / SUM(adult_population) * 1000 AS accidents_per_1000 "
-        f"FROM {source} GROUP BY state"
+        f"FROM {source} GROUP BY {keys}"
     )
 
 def rate_stats(source: str) -> str:

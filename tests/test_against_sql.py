@@ -58,6 +58,7 @@ CASES = {
     "safest_counties_by_rate_2020": (rates.safest_counties_by_rate_2020, rates.SAFEST_COUNTIES_BY_RATE_2020_SQL),
     "state_rates": (rates.state_rates, rates.STATE_RATES_SQL),
     "state_rates_2020": (rates.state_rates_2020, rates.STATE_RATES_2020_SQL),
+    "state_rates_by_year": (rates.state_rates_by_year, rates.STATE_RATES_BY_YEAR_SQL),
     "rate_summary": (rates.rate_summary, rates.RATE_SUMMARY_SQL),
     "rate_summary_2020": (rates.rate_summary_2020, rates.RATE_SUMMARY_2020_SQL),
     "map_caption": (rates.map_caption, rates.MAP_CAPTION_SQL),

@@ -7,6 +7,7 @@ from roadrisk.operators.rates import (
     join_coverage,
     population_key_collisions,
     rate_change,
+    state_rates,
     unmatched_counties,
 )
 
@@ -59,3 +60,30 @@ def test_rate_change_needs_one_row_each_year(spark):
     by_year = spark.createDataFrame(rows, "year int, state string, county string, accidents_per_1000 double")
     got = [tuple(r) for r in rate_change(by_year, 2019, 2020).collect()]
     assert got == [("Ohio", "Elm", 1.0, 1.5, 0.5, 50.0)]
+
+
+def test_state_rollup_by_year_against_brute_force(spark):
+    rows = [
+        (2019, "Ohio", "A", 10, 1000.0),
+        (2019, "Ohio", "B", 5, 500.0),
+        (2020, "Ohio", "A", 7, 1000.0),
+        (2020, "Ohio", "A", 3, 1000.0),  # a repeated match counts twice
+        (2020, "Iowa", "C", 0, 250.0),
+        (None, "Iowa", "C", 2, 250.0),
+    ]
+    rates = spark.createDataFrame(
+        rows, "year int, state string, county string, total_accidents bigint, adult_population double"
+    )
+    got = {
+        (r["year"], r["state"]): (r["counties"], r["total_accidents"], r["adult_population"], r["accidents_per_1000"])
+        for r in state_rates(rates, ("year", "state")).collect()
+    }
+    want = {}
+    for y, st, _, n, pop in rows:
+        c, a, p = want.get((y, st), (0, 0, 0.0))[:3]
+        want[(y, st)] = (c + 1, a + n, p + pop)
+    want = {k: (c, a, p, a / p * 1000) for k, (c, a, p) in want.items()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3]
+        assert abs(got[k][3] - want[k][3]) < 1e-9
