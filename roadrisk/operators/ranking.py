@@ -105,3 +105,20 @@ def clip_intensity(score: Column | str, cap: Column | str | float | None) -> Col
     return F.when(s.isNull(), F.lit(None).cast("double")).when(
         c == 0, F.lit(0.0)
     ).otherwise(clipped / c)
+
+
+def quantile_classes(df: DataFrame, value: str, k: int = 5, out: str = "rate_class") -> DataFrame:
+    """Equal-count classes 1..k of ``value`` for a choropleth legend.
+
+    The cut points are the linearly interpolated 1/k, ..., (k-1)/k percentiles
+    of ``value``; a value falls in the first class whose upper cut is not below
+    it (class = 1 + number of cuts below the value), so equal values always
+    share a class. Rows without a value get no class.
+    """
+    probs = [i / k for i in range(1, k)]
+    cuts = df.agg(F.percentile(value, probs).alias("cuts")).first()["cuts"]
+    if cuts is None:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    v = F.col(value)
+    above = [F.when(v > F.lit(c), 1).otherwise(0) for c in cuts]
+    return df.withColumn(out, F.when(v.isNotNull(), sum(above, F.lit(1))).cast("int"))

@@ -10,7 +10,8 @@ from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
 from roadrisk.operators.lineage import materialize
-from roadrisk.plans.sql_parts import FIPS_CTE, INTENSITY, SCALED_CTE, SHAPE_KEYS_CTE, with_ctes
+from roadrisk.operators.ranking import quantile_classes
+from roadrisk.plans.sql_parts import FIPS_CTE, INTENSITY, RATES_CTE, SCALED_CTE, SHAPE_KEYS_CTE, with_ctes
 
 
 def boundary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,27 @@ WHERE s.statefp NOT IN ('02', '15', '72')""",
 )
 
 
+def county_rate_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County rates in five equal-count classes (1 lowest, 5 highest), cut at
+    the 20th, 40th, 60th and 80th percentiles of the rate, so a map legend
+    colours the same number of counties per class; ties share a class."""
+    rates = inputs.rate_table(spark, data_dir)
+    return quantile_classes(
+        rates.select("state", "county", "total_accidents", "adult_population", "accidents_per_1000"),
+        "accidents_per_1000",
+    )
+
+
+COUNTY_RATE_QUINTILES_SQL = with_ctes(
+    RATES_CTE,
+    """SELECT state, county, total_accidents, adult_population, accidents_per_1000,
+  CASE WHEN accidents_per_1000 IS NOT NULL THEN CAST(1 + (accidents_per_1000 > q[1])::INT
+    + (accidents_per_1000 > q[2])::INT + (accidents_per_1000 > q[3])::INT
+    + (accidents_per_1000 > q[4])::INT AS INTEGER) END AS rate_class
+FROM rates CROSS JOIN (SELECT quantile_cont(accidents_per_1000, [0.2, 0.4, 0.6, 0.8]) AS q FROM rates) c""",
+)
+
+
 def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundaries coloured by the model risk score, all years."""
     return layers.choropleth_layer(

@@ -67,6 +67,7 @@ CASES = {
     "boundary_ingest": (maps.boundary_ingest, maps.BOUNDARY_INGEST_SQL),
     "state_fips_names": (maps.state_fips_names, maps.STATE_FIPS_NAMES_SQL),
     "rate_choropleth_layer": (maps.rate_choropleth_layer, maps.RATE_CHOROPLETH_LAYER_SQL),
+    "county_rate_quintiles": (maps.county_rate_quintiles, maps.COUNTY_RATE_QUINTILES_SQL),
     "rate_bubble_layer": (maps.rate_bubble_layer, maps.RATE_BUBBLE_LAYER_SQL),
     "unmapped_counties": (maps.unmapped_counties, maps.UNMAPPED_COUNTIES_SQL),
     "map_coverage": (maps.map_coverage, maps.MAP_COVERAGE_SQL),

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from roadrisk.operators.ranking import (
+    quantile_classes,
     clip_intensity,
     minmax_score,
     percentile_cap,
@@ -50,3 +51,32 @@ def test_rank_all_matches_python_sort(spark):
     got = [(r["rank"], r["county"]) for r in rank_all(df, order, ("state", "county", "score")).orderBy("rank").collect()]
     expected = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
     assert got == [(i + 1, r[1]) for i, r in enumerate(expected)]
+
+
+def _interpolated(sorted_values, p):
+    pos = (len(sorted_values) - 1) * p
+    lo = int(pos)
+    hi = min(lo + 1, len(sorted_values) - 1)
+    return sorted_values[lo] + (sorted_values[hi] - sorted_values[lo]) * (pos - lo)
+
+
+def test_quantile_classes_match_brute_force(spark):
+    rng = random.Random(7)
+    values = [float(rng.randint(0, 30)) for _ in range(200)] + [None, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    got = {r["id"]: r["rate_class"] for r in quantile_classes(df, "v").collect()}
+    present = sorted(v for v in values if v is not None)
+    cuts = [_interpolated(present, p) for p in (0.2, 0.4, 0.6, 0.8)]
+    for i, v in enumerate(values):
+        want = None if v is None else 1 + sum(v > c for c in cuts)
+        assert got[i] == want
+    by_value = {}
+    for i, v in enumerate(values):
+        if v is not None:
+            by_value.setdefault(v, set()).add(got[i])
+    assert all(len(classes) == 1 for classes in by_value.values())
+
+
+def test_quantile_classes_without_values(spark):
+    df = spark.createDataFrame([(1, None)], "id int, v double")
+    assert quantile_classes(df, "v").collect()[0]["rate_class"] is None
