@@ -50,15 +50,16 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
         "id", "_h1", "_h2"
     ).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min("ingested_at").alias("ingested_at"),
+        F.min("ingested_at").alias("first_at"),
+        F.max("ingested_at").alias("last_at"),
     )
     return (
         versions.groupBy("id")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
+            F.min("first_at").alias("first_ingested_at"),
+            F.max("last_at").alias("last_ingested_at"),
         )
         .where(F.col("n_rows") > 1)
     )
