@@ -46,11 +46,14 @@ def ingest_accidents(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
         "clean": os.path.join(out_dir, "clean_accidents"),
         "quarantine": os.path.join(out_dir, "accident_quarantine"),
     }
-    # Map-only write: each task writes one file per start year it holds, so
-    # no shuffle is spent on layout and no hot county lands in one task.
+    # Rebalance on the partition column before the write: adaptive execution
+    # splits a year that holds many rows into tasks of the advisory size and
+    # merges small ones, so each year gets files of about that size instead of
+    # one small file per input task and year. The rejects are rebalanced
+    # without keys for the same reason.
     clean = clean_accidents(raw).withColumn("start_year", F.year("start_time"))
-    _write(clean, paths["clean"], ("start_year",))
-    _write(accident_rejects(raw), paths["quarantine"])
+    _write(clean.hint("rebalance", "start_year"), paths["clean"], ("start_year",))
+    _write(accident_rejects(raw).hint("rebalance"), paths["quarantine"])
     return paths
 
 
