@@ -25,7 +25,7 @@ UNKNOWN, END = 0, 1
 #: Words that every worker holds the counts of; the others are counted by a join.
 FREQUENT = 50_000
 #: Documents that the network is trained on; workers, rounds, streams and steps of training.
-TRAINING_DOCS, WORKERS, ROUNDS, STREAMS, STEPS, RATE = 2000, 4, 3, 32, 16, 0.003
+TRAINING_DOCS, WORKERS, ROUNDS, STREAMS, STEPS, RATE = 2000, 4, 3, 32, 16, 0.05
 _WINDOW_TOKENS = 200_000
 _END_WORD = b"\n"  # no word holds white space
 
@@ -124,7 +124,7 @@ class GatedModel:
         streams = min(STREAMS, max(1, len(words) // (STEPS + 1)))
         grid = words[: len(words) // streams * streams].reshape(streams, -1)
         h = np.zeros((streams, STATE), dtype=np.float32)
-        squares = {k: np.full_like(v, 1e-6) for k, v in self.w.items()}
+        squares = {k: np.full_like(v, 0.01) for k, v in self.w.items()}
         for a in range(0, grid.shape[1] - 1, STEPS):
             window = grid[:, a : a + STEPS + 1]
             memory, states = [], []
@@ -134,8 +134,8 @@ class GatedModel:
                 states.append(h)
             for k, g in self._gradients(memory, np.stack(states, 1), window[:, 1:]).items():
                 g = np.clip(g / streams, -1, 1)
-                squares[k] = 0.99 * squares[k] + 0.01 * g * g
-                self.w[k] = (self.w[k] - RATE * g / (np.sqrt(squares[k]) + 1e-4)).astype(np.float32)
+                squares[k] += g * g
+                self.w[k] = (self.w[k] - RATE * g / np.sqrt(squares[k])).astype(np.float32)
 
     def _gradients(self, memory: list[tuple], states: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w, g = self.w, {k: np.zeros_like(v) for k, v in self.w.items()}
