@@ -18,7 +18,9 @@ from roadrisk.llm.storage import stored
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that meet all quality rules."""
-    return score_quality(docs.select(F.struct("*").alias("row"), "text")).where("kept").select("row.*")
+    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"))
+    # Exploding the verdict keeps the optimizer from copying all measures into the filter.
+    return scored.select("row", F.explode(F.array("kept")).alias("good")).where("good").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
