@@ -4,7 +4,8 @@ The model reads words. Its output softmax is factored: first a class, then the
 word within it. It is trained in numpy by truncated backpropagation, on several
 workers whose parameters are averaged, and scores documents of any length in
 windows that hand their state on. Words outside its vocabulary share one symbol
-and are told apart by corpus counts, or letter by letter if they are rare."""
+and are told apart by corpus counts; all words that the training texts lack are
+one event, so the probabilities of all words sum to one."""
 
 from __future__ import annotations
 
@@ -165,28 +166,21 @@ class GatedModel:
 
 class Vocabulary:
     """Frequent words with their counts. The first ones are the network's own
-    words; the probability of the others, given that a word is unknown to the
-    network, comes from the counts, and from letters for words that are not listed."""
+    words; ``given_unknown`` turns the frequency of any other word (log10) into
+    its probability once the network has said that it doesn't know the word."""
 
     def __init__(self, counts: list[tuple[bytes, int]], tokens: int, distinct: int):
         listed = [w for w in counts if w[0] != _END_WORD]
         ends = sum(n for w, n in counts if w == _END_WORD)
-        self.tokens = tokens
         self.number = {_END_WORD: END} | {w: i + 2 for i, (w, _) in enumerate(listed)}
         n = np.array([0, ends, *(n for _, n in listed)], dtype=float)
-        self.base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        own = CLASSES * MEMBERS
-        others = max(tokens - n[:own].sum(), 0) + 1
-        self.given_unknown = np.zeros(len(n))
-        self.given_unknown[own:] = np.log(np.maximum(n[own:], 1) / (others + 1))
-        n[UNKNOWN] = others
-        self.own_counts = np.pad(n[:own], (0, max(0, own - len(n))))
-        unlisted = max(others - n[own:].sum(), 1) / (others + 1)
-        letters = np.ones(257)
-        for w, k in listed[own:]:
-            np.add.at(letters, [*w, 256], k)
-        self.letters = np.log(letters / letters.sum())
-        self.unlisted = np.log(unlisted)
+        self.all = np.log10(tokens + 0.5 * (distinct + 1))
+        self.base = np.log10(n + 0.5) - self.all
+        own = n[: CLASSES * MEMBERS]
+        others = tokens - own.sum()
+        self.given_unknown = self.all - np.log10(others + 0.5 * (distinct - np.count_nonzero(own) + 1))
+        self.own_counts = np.pad(own, (0, CLASSES * MEMBERS - len(own)))
+        self.own_counts[UNKNOWN] = others
 
     def read(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
         """Numbers of the words, 0 if not listed, and the words that are not."""
@@ -194,12 +188,6 @@ class Vocabulary:
         numbers = np.fromiter((self.number.get(w, UNKNOWN) for w in words), dtype=np.int64, count=len(words))
         return numbers, [words[i] for i in np.flatnonzero(numbers == UNKNOWN)]
 
-    def spelled(self, rare: list[bytes]) -> float:
-        """Log-probability of words not listed, given that the network doesn't know them."""
-        if not rare:
-            return 0.0
-        return float(self.letters[np.frombuffer(b"".join(rare), dtype=np.uint8)].sum() + len(rare) * (self.letters[256] + self.unlisted))
-
 
 def _network_words(numbers: np.ndarray) -> np.ndarray:
     return np.where(numbers < CLASSES * MEMBERS, numbers, UNKNOWN)
@@ -232,7 +220,8 @@ def fit(training: DataFrame, vocabulary: Vocabulary, text_col: str = "text") ->
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``doc``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 under smoothed corpus counts) and
-    ``score`` (log10 probability of the text under the network).
+    ``score`` (log10 probability of the text under the network). Both count a
+    word that no training text has as one event, whichever word it is.
 
     Counts cover every row where ``training`` holds. A null text is empty and
     has the end token only."""
@@ -252,13 +241,14 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
                 continue
             lengths = np.array([len(numbers) for numbers, _ in read])
             words = np.concatenate([numbers for numbers, _ in read])
-            scores = model.score(_network_words(words), lengths)
+            own = _network_words(words)
             starts = np.cumsum(lengths) - lengths
-            scores += np.add.reduceat(vocabulary.given_unknown[words], starts) + [vocabulary.spelled(rare) for _, rare in read]
-            base = np.add.reduceat(np.where(words == UNKNOWN, 0, vocabulary.base[words]), starts)
+            listed = np.where(words == UNKNOWN, 0, vocabulary.base[words])
+            base = np.add.reduceat(listed, starts)
+            scores = model.score(own, lengths) / np.log(10) + np.add.reduceat(np.where(own == UNKNOWN, listed + vocabulary.given_unknown, 0), starts)
             known = np.add.reduceat((words != UNKNOWN).astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(range(row, row + len(read))), pa.array(lengths), pa.array(known), pa.array(base), pa.array(scores / np.log(10)), pa.array([r for _, r in read], pa.list_(pa.binary()))],
+                [batch.column(0), pa.array(range(row, row + len(read))), pa.array(lengths), pa.array(known), pa.array(base), pa.array(scores), pa.array([r for _, r in read], pa.list_(pa.binary()))],
                 names=["doc", "row", "n_tokens", "n_listed", "listed_score", "score", "rare"],
             )
             row += len(read)
@@ -268,9 +258,10 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     n = F.coalesce("n", F.lit(0))
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
-        .agg(F.sum(F.log10((n + 0.5) / (total["tokens"] + 0.5 * (total["distinct"] + 1)))).alias("rare_score"), F.count_if(n > 0).alias("n_rare"))
+        .agg(F.sum(F.log10(n + 0.5) - float(vocabulary.all)).alias("rare_score"), F.count_if(n > 0).alias("n_rare"))
     )
+    rare_score = F.coalesce("rare_score", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc", "n_tokens", (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("listed_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("listed_score") + rare_score).alias("base_score"), (F.col("score") + rare_score).alias("score"),
     )
