@@ -17,14 +17,14 @@ MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # A finite decimal number: optional sign, digits with an optional point, and an
 # optional exponent. No thousands separators, units, words or white space.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # yyyy-MM-dd HH:mm:ss, 'T' allowed for the space, optional fraction of 1-9 digits.
 ISO_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?\z"
 )
 # MM/dd/yyyy HH:mm
-US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 # Unicode White_Space at either end of a text (Java's (?U)\s).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -88,13 +88,18 @@ def month_text(ts: Column | str) -> Column:
     return F.date_format(as_col(ts), "yyyy-MM")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in microseconds. Subtracting local times involves no time
+    zone, so a clock change between them adds or removes nothing."""
+    seconds = (as_col(end) - as_col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """end - start in hours, fractions kept, computed without any time zone."""
-    micros = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """end - start in minutes, fractions kept, computed without any time zone."""
-    micros = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
-    return micros / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)

@@ -87,7 +87,6 @@ def check_key_columns(cells: DataFrame) -> None:
         pos.where((F.col("pos_state") == 0) | (F.col("pos_county") == 0))
         .select("file")
         .orderBy("file")
-        .limit(20)
         .collect()
     )
     if bad:

@@ -3,9 +3,6 @@ read from a data folder holding the four input tables."""
 
 from __future__ import annotations
 
-import os
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators.cleaning import clean_accidents, year_slice
@@ -49,22 +46,11 @@ def rates(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFr
     return county_rates(features(spark, data_dir, year), population(spark, data_dir))
 
 
-_rate_tables: dict[tuple, DataFrame] = {}
-_rate_lock = threading.Lock()
-
-
 def rate_table(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """County rates computed once per Spark application, data folder and
-    period, checkpointed, and shared by the reports that read them (scores,
-    rankings, maps), so the accident table is aggregated once per period."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), year)
-    with _rate_lock:
-        if key in _rate_tables:
-            return _rate_tables[key]
-    table = materialize(rates(spark, data_dir, year))
-    with _rate_lock:
-        _rate_tables.setdefault(key, table)
-        return _rate_tables[key]
+    """County rates computed and checkpointed now, for plans that read them
+    several times. Every call reads the input as it is; a plan calls this once
+    and hands the table on."""
+    return materialize(rates(spark, data_dir, year))
 
 
 def current_rates(spark: SparkSession, data_dir: str) -> DataFrame:

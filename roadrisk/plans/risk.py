@@ -1,16 +1,13 @@
 """Risk-model queries: features, hold-out split, forest fit, evaluation,
 risk scores and the ranked reports.
 
-The forest is fitted once per Spark application and data folder and reused by
-every query that scores with it (training is deterministic for fixed data, so
-a reused model equals a refitted one).
+Each query builds the county rate table once. The last forest is kept and
+reused only for training rows with the same checksum (training is deterministic,
+so a reused model equals a refitted one).
 """
 
 from __future__ import annotations
 
-import os
-import threading
-
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +18,8 @@ from roadrisk.plans import inputs
 from roadrisk.operators.lineage import materialize
 from roadrisk.plans.sql_parts import RATES_CTE, with_ctes
 
-_models: dict[tuple, RandomForestRegressionModel] = {}
-_lock = threading.Lock()
+#: By application and forest settings: the checksum of the training rows, and the model.
+_models: dict[tuple, tuple[tuple, RandomForestRegressionModel]] = {}
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,35 +49,42 @@ def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.holdout_split(feature_vectors(spark, data_dir))
 
 
-def fitted_model(spark: SparkSession, data_dir: str, **forest) -> RandomForestRegressionModel:
-    """The forest trained on the training rows of the hold-out split.
+def _checksum(training: DataFrame) -> tuple:
+    features = F.transform("features", lambda x: F.round(x, m.MODEL_DECIMALS))
+    row_hash = F.xxhash64("state", "county", "label", features)
+    return tuple(training.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)")), F.bit_xor(row_hash)).first())
+
+
+def fitted_model(split: DataFrame, **forest) -> RandomForestRegressionModel:
+    """The forest trained on the training rows of a materialized hold-out split."""
+    training = split.where(~F.col("is_test"))
+    key = (split.sparkSession.sparkContext.applicationId, tuple(sorted(forest.items())))
+    checksum = _checksum(training)
+    if _models.get(key, (None,))[0] != checksum:
+        _models[key] = (checksum, m.fit_forest(training, **forest))
+    return _models[key][1]
+
 
-    The county feature table is materialized (checkpointed) before the split
-    and the fit. Fitted models are kept per application, data folder and
-    forest settings.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(sorted(forest.items())))
-    with _lock:
-        if key in _models:
-            return _models[key]
-    fv = feature_vectors(spark, data_dir)
+def _model_of(vectors: DataFrame) -> RandomForestRegressionModel:
     # The forest makes several passes over its input before growing trees;
     # a materialized split keeps them from re-deriving the hash choice.
-    split = materialize(m.holdout_split(fv))
-    model = m.fit_forest(split.where(~F.col("is_test")), **forest)
-    with _lock:
-        _models[key] = model
-    return model
+    return fitted_model(materialize(m.holdout_split(vectors)))
 
 
 def risk_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity-based importance of each feature in the fitted forest."""
-    return m.feature_importance(spark, fitted_model(spark, data_dir))
+    return m.feature_importance(spark, _model_of(feature_vectors(spark, data_dir)))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R2 and MAE of the forest on the held-out counties."""
-    return m.holdout_metrics(fitted_model(spark, data_dir), _split_with_features(spark, data_dir))
+    split = materialize(_split_with_features(spark, data_dir))
+    return m.holdout_metrics(fitted_model(split), split)
+
+
+def _scores(rates: DataFrame) -> DataFrame:
+    vectors = m.feature_vectors(rates)
+    return m.risk_scores(_model_of(vectors), vectors)
 
 
 def county_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +92,12 @@ def county_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Predictions feed both the score range and the rows; both read the
     checkpointed county table."""
-    model = fitted_model(spark, data_dir)
-    return m.risk_scores(model, feature_vectors(spark, data_dir))
+    return _scores(inputs.rate_table(spark, data_dir))
 
 
 def county_risk_scores_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020 county features scored by the all-years forest, rescaled on 2020."""
-    model = fitted_model(spark, data_dir)
+    model = _model_of(feature_vectors(spark, data_dir))
     fv_2020 = m.feature_vectors(inputs.rate_table(spark, data_dir, inputs.FOCUS_YEAR))
     return m.risk_scores(model, fv_2020)
 
@@ -122,11 +125,11 @@ def _with_scores(ranked: DataFrame, scores: DataFrame) -> DataFrame:
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest-rate counties with their model risk scores."""
-    return _with_scores(top_by_rate(inputs.rate_table(spark, data_dir)), county_risk_scores(spark, data_dir))
+    rates = inputs.rate_table(spark, data_dir)
+    return _with_scores(top_by_rate(rates), _scores(rates))
 
 
 def risk_safest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 lowest-rate counties with their model risk scores."""
-    return _with_scores(
-        safest_by_rate(inputs.rate_table(spark, data_dir)), county_risk_scores(spark, data_dir)
-    )
+    rates = inputs.rate_table(spark, data_dir)
+    return _with_scores(safest_by_rate(rates), _scores(rates))

@@ -11,6 +11,9 @@ one input split, so parallelism comes from the number of delivered files.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +30,8 @@ def _typed(name: str, dtype: T.DataType, present: bool):
     return text.try_cast(dtype).alias(name)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files under ``path`` and bind columns to ``schema`` by header
-    name. Empty fields read as null."""
-    text = (
+def _read(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -39,10 +40,24 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .csv(files)
     )
-    present = set(text.columns)
-    return text.select(*[_typed(f.name, f.dataType, f.name in present) for f in schema.fields])
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files under ``path`` and bind columns to ``schema`` by header
+    name. Empty fields read as null.
+
+    Files may order their columns differently: the header of each file is read
+    first, and files with the same header are then read together."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in map(unquote, _read(spark, path).inputFiles()):
+        by_header.setdefault(tuple(_read(spark, file).columns), []).append(file)
+    parts = [
+        _read(spark, files).select(*[_typed(f.name, f.dataType, f.name in header) for f in schema.fields])
+        for header, files in by_header.items()
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_accident_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadrisk.functions.text import micros_between
 from roadrisk.operators.cleaning import CLEAN_COLUMNS, accident_rejects, clean_accidents
 from roadrisk.operators.features import MEAN_FEATURES
 from roadrisk.operators.lineage import materialize
@@ -204,7 +205,7 @@ def current_rates(spark: SparkSession, table_path: str) -> DataFrame:
 def _as_instant(ntz: str):
     """Local time read as a UTC instant (zone-independent), for event time."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ntz)))
+    return F.timestamp_micros(micros_between(epoch, ntz))
 
 
 def _as_local(instant):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roadrisk.functions.states import expand_state_code, fips_state_name
-from roadrisk.functions.text import is_missing_text, parse_number, parse_timestamp, ustrip
+from roadrisk.functions.text import hours_between, is_missing_text, minutes_between, parse_number, parse_timestamp, ustrip
 
 
 def _one_col(spark, values, fn, dtype="string"):
@@ -86,3 +86,18 @@ def test_state_codes(spark):
 def test_fips_names(spark):
     got = _one_col(spark, ["06", "11", "72", "66", "6", None], fips_state_name)
     assert got == ["CALIFORNIA", "DISTRICT OF COLUMBIA", "PUERTO RICO", None, None, None]
+
+
+def test_final_line_break_is_not_part_of_a_value(spark):
+    assert _one_col(spark, ["12\n", "12"], parse_number) == [None, 12.0]
+    assert _one_col(spark, ["2020-01-01 05:06:07\n", "03/08/2020 02:30\n"], parse_timestamp) == [None, None]
+
+
+def test_durations_ignore_session_zone(spark):
+    # The clock is put forward between these two times in New York.
+    times = spark.sql("select timestamp_ntz'2020-03-08 02:30:00' a, timestamp_ntz'2020-03-08 04:00:00' b")
+    got = []
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got.append(tuple(times.select(minutes_between("a", "b"), hours_between("b", "a")).first()))
+    assert got == [(90.0, -1.5)] * 2

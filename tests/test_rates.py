@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from roadrisk.operators.rates import (
     county_rates,
     join_coverage,
@@ -10,6 +13,7 @@ from roadrisk.operators.rates import (
     state_rates,
     unmatched_counties,
 )
+from roadrisk.plans import rates as plans
 
 FEATURE_SCHEMA = (
     "state string, county string, total_accidents bigint, avg_severity double, "
@@ -87,3 +91,26 @@ def test_state_rollup_by_year_against_brute_force(spark):
     for k in want:
         assert got[k][:3] == want[k][:3]
         assert abs(got[k][3] - want[k][3]) < 1e-9
+
+
+def test_reports_follow_changed_input(spark, sf_small, scratch_dir):
+    for name in ("population_cells", "county_shapes"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    raw = spark.read.parquet(f"{sf_small}/accident_reports.parquet")
+    totals = []
+    for rows in (raw, raw.where("source = 'Source1'")):
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/accident_reports.parquet")
+        report = plans.county_rate_report(spark, scratch_dir).where("period = 'all'").agg({"total_accidents": "sum"}).first()[0]
+        scored = plans.rate_scaled_score(spark, scratch_dir).count()
+        now = plans.county_rates(spark, scratch_dir)
+        assert (report, scored) == (now.agg({"total_accidents": "sum"}).first()[0], now.count())
+        totals.append(report)
+    assert totals[0] > totals[1]
+
+
+def test_report_without_matching_county_fails(spark, sf_small, scratch_dir):
+    spark.read.parquet(f"{sf_small}/population_cells.parquet").write.parquet(f"{scratch_dir}/population_cells.parquet")
+    raw = spark.read.parquet(f"{sf_small}/accident_reports.parquet")
+    raw.withColumn("county", F.lit("Nowhere")).write.parquet(f"{scratch_dir}/accident_reports.parquet")
+    with pytest.raises(ValueError, match="no county matched"):
+        plans.county_rate_report(spark, scratch_dir)

@@ -41,6 +41,16 @@ def test_csv_binds_by_header_name(spark, scratch_dir):
     assert (r["id"], r["state"], r["county"]) == ("A-9", "OH", None)
 
 
+def test_csv_files_with_different_column_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "two orders")
+    os.makedirs(path)
+    for name, text in (("a.csv", "id,state,county\nA-1,OH,Elm\n"), ("b.csv", "county,id,state\nOak,A-2,TX\n")):
+        with open(os.path.join(path, name), "w") as f:
+            f.write(text)
+    rows = read_accident_csv(spark, path).select("id", "state", "county").collect()
+    assert sorted(map(tuple, rows)) == [("A-1", "OH", "Elm"), ("A-2", "TX", "Oak")]
+
+
 def _xlsx(sheet_xml: str, shared: list[str] | None = None) -> bytes:
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     buf = io.BytesIO()
