@@ -37,6 +37,10 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]
     return out
 
 
+#: What is known of a window that two documents share.
+MATCH = ("hash", "left", "right", "left2", "right2")
+
+
 def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -67,25 +71,33 @@ def _densest(hits: np.ndarray) -> tuple[int, int]:
     return int(sums[: end + 1].argmin()), end
 
 
-def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: list[dict], least: int) -> list[tuple[int, int, int, int, float]]:
-    """Verified passages of two documents, from the windows that they share:
-    start and end (excluded) in each, counted in shingles, and similarity."""
+def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: np.ndarray, least: int) -> list[tuple[int, int, int, int, float]]:
+    """Verified passages of two documents, from the windows that they share
+    (columns ``MATCH``): start and end (excluded) in each, counted in shingles,
+    and similarity. The widest windows come first."""
     out: list[tuple] = []
-    for m in sorted(matches, key=lambda m: m["left"] - m["right"]):
-        if any(a <= m["left"] and m["right"] < b for a, b, *_ in out):
+    free = np.isin(one, two)  # shared shingles that no passage found so far holds
+    shared = np.concatenate([[0], np.cumsum(free)])
+    hashes, left, right, left2, right2 = matches.T
+    for m in np.lexsort((left2, left, left - right)):
+        start, end, start2, end2 = int(left[m]), int(right[m]) + 1, int(left2[m]), int(right2[m]) + 1
+        # Four of five shingles of a dense stretch are shared.
+        if 5 * (shared[end] - shared[start]) < 4 * least:
             continue
-        near = {o["hash"] for o in matches if o["left"] <= m["right"] and m["left"] <= o["right"] and o["left2"] <= m["right2"] and m["left2"] <= o["right2"]}
-        if len(near) < ENOUGH:
+        near = (left < end) & (start <= right) & (left2 < end2) & (start2 <= right2)
+        if len(np.unique(hashes[near])) < ENOUGH:
             continue
-        a, b = one[m["left"] : m["right"] + 1], two[m["left2"] : m["right2"] + 1]
-        i, j = _densest(np.isin(a, b))
+        a, b = one[start:end], two[start2:end2]
+        i, j = _densest(np.isin(a, b) & free[start:end])
         k, n = _densest(np.isin(b, a[i:j]))
         x, y = np.unique(a[i:j]), np.unique(b[k:n])
         both = len(np.intersect1d(x, y, assume_unique=True))
         if j - i >= least and n - k >= least and both >= SIMILARITY * (len(x) + len(y) - both):
-            found = (m["left"] + i, m["left"] + j, m["left2"] + k, m["left2"] + n, both / (len(x) + len(y) - both))
+            found = (start + i, start + j, start2 + k, start2 + n, both / (len(x) + len(y) - both))
             if not any(f[0] < found[1] and found[0] < f[1] for f in out):
                 out.append(found)
+                free[found[0] : found[1]] = False
+                shared[1:] = np.cumsum(free)
     return sorted(out)
 
 
@@ -102,7 +114,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     holders = windows.groupBy("key").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
     holders = stored(holders.where("first.doc <> last").select("key", F.col("first.doc").alias("source"), "first.left2", "first.right2"), "holders")
     matches = windows.join(holders, "key").where("doc <> source")
-    pairs = matches.groupBy("doc", "source").agg(F.collect_set(F.struct("hash", "left", "right", "left2", "right2")).alias("matches"))
+    pairs = matches.groupBy("doc", "source").agg(F.collect_set(F.struct(*MATCH)).alias("matches"))
     pairs = stored(pairs.where(F.size(F.array_distinct("matches.hash")) >= ENOUGH), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +123,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             own, rows = [], []
             for at, (found, text, other) in enumerate(zip(*(batch.column(i) for i in (2, 3, 4)), strict=True)):
                 one, two = (shingler.windows(shingler.words(t.as_py())) for t in (text, other))
-                for a, b, c, d, s in repeated_stretches(one, two, found.as_py(), least):
+                shared = np.column_stack([found.values.field(name).to_numpy() for name in MATCH])
+                for a, b, c, d, s in repeated_stretches(one, two, shared, least):
                     own.append(at)
                     rows.append((a, b + width - 1, c, d + width - 1, s))
             if rows:
