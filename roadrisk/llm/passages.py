@@ -3,10 +3,11 @@
 The shingles of a text get several min-hashes. For each of them the Cartesian
 tree over the hash values groups all stretches of text with the same minimum:
 the node of that minimum spans a compact window (left, right) around it. A
-passage repeated in another document has the same minima there, so windows are
-joined on them. A minimum that many documents share links each of them to the
-first holder only. Where the windows of enough hashes overlap, the stretches
-are compared shingle by shingle."""
+passage repeated in another document has the same minima there. A single
+minimum may also stand elsewhere in other surroundings, so windows of two hashes
+that overlap are first paired, and documents are joined on equal pairs. A pair
+that many documents share links each of them to the first holder only. The
+stretches found are compared shingle by shingle."""
 
 from __future__ import annotations
 
@@ -20,13 +21,18 @@ from pyspark.sql import functions as F
 from roadrisk.llm.shingles import Shingler, mix
 from roadrisk.llm.storage import stored
 
-#: Min-hashes, how many must agree, fewest words of a passage and least similarity.
-HASHES, ENOUGH, LEAST_WORDS, SIMILARITY = 4, 2, 50, 0.8
+#: Min-hashes, fewest words of a passage and least similarity.
+HASHES, LEAST_WORDS, SIMILARITY = 4, 50, 0.8
+_LOW = np.uint64(0xFFFF)
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def compact_windows(values: np.ndarray, least: int) -> np.ndarray:
     """(left, centre, right) of the nodes of the Cartesian tree that span at
-    least ``least`` values; ends are included."""
+    least ``least`` values; ends are included.
+
+    The low bits of the values give way to noise, so that equal values, as in a
+    text that repeats a few words, are split at random and not one by one."""
+    values = (values & ~_LOW) | (mix(np.arange(len(values), dtype=np.uint64)) & _LOW)
     out, todo = [], [(0, len(values))]
     while todo:
         left, end = todo.pop()
@@ -34,33 +40,72 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]
             centre = left + int(values[left:end].argmin())
             out.append((left, centre, end - 1))
             todo += [(left, centre), (centre + 1, end)]
-    return out
-
-
-#: What is known of a window that two documents share.
-MATCH = ("hash", "left", "right", "left2", "right2")
+    return np.array(out, dtype=np.int32).reshape(-1, 3)
+
+
+def paired_windows(windows: np.ndarray, keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and (left, right) of the stretches that windows of two hashes have
+    in common, if they hold both minima and at least ``least`` shingles.
+    ``windows`` has the columns hash, left, centre, right."""
+    order = np.lexsort((windows[:, 2], windows[:, 0]))
+    windows, keys = windows[order], keys[order]
+    bounds = np.searchsorted(windows[:, 0], np.arange(HASHES + 1))
+    joint, spans = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 2), dtype=np.int32)]
+    for a in range(HASHES):
+        one = np.arange(bounds[a], bounds[a + 1])
+        for b in range(a + 1, HASHES):
+            centres = windows[bounds[b] : bounds[b + 1], 2]
+            first = np.searchsorted(centres, windows[one, 1])
+            n = np.searchsorted(centres, windows[one, 3], side="right") - first
+            i = np.repeat(one, n)
+            j = bounds[b] + np.arange(len(i)) + np.repeat(first - np.cumsum(n) + n, n)
+            left, right = np.maximum(windows[i, 1], windows[j, 1]), np.minimum(windows[i, 3], windows[j, 3])
+            fits = (left <= windows[i, 2]) & (windows[i, 2] <= right) & (right - left + 1 >= least)
+            joint.append(mix(keys[i[fits]] + mix(keys[j[fits]])))
+            spans.append(np.column_stack([left[fits], right[fits]]))
+    return np.concatenate(joint), np.concatenate(spans)
+
+
+#: What is known of a stretch that two documents share.
+MATCH = ("left", "right", "left2", "right2")
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
+    """``doc``, ``key`` (the minimum) and place of each compact window."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            own, keys, spans = [], [], []
+            own, keys, places = [], [], []
             for at, text in enumerate(batch.column(1)):
                 shingles = shingler.windows(shingler.words(text.as_py()))
                 for number in range(HASHES if len(shingles) >= least else 0):
                     values = mix(shingles + np.uint64(number << 32))
-                    found = np.array(compact_windows(values, least))
+                    found = compact_windows(values, least)
                     own.append(np.full(len(found), at))
                     keys.append(values[found[:, 1]].astype(np.int64))
-                    spans.append(np.column_stack([np.full(len(found), number), found[:, 0], found[:, 2]]))
+                    places.append(np.column_stack([np.full(len(found), number, dtype=np.int32), found]))
             if own:
-                spans = np.concatenate(spans).astype(np.int32)
-                columns = [batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(keys)), *(pa.array(spans[:, i]) for i in range(3))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "key", "hash", "left", "right"])
+                columns = [batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(places).T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "key", "hash", "left", "centre", "right"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, key bigint, hash int, left int, right int")
+    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, key bigint, hash int, left int, centre int, right int")
+
+
+def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
+    """``doc``, ``key``, ``left`` and ``right`` of the paired windows of each document."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, found in enumerate(batch.column(1)):
+                columns = [found.values.field(name).to_numpy() for name in ("hash", "left", "centre", "right")]
+                keys, spans = paired_windows(np.column_stack(columns), found.values.field("key").to_numpy().view(np.uint64), least)
+                doc = batch.column(0).take(pa.array(np.full(len(keys), at)))
+                yield pa.RecordBatch.from_arrays([doc, pa.array(keys.view(np.int64)), *map(pa.array, spans.T.copy())], names=["doc", "key", "left", "right"])
+
+    grouped = windows.groupBy("doc").agg(F.collect_list(F.struct("key", "hash", "left", "centre", "right")).alias("windows"))
+    return grouped.mapInArrow(rows, f"doc {windows.schema['doc'].dataType.simpleString()}, key bigint, left int, right int")
 
 
 def _densest(hits: np.ndarray) -> tuple[int, int]:
@@ -72,21 +117,19 @@ def _densest(hits: np.ndarray) -> tuple[int, int]:
 
 
 def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: np.ndarray, least: int) -> list[tuple[int, int, int, int, float]]:
-    """Verified passages of two documents, from the windows that they share
+    """Verified passages of two documents, from the stretches that they may share
     (columns ``MATCH``): start and end (excluded) in each, counted in shingles,
-    and similarity. The widest windows come first."""
+    and similarity. The widest stretches come first."""
     out: list[tuple] = []
     free = np.isin(one, two)  # shared shingles that no passage found so far holds
     shared = np.concatenate([[0], np.cumsum(free)])
-    hashes, left, right, left2, right2 = matches.T
+    matches = matches[(matches[:, 1] < len(one)) & (matches[:, 3] < len(two))]
+    left, right, left2, right2 = matches.T
     for m in np.lexsort((left2, left, left - right)):
         start, end, start2, end2 = int(left[m]), int(right[m]) + 1, int(left2[m]), int(right2[m]) + 1
         # Four of five shingles of a dense stretch are shared.
         if 5 * (shared[end] - shared[start]) < 4 * least:
             continue
-        near = (left < end) & (start <= right) & (left2 < end2) & (start2 <= right2)
-        if len(np.unique(hashes[near])) < ENOUGH:
-            continue
         a, b = one[start:end], two[start2:end2]
         i, j = _densest(np.isin(a, b) & free[start:end])
         k, n = _densest(np.isin(b, a[i:j]))
@@ -106,16 +149,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document has too: ``doc``, ``start_word``, ``end_word`` (excluded), the first
     document that holds it (``source``, ``source_start``, ``source_end``) and
     ``similarity`` of the shingle sets. Null, empty and shorter texts have none;
-    rows that share an id count as one document."""
+    of rows that share an id one is compared."""
     width = Shingler().width
     least = max(1, least_words - width + 1)
-    windows = _windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least)
+    windows = stored(_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "windows")
+    several = windows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last").select("key")
+    paired = stored(_pairs_of_windows(windows.join(several, "key", "left_semi"), least), "paired")
     place = F.struct("doc", F.col("left").alias("left2"), F.col("right").alias("right2"))
-    holders = windows.groupBy("key").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
-    holders = stored(holders.where("first.doc <> last").select("key", F.col("first.doc").alias("source"), "first.left2", "first.right2"), "holders")
-    matches = windows.join(holders, "key").where("doc <> source")
-    pairs = matches.groupBy("doc", "source").agg(F.collect_set(F.struct(*MATCH)).alias("matches"))
-    pairs = stored(pairs.where(F.size(F.array_distinct("matches.hash")) >= ENOUGH), "pairs")
+    holders = paired.groupBy("key").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
+    holders = holders.where("first.doc <> last").select("key", F.col("first.doc").alias("source"), "first.left2", "first.right2")
+    matches = paired.join(holders, "key").where("doc <> source")
+    pairs = stored(matches.groupBy("doc", "source").agg(F.collect_set(F.struct(*MATCH)).alias("matches")), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()

@@ -47,6 +47,17 @@ def near_duplicate_groups(docs):
     return {d: (len(sets[d]), root(d)) for d in docs}
 
 
+def repeated_runs(docs, length=50):
+    """doc_id -> starts of runs of ``length`` words that a document with a smaller id has too."""
+    first, out = {}, {}
+    for doc, text in sorted(docs.items()):
+        words = tuple(spaced(lower(text)))
+        for i in range(len(words) - length + 1):
+            if first.setdefault(hash(words[i : i + length]), doc) != doc:
+                out.setdefault(doc, []).append(i)
+    return out
+
+
 def quality(text):
     """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
     words = spaced(text)

@@ -25,6 +25,17 @@ def test_near_duplicate_groups(spark, sf_small, docs):
     assert got == brute.near_duplicate_groups(docs)
 
 
+def test_repeated_passages(spark, sf_small, docs):
+    found = {}
+    for r in queries.repeated_passage_list(spark, sf_small).collect():
+        assert r["source_doc_id"] < r["doc_id"] and r["similarity"] >= 0.8
+        found.setdefault(r["doc_id"], []).append((r["start_word"], r["end_word"]))
+    want = brute.repeated_runs(docs)
+    assert want
+    for doc, starts in want.items():
+        assert all(any(a < i + 50 and i < b for a, b in found.get(doc, [])) for i in starts), doc
+
+
 def test_quality_measures(spark, sf_small, docs):
     for r in queries.document_quality(spark, sf_small).collect():
         assert tuple(r)[1:6] == brute.quality(docs[r["doc_id"]])

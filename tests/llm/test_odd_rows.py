@@ -71,3 +71,16 @@ def test_passages_of_odd_rows(odd_docs, odder_docs):
     for docs in (odd_docs, odder_docs):
         assert {(r["doc"], r["source"]) for r in repeated_passages(docs).collect()} == want
     assert repeated_passages(odd_docs.where("false")).collect() == []
+
+
+def test_passage_whose_shingles_stand_apart_in_an_earlier_text(texts_table):
+    passage = [f"term{i}" for i in range(60)]
+    apart = " ".join(" ".join([*passage[i : i + 5], *(f"gap{i}x{k}" for k in range(60))]) for i in range(56))
+    around = lambda name: " ".join([*(f"{name}{k}" for k in range(30)), *passage, *(f"{name}{k}" for k in range(30, 90))])
+    docs = texts_table([(1, apart), (2, around("a")), (3, around("b"))])
+    assert [tuple(r)[:4] for r in repeated_passages(docs).select("doc", "source", "start_word", "end_word").collect()] == [(3, 2, 30, 90)]
+
+
+def test_passages_of_texts_that_repeat_few_words(texts_table):
+    docs = texts_table([(1, "x y z " * 100_000), (2, "x y z " * 50_000), (2, "x y"), (3, "p q r " * 100_000)])
+    assert {(r["doc"], r["source"]) for r in repeated_passages(docs).collect()} <= {(2, 1)}
