@@ -58,6 +58,12 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax of each row at its chosen column."""
+    x = x - x.max(axis=1, keepdims=True)
+    return x[np.arange(len(x)), chosen] - np.log(np.exp(x).sum(axis=1))
+
+
 class GatedModel:
     """A gated recurrent unit with a class-factored softmax; word w is member
     w % MEMBERS of class w // MEMBERS."""
@@ -87,14 +93,13 @@ class GatedModel:
     def log_chances(self, h: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word after each state."""
         classes = words // MEMBERS
-        out = np.take_along_axis(_log_softmax(h @ self.w["classes"] + self.w["class_bias"]), classes[:, None], 1)[:, 0]
+        out = _log_chance(h @ self.w["classes"] + self.w["class_bias"], classes)
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         for k in range(CLASSES):
             rows = order[bounds[k] : bounds[k + 1]]
             if len(rows):
-                own = _log_softmax(h[rows] @ self.w["members"][k] + self.w["member_bias"][k])
-                out[rows] += own[np.arange(len(rows)), words[rows] % MEMBERS]
+                out[rows] += _log_chance(h[rows] @ self.w["members"][k] + self.w["member_bias"][k], words[rows] % MEMBERS)
         return out
 
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -106,17 +111,18 @@ class GatedModel:
         h = np.zeros((len(lengths), STATE), dtype=np.float32)
         before = np.full(len(lengths), END)
         active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")
-        states, targets, rows = [], [], []
+        states, targets, rows, held = [], [], [], 0
         for t, n in enumerate(active):
             h, _ = self.step(before[:n], h[:n])
             before = words[starts[:n] + t]
             states.append(h)
             targets.append(before)
             rows.append(order[:n])
-            if t == len(active) - 1 or sum(map(len, rows)) > _WINDOW_TOKENS or len(rows) == 1024:
+            held += n
+            if t == len(active) - 1 or held > _WINDOW_TOKENS or len(rows) == 1024:
                 chances = self.log_chances(np.concatenate(states), np.concatenate(targets))
                 total += np.bincount(np.concatenate(rows), chances, len(total))
-                states, targets, rows = [], [], []
+                states, targets, rows, held = [], [], [], 0
         return total
 
     def train(self, words: np.ndarray) -> None:
