@@ -1,9 +1,9 @@
 """Scoring whole documents with a gated recurrent language model.
 
 The model reads words. Its output softmax is factored: first a class, then the
-word within it. It is trained in numpy by truncated backpropagation, on several
-workers whose parameters are averaged, and scores documents of any length in
-windows that hand their state on. Words outside its vocabulary share one symbol
+word within it. It is trained in numpy by truncated backpropagation: each partition
+trains a copy on all its documents, and the copies are averaged. It scores
+documents of any length in windows that hand their state on. Words outside its vocabulary share one symbol
 and are told apart by corpus counts; all words that the training texts lack are
 one event, so the probabilities of all words sum to one."""
 
@@ -25,9 +25,11 @@ CLASSES, MEMBERS, STATE = 32, 32, 16
 UNKNOWN, END = 0, 1
 #: Words that every worker holds the counts of; the others are counted by a join.
 FREQUENT = 50_000
-#: Documents that the network is trained on; workers, rounds, streams and steps of training.
-TRAINING_DOCS, WORKERS, ROUNDS, STREAMS, STEPS, RATE = 2000, 4, 3, 32, 16, 0.05
+#: Rounds, streams and steps of training.
+ROUNDS, STREAMS, STEPS, RATE = 3, 32, 16, 0.05
 _WINDOW_TOKENS = 200_000
+#: Slices of the parameters that are averaged apart from each other.
+_SLICES = 16
 _END_WORD = b"\n"  # no word holds white space
 
 
@@ -75,6 +77,7 @@ class GatedModel:
             "classes": (STATE, CLASSES), "class_bias": (CLASSES,), "members": (CLASSES, STATE, MEMBERS), "member_bias": (CLASSES, MEMBERS),
         }
         self.w = weights or {k: random.normal(0, 0 if "bias" in k else 0.1, s).astype(np.float32) for k, s in sizes.items()}
+        self.squares = {k: np.full_like(v, 0.01) for k, v in self.w.items()}
 
     def start_from(self, counts: np.ndarray) -> None:
         """Sets the biases so that the untrained network gives words their corpus frequency."""
@@ -127,22 +130,22 @@ class GatedModel:
 
     def train(self, words: np.ndarray) -> None:
         """One pass of truncated backpropagation over a run of words, cut into
-        parallel streams; the state is carried on, the gradient is not."""
+        parallel streams; the state is carried on, the gradient is not. The last
+        stream is filled up with words from the beginning."""
         streams = min(STREAMS, max(1, len(words) // (STEPS + 1)))
-        grid = words[: len(words) // streams * streams].reshape(streams, -1)
+        shape = streams, -(-len(words) // streams)
+        inputs, targets = np.resize(np.append(END, words[:-1]), shape), np.resize(words, shape)
         h = np.zeros((streams, STATE), dtype=np.float32)
-        squares = {k: np.full_like(v, 0.01) for k, v in self.w.items()}
-        for a in range(0, grid.shape[1] - 1, STEPS):
-            window = grid[:, a : a + STEPS + 1]
+        for a in range(0, shape[1], STEPS):
             memory, states = [], []
-            for t in range(window.shape[1] - 1):
-                h, kept = self.step(window[:, t], h)
+            for word in inputs[:, a : a + STEPS].T:
+                h, kept = self.step(word, h)
                 memory.append(kept)
                 states.append(h)
-            for k, g in self._gradients(memory, np.stack(states, 1), window[:, 1:]).items():
+            for k, g in self._gradients(memory, np.stack(states, 1), targets[:, a : a + STEPS]).items():
                 g = np.clip(g / streams, -1, 1)
-                squares[k] += g * g
-                self.w[k] = (self.w[k] - RATE * g / np.sqrt(squares[k])).astype(np.float32)
+                self.squares[k] += g * g
+                self.w[k] = (self.w[k] - RATE * g / np.sqrt(self.squares[k])).astype(np.float32)
 
     def _gradients(self, memory: list[tuple], states: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w, g = self.w, {k: np.zeros_like(v) for k, v in self.w.items()}
@@ -150,13 +153,26 @@ class GatedModel:
         classes, own = words // MEMBERS, np.arange(len(words))
         d_class = np.exp(_log_softmax(flat @ w["classes"] + w["class_bias"]))
         d_class[own, classes] -= 1
-        members = w["members"][classes]
-        d_member = np.exp(_log_softmax(np.einsum("nh,nhm->nm", flat, members) + w["member_bias"][classes]))
-        d_member[own, words % MEMBERS] -= 1
         g["classes"], g["class_bias"] = flat.T @ d_class, d_class.sum(0)
-        np.add.at(g["members"], classes, flat[:, :, None] * d_member[:, None, :])
-        np.add.at(g["member_bias"], classes, d_member)
-        d_states = (d_class @ w["classes"].T + np.einsum("nm,nhm->nh", d_member, members)).reshape(states.shape)
+        d_states = d_class @ w["classes"].T
+        # Sorted by class, the words of a class are one product of matrices.
+        order = np.argsort(classes, kind="stable")
+        found, starts = np.unique(classes[order], return_index=True)
+        spans = [(k, slice(a, b)) for k, a, b in zip(found, starts, [*starts[1:], len(order)], strict=True)]
+        by_class = flat[order]
+        d_member = w["member_bias"][classes[order]]
+        for k, rows in spans:
+            d_member[rows] += by_class[rows] @ w["members"][k]
+        d_member = np.exp(_log_softmax(d_member))
+        d_member[own, words[order] % MEMBERS] -= 1
+        g["member_bias"][found] = np.add.reduceat(d_member, starts)
+        through_members = np.empty_like(by_class)
+        for k, rows in spans:
+            g["members"][k] = by_class[rows].T @ d_member[rows]
+            through_members[rows] = d_member[rows] @ w["members"][k].T
+        d_states[order] += through_members
+        d_states = d_states.reshape(states.shape)
+        d_inputs = []
         dh = np.zeros_like(states[:, 0])
         for t in reversed(range(len(memory))):
             words, before, keep, reset, new, s = memory[t]
@@ -164,9 +180,13 @@ class GatedModel:
             d_new = dh * (1 - keep) * (1 - new * new)
             d_gates = np.concatenate([dh * (before - new) * keep * (1 - keep), d_new * s * reset * (1 - reset)], axis=1)
             through = np.concatenate([d_gates, d_new * reset], axis=1)
-            np.add.at(g["inputs"], words, np.concatenate([d_gates, d_new], axis=1))
+            d_inputs.append(np.concatenate([d_gates, d_new], axis=1))
             g["state"] += before.T @ through
             dh = dh * keep + through @ w["state"].T
+        read = np.concatenate([m[0] for m in reversed(memory)])
+        order = np.argsort(read, kind="stable")
+        found, starts = np.unique(read[order], return_index=True)
+        g["inputs"][found] = np.add.reduceat(np.concatenate(d_inputs)[order], starts)
         return g
 
 
@@ -199,27 +219,54 @@ def _network_words(numbers: np.ndarray) -> np.ndarray:
     return np.where(numbers < CLASSES * MEMBERS, numbers, UNKNOWN)
 
 
+def _runs(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The network's words of all texts, a bounded number of texts at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            held.append(_network_words(vocabulary.read(text.as_py())[0]).astype(np.int32))
+            size += len(held[-1])
+            if size >= _WINDOW_TOKENS:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, tuple] = {}
+    for batch in batches:
+        for at, n, w in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            seen, total = sums.get(at, (0, 0))
+            sums[at] = seen + n, total + np.frombuffer(w)
+    if sums:
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "n": [n for n, _ in sums.values()], "w": [w.tobytes() for _, w in sums.values()]})
+
+
 def fit(training: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> GatedModel:
-    """Trains the network on at most ``TRAINING_DOCS`` texts, those with the
-    smallest hashes. Without any it stays as it began."""
-    hashed = training.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
-    last = hashed.select("h").distinct().orderBy("h").limit(TRAINING_DOCS).agg(F.max("h")).first()[0]
-    sample = stored(hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).repartition(WORKERS, "h"))
+    """Trains the network on all texts. In each round every partition trains its
+    own copy, and a copy weighs as much as the words it has read. Without any
+    text the network stays as it began."""
     model = GatedModel()
     model.start_from(vocabulary.own_counts)
+    schema = "slice int, n bigint, w binary"
     for _ in range(ROUNDS):
 
         def train(batches: Iterator[pa.RecordBatch], weights: dict = model.w) -> Iterator[pa.RecordBatch]:
-            words = [_network_words(vocabulary.read(text.as_py())[0]) for batch in batches for text in batch.column(0)]
-            if words:
-                own = GatedModel({k: v.copy() for k, v in weights.items()})
-                own.train(np.concatenate(words))
-                yield pa.RecordBatch.from_pydict({"k": list(own.w), "w": [v.tobytes() for v in own.w.values()]})
-
-        found: dict[str, list] = {}
-        for row in sample.select("text").mapInArrow(train, "k string, w binary").collect():
-            found.setdefault(row["k"], []).append(np.frombuffer(row["w"], dtype=np.float32))
-        model = GatedModel({k: np.mean(found[k], axis=0).reshape(v.shape) if k in found else v for k, v in model.w.items()})
+            own, n = GatedModel({k: v.copy() for k, v in weights.items()}), 0
+            for words in _runs(batches, vocabulary):
+                own.train(words)
+                n += len(words)
+            if n:
+                slices = np.array_split(n * np.concatenate([v.ravel() for v in own.w.values()]).astype(float), _SLICES)
+                yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()), "n": [n] * _SLICES, "w": [w.tobytes() for w in slices]})
+
+        copies = training.select(text_col).mapInArrow(train, schema)
+        means = {r["slice"]: np.frombuffer(r["w"]) / r["n"] for r in copies.repartition(_SLICES, "slice").mapInArrow(_sum_slices, schema).collect()}
+        if means:
+            flat = np.concatenate([means[k] for k in range(_SLICES)]).astype(np.float32)
+            parts = np.split(flat, np.cumsum([v.size for v in model.w.values()])[:-1])
+            model = GatedModel({k: part.reshape(v.shape) for (k, v), part in zip(model.w.items(), parts, strict=True)})
     return model
 
 
