@@ -108,12 +108,38 @@ def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
     return grouped.mapInArrow(rows, f"doc {windows.schema['doc'].dataType.simpleString()}, key bigint, left int, right int")
 
 
-def _densest(hits: np.ndarray) -> tuple[int, int]:
-    """The stretch (end excluded) with most hits, where a miss outweighs four of them."""
-    sums = np.concatenate([[0], np.cumsum(np.where(hits, 1, -4))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(gains.argmax())
-    return int(sums[: end + 1].argmin()), end
+#: Least hits for each miss in either text. Stretches with the first pair may be
+#: too unlike; those with any other pair have four of five shingles in common.
+_HITS = ((4, 4), (8, 8), (6, 12), (12, 6), (5, 20), (20, 5), (4, 1 << 30), (1 << 30, 4))
+
+
+def _longest(hits: np.ndarray, least_hits: int) -> tuple[int, int]:
+    """The longest stretch (end excluded) from a hit to a hit that has at least
+    ``least_hits`` hits for each miss."""
+    places = np.flatnonzero(hits)
+    if not len(places):
+        return 0, 0
+    sums = np.cumsum(np.where(hits, 1, -least_hits))[places]
+    first = np.searchsorted(-np.minimum.accumulate(sums - 1), -sums)
+    best = int((places - places[first]).argmax())
+    return int(places[first[best]]), int(places[best]) + 1
+
+
+def _alike(a: np.ndarray, b: np.ndarray, free: np.ndarray, least: int) -> tuple[int, int, int, int, float] | None:
+    """The longest stretches of ``a`` and ``b`` that are similar enough, and their similarity."""
+    hits, out = np.isin(a, b) & free, None
+    for own, other in _HITS:
+        i, j = _longest(hits, own)
+        k, n = _longest(np.isin(b, a[i:j]), other) if j - i >= least else (0, 0)
+        if n - k >= least:
+            x, y = np.unique(a[i:j]), np.unique(b[k:n])
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            similarity = both / (len(x) + len(y) - both)
+            if similarity >= SIMILARITY and (out is None or j - i > out[1] - out[0]):
+                out = i, j, k, n, similarity
+        if own == other == 4 and (out or n - k < least):
+            break  # no other pair gives a longer one
+    return out
 
 
 def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: np.ndarray, least: int) -> list[tuple[int, int, int, int, float]]:
@@ -130,13 +156,10 @@ def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: np.ndarray, le
         # Four of five shingles of a dense stretch are shared.
         if 5 * (shared[end] - shared[start]) < 4 * least:
             continue
-        a, b = one[start:end], two[start2:end2]
-        i, j = _densest(np.isin(a, b) & free[start:end])
-        k, n = _densest(np.isin(b, a[i:j]))
-        x, y = np.unique(a[i:j]), np.unique(b[k:n])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        if j - i >= least and n - k >= least and both >= SIMILARITY * (len(x) + len(y) - both):
-            found = (start + i, start + j, start2 + k, start2 + n, both / (len(x) + len(y) - both))
+        alike = _alike(one[start:end], two[start2:end2], free[start:end], least)
+        if alike:
+            i, j, k, n, similarity = alike
+            found = (start + i, start + j, start2 + k, start2 + n, similarity)
             if not any(f[0] < found[1] and found[0] < f[1] for f in out):
                 out.append(found)
                 free[found[0] : found[1]] = False
