@@ -10,6 +10,7 @@ sequences migrate into new islands."""
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -41,7 +42,9 @@ _MOST_CACHED = 500_000
 
 
 class ChunkIds(dict):
-    """Token ids of stretches of text as little-endian 32-bit bytes, encoded when first met."""
+    """Token ids of stretches of text as little-endian 32-bit bytes, encoded when
+    first met. The added tokens of the vocabulary's JSON file, which lies beside
+    the ranks, are cut out of a text first and have their own ids."""
 
     def __init__(self, ranks_path: str):
         import base64
@@ -51,6 +54,10 @@ class ChunkIds(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(f"{os.path.splitext(ranks_path)[0]}.json", encoding="utf-8") as vocabulary:
+            added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+        self._added = {token: np.uint32(number).astype("<u4").tobytes() for token, number in added.items()}
+        self._split = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})").split
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= _MOST_CACHED:
@@ -59,7 +66,8 @@ class ChunkIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
+        parts = self._split(text)  # every second one is an added token
+        return b"".join(self._added[part] if i % 2 else b"".join(map(self.__getitem__, _CHUNKS.findall(part))) for i, part in enumerate(parts))
 
 
 def cut_documents(
@@ -75,7 +83,7 @@ def cut_documents(
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked
     for, ``ids`` (little-endian 32-bit). Documents over ``capacity`` are cut so
     that all pieces but the first are full. A null or empty text is one piece
-    with the end token. Special tokens in a text are ordinary text."""
+    with the end token. Added tokens of the vocabulary keep their ids in a text."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
