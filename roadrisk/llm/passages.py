@@ -5,13 +5,15 @@ tree over the hash values groups all stretches of text with the same minimum:
 the node of that minimum spans a compact window (left, right) around it. A
 passage repeated in another document has the same minima there. A single
 minimum may also stand elsewhere in other surroundings, so windows of two hashes
-that overlap are first paired, and documents are joined on equal pairs. A pair
-that many documents share links each of them to the first holder only. The
-stretches found are compared shingle by shingle."""
+that overlap are first paired, and documents are joined on equal pairs. All
+holders of a pair are compared with the first one, shingle by shingle. Those that
+share no passage with it around the two minima are compared with the next one,
+until none is left."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from roadrisk.llm.shingles import Shingler, mix
 from roadrisk.llm.storage import stored
 
 #: Min-hashes, fewest words of a passage and least similarity.
-HASHES, LEAST_WORDS, SIMILARITY = 4, 50, 0.8
+HASHES, LEAST_WORDS, SIMILARITY = 8, 50, 0.8
 _LOW = np.uint64(0xFFFF)
 
 
@@ -44,13 +46,14 @@ def compact_windows(values: np.ndarray, least: int) -> np.ndarray:
 
 
 def paired_windows(windows: np.ndarray, keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and (left, right) of the stretches that windows of two hashes have
-    in common, if they hold both minima and at least ``least`` shingles.
+    """Keys and (left, right, first minimum, last minimum) of the stretches that
+    windows of two hashes have in common, if they hold both minima and at least
+    ``least`` shingles.
     ``windows`` has the columns hash, left, centre, right."""
     order = np.lexsort((windows[:, 2], windows[:, 0]))
     windows, keys = windows[order], keys[order]
     bounds = np.searchsorted(windows[:, 0], np.arange(HASHES + 1))
-    joint, spans = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 2), dtype=np.int32)]
+    joint, spans = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 4), dtype=np.int32)]
     for a in range(HASHES):
         one = np.arange(bounds[a], bounds[a + 1])
         for b in range(a + 1, HASHES):
@@ -60,14 +63,17 @@ def paired_windows(windows: np.ndarray, keys: np.ndarray, least: int) -> tuple[n
             i = np.repeat(one, n)
             j = bounds[b] + np.arange(len(i)) + np.repeat(first - np.cumsum(n) + n, n)
             left, right = np.maximum(windows[i, 1], windows[j, 1]), np.minimum(windows[i, 3], windows[j, 3])
-            fits = (left <= windows[i, 2]) & (windows[i, 2] <= right) & (right - left + 1 >= least)
+            one_centre, other_centre = windows[i, 2], windows[j, 2]
+            fits = (left <= one_centre) & (one_centre <= right) & (right - left + 1 >= least)
             joint.append(mix(keys[i[fits]] + mix(keys[j[fits]])))
-            spans.append(np.column_stack([left[fits], right[fits]]))
+            spans.append(np.column_stack([left, right, np.minimum(one_centre, other_centre), np.maximum(one_centre, other_centre)])[fits])
     return np.concatenate(joint), np.concatenate(spans)
 
 
 #: What is known of a stretch that two documents share.
 MATCH = ("left", "right", "left2", "right2")
+#: A holder of a pair of windows: the stretch, and the places of the minima in it.
+HOLDER = ("key", "left", "right", "low", "high")
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
@@ -94,7 +100,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFra
 
 
 def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
-    """``doc``, ``key``, ``left`` and ``right`` of the paired windows of each document."""
+    """``doc`` and ``HOLDER`` of the paired windows of each document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +108,10 @@ def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
                 columns = [found.values.field(name).to_numpy() for name in ("hash", "left", "centre", "right")]
                 keys, spans = paired_windows(np.column_stack(columns), found.values.field("key").to_numpy().view(np.uint64), least)
                 doc = batch.column(0).take(pa.array(np.full(len(keys), at)))
-                yield pa.RecordBatch.from_arrays([doc, pa.array(keys.view(np.int64)), *map(pa.array, spans.T.copy())], names=["doc", "key", "left", "right"])
+                yield pa.RecordBatch.from_arrays([doc, pa.array(keys.view(np.int64)), *map(pa.array, spans.T.copy())], names=["doc", *HOLDER])
 
     grouped = windows.groupBy("doc").agg(F.collect_list(F.struct("key", "hash", "left", "centre", "right")).alias("windows"))
-    return grouped.mapInArrow(rows, f"doc {windows.schema['doc'].dataType.simpleString()}, key bigint, left int, right int")
+    return grouped.mapInArrow(rows, f"doc {windows.schema['doc'].dataType.simpleString()}, key bigint, left int, right int, low int, high int")
 
 
 #: Least hits for each miss in either text. Stretches with the first pair may be
@@ -167,6 +173,21 @@ def repeated_stretches(one: np.ndarray, two: np.ndarray, matches: np.ndarray, le
     return sorted(out)
 
 
+PASSAGE = ("start_word", "end_word", "source_start", "source_end", "similarity")
+_PASSAGES = pa.list_(pa.struct([(name, pa.float64() if name == "similarity" else pa.int64()) for name in PASSAGE]))
+_HOLDERS = pa.list_(pa.struct([(name, pa.int64() if name == "key" else pa.int32()) for name in HOLDER]))
+
+
+def _longest_passages(verified: list[DataFrame]) -> DataFrame:
+    """A row per passage; of those of two documents that overlap the longest stays."""
+    every = reduce(DataFrame.unionByName, verified).where(F.size("passages") > 0)
+    every = every.groupBy("doc", "source").agg(F.array_distinct(F.flatten(F.collect_list("passages"))).alias("passages"))
+    ordered = "array_sort(passages, (a, b) -> int(sign((b.end_word - b.start_word) - (a.end_word - a.start_word)) * 2 + sign(a.start_word - b.start_word)))"
+    overlaps = "exists(kept, k -> k.start_word < p.end_word and p.start_word < k.end_word)"
+    longest = f"aggregate({ordered}, slice(passages, 1, 0), (kept, p) -> if({overlaps}, kept, concat(kept, array(p))))"
+    return every.select("doc", "source", F.explode(F.expr(longest)).alias("passage")).select("doc", "source", "passage.*")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per passage of at least ``least_words`` words that another
     document has too: ``doc``, ``start_word``, ``end_word`` (excluded), the first
@@ -178,34 +199,42 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     windows = stored(_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "windows")
     several = windows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last").select("key")
     paired = stored(_pairs_of_windows(windows.join(several, "key", "left_semi"), least), "paired")
-    place = F.struct("doc", F.col("left").alias("left2"), F.col("right").alias("right2"))
-    holders = paired.groupBy("key").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
-    holders = holders.where("first.doc <> last").select("key", F.col("first.doc").alias("source"), "first.left2", "first.right2")
-    matches = paired.join(holders, "key").where("doc <> source")
-    pairs = stored(matches.groupBy("doc", "source").agg(F.collect_set(F.struct(*MATCH)).alias("matches")), "pairs")
+    kind = docs.schema[id_col].dataType.simpleString()
+    concerned = paired.select("doc").distinct()
+    texts = stored(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(concerned, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            own, rows = [], []
-            for at, (found, text, other) in enumerate(zip(*(batch.column(i) for i in (2, 3, 4)), strict=True)):
+            passages, left_over = [], []
+            for found, text, other in zip(*(batch.column(i) for i in (2, 3, 4)), strict=True):
                 one, two = (shingler.windows(shingler.words(t.as_py())) for t in (text, other))
-                shared = np.column_stack([found.values.field(name).to_numpy() for name in MATCH])
-                for a, b, c, d, s in repeated_stretches(one, two, shared, least):
-                    own.append(at)
-                    rows.append((a, b + width - 1, c, d + width - 1, s))
-            if rows:
-                kinds = [pa.int64()] * 4 + [pa.float64()]
-                places = pa.array(own)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(places), batch.column(1).take(places), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
-                    names=["doc", "source", "start_word", "end_word", "source_start", "source_end", "similarity"],
-                )
-
-    concerned = pairs.select("doc").union(pairs.select("source")).distinct()
-    texts = stored(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(concerned, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
-    both = pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("source"), F.col("text").alias("other")), "source")
-    kind = docs.schema[id_col].dataType.simpleString()
-    return both.select("doc", "source", "matches", "text", "other").mapInArrow(
-        verify, f"doc {kind}, source {kind}, start_word bigint, end_word bigint, source_start bigint, source_end bigint, similarity double"
-    )
+                columns = {name: found.values.field(name).to_numpy() for name in {*MATCH, *HOLDER}}
+                shared = repeated_stretches(one, two, np.unique(np.column_stack([columns[name] for name in MATCH]), axis=0), least)
+                passages.append([(a, b + width - 1, c, d + width - 1, s) for a, b, c, d, s in shared])
+                settled = np.zeros(len(columns["key"]), dtype=bool)
+                for a, b, *_ in shared:
+                    settled |= (a <= columns["low"]) & (columns["high"] < b)
+                left_over.append([dict(zip(HOLDER, row, strict=True)) for row in zip(*(columns[name][~settled].tolist() for name in HOLDER), strict=True)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([[dict(zip(PASSAGE, row, strict=True)) for row in rows] for rows in passages], _PASSAGES), pa.array(left_over, _HOLDERS)],
+                names=["doc", "source", "passages", "left_over"],
+            )
+
+    result = f"doc {kind}, source {kind}, passages array<struct<start_word: bigint, end_word: bigint, source_start: bigint, source_end: bigint, similarity: double>>, left_over array<struct<key: bigint, left: int, right: int, low: int, high: int>>"
+    place, holders, verified = F.struct("doc", "left", "right"), paired, []
+    while True:
+        first = holders.groupBy("key").agg(F.min(place).alias("first"), F.max("doc").alias("last")).where("first.doc <> last")
+        matches = holders.join(first.select("key", "first"), "key")
+        found = F.collect_list(F.struct(*HOLDER, F.col("first.left").alias("left2"), F.col("first.right").alias("right2")))
+        pairs = matches.where("doc <> first.doc").groupBy("doc", F.col("first.doc").alias("source")).agg(found.alias("matches"))
+        both = pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("source"), F.col("text").alias("other")), "source")
+        compared = stored(both.select("doc", "source", "matches", "text", "other").mapInArrow(verify, result), "compared")
+        verified.append(compared.select("doc", "source", "passages"))
+        rest = compared.select("doc", F.explode("left_over").alias("holder")).select("doc", "holder.*")
+        if rest.isEmpty():
+            break
+        # The first holder's document may have the pair at other places too.
+        elsewhere = matches.where("doc = first.doc and (left, right) <> (first.left, first.right)").select("doc", *HOLDER)
+        holders = stored(rest.unionByName(elsewhere.join(rest.select("key").distinct(), "key", "left_semi")), "holders")
+    return _longest_passages(verified)

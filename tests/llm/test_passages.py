@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from roadrisk.llm.passages import repeated_stretches
+from roadrisk.llm.passages import repeated_passages, repeated_stretches
 from roadrisk.llm.shingles import Shingler
 
 
@@ -23,3 +23,13 @@ def test_a_passage_with_one_changed_word_is_found_whole(length):
         first, last = at + 1 if at < 5 else 0, at if at >= length - 5 else length
         assert (start, end + 4, start2, end2 + 4) == (40 + first, 40 + last, 40 + first, 40 + last)
         assert similarity >= 0.8
+
+
+def test_a_passage_that_an_earlier_text_holds_in_part(texts_table):
+    passage = [f"term{i}" for i in range(60)]
+    around = lambda name, words: " ".join([*(f"{name}{k}" for k in range(30)), *words, *(f"{name}{k}" for k in range(30, 90))])
+    # Each earlier text holds too few of the words for a passage, but most minima of its shingles.
+    parts = [(i, around(f"part{i}x", passage[i : i + 49])) for i in range(12)]
+    docs = texts_table([*parts, (50, around("b", passage)), (90, around("c", passage))])
+    found = repeated_passages(docs).select("doc", "source", "start_word", "end_word").collect()
+    assert [tuple(r) for r in found] == [(90, 50, 30, 90)]
