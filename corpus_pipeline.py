@@ -47,7 +47,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of each document's pieces in the training sequences, with their token ids."""
-    return pack(stored(cut_documents(docs), "pieces"))
+    pieces = stored(cut_documents(docs, with_ids=True).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids")).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 STAGES = [
