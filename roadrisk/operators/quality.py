@@ -44,9 +44,9 @@ def row_fingerprint(df: DataFrame) -> list:
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Non-null ids delivered in more than one row: rows, distinct versions,
     first and last arrival. Versions are told apart by row fingerprint, so
-    only ids, fingerprints and arrival times are shuffled, once."""
+    only ids, fingerprints and arrival times are shuffled."""
     keyed = raw.where(F.col("id").isNotNull())
-    versions = keyed.select("id", "ingested_at", *row_fingerprint(keyed)).repartition("id").groupBy(
+    versions = keyed.select("id", "ingested_at", *row_fingerprint(keyed)).groupBy(
         "id", "_h1", "_h2"
     ).agg(
         F.count(F.lit(1)).alias("copies"),
@@ -68,14 +68,13 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
 def latest_versions(clean: DataFrame) -> DataFrame:
     """One clean row per non-null id: the one with the greatest ingested_at.
 
-    ``max`` over a struct that holds text sorts its input, so rows are dealt by
-    id first: they are then shuffled and sorted once. Equal arrivals are
-    resolved by the remaining columns, deterministically.
+    Each partition keeps its latest row per id before the shuffle, so an id with
+    very many rows does not land in one task. Equal arrivals are resolved by the
+    remaining columns, deterministically.
     """
     others = [c for c in CLEAN_COLUMNS if c not in ("id", "ingested_at")]
     best = (
         clean.where(F.col("id").isNotNull())
-        .repartition("id")
         .groupBy("id")
         .agg(F.max(F.struct("ingested_at", *others)).alias("_v"))
     )

@@ -103,3 +103,10 @@ def test_exact_median_with_a_hot_key_over_many_partitions(spark):
     got = {r["k"]: r["m"] for r in exact_median_by(df, "k", "v", "m").collect()}
     hot = sorted(v for k, v in rows if k == "hot")
     assert got == {"hot": statistics.median(hot), "cold": 3.0}
+
+
+def test_rows_of_an_id_are_aggregated_before_the_shuffle(spark):
+    raw = deliveries(spark)
+    for found in (duplicate_ids(raw), latest_versions(clean_accidents(raw))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in plan.split("Exchange")[-1]
