@@ -9,6 +9,7 @@ from roadrisk.llm.decontamination import find_contamination
 from roadrisk.llm.jaccard import near_duplicates
 from roadrisk.llm.language import fit_languages, identify_language
 from roadrisk.llm.licenses import scan_licenses
+from roadrisk.llm.maxscore import top_scores, whole_numbers
 from roadrisk.llm.packing import cut_documents, pack
 from roadrisk.llm.passages import repeated_passages
 from roadrisk.llm.quality import score_quality
@@ -109,3 +110,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         _digest(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, by their inner product."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole_numbers(F.col("embedding"), 256).alias("vector"))
+    found = top_scores(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
