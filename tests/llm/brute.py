@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -117,3 +118,32 @@ def unigram_scores(docs, training):
     total, distinct = sum(counts.values()), len(counts)
     chance = lambda w: math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1)))
     return {d: (len(own), sum(counts[w] > 0 for w in own), sum(map(chance, own))) for d, own in tokens.items()}, total
+
+
+def repaired(rows):
+    """Faults, cost, audit and repaired turns of (turn, role, text) rows, by a
+    search that always continues the cheapest, alphabetically first way."""
+    seen, faults = set(), []
+    for _, role, text in rows:
+        end = text.strip(" \t\n\v\f\r")[-1:]
+        faults.append("blank" if not end else "duplicate" if (role, text) in seen else None if end in ".!?" else "truncated")
+        seen.add((role, text))
+    legal = {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}
+    ways, done = [(0, "", 0, "", ())], set()
+    while ways:
+        cost, audit, at, last, out = heapq.heappop(ways)
+        if at == len(rows) and last in ("", "a"):
+            return faults, cost, audit, list(out)
+        if (at, last) in done:
+            continue
+        done.add((at, last))
+        new = [r for r in ("user", "assistant") if (last, r[0]) in legal]
+        ways_on = [(2, "I", at, r, "") for r in new]
+        if at < len(rows):
+            _, role, text = rows[at]
+            heapq.heappush(ways, (cost + 3, audit + "D", at + 1, last, out))
+            if faults[at] in (None, "truncated"):
+                more = int(faults[at] is not None)
+                ways_on += [(2 + more, "R", at + 1, r, text) for r in new] + [(more, "K", at + 1, role, text)] * ((last, role[:1]) in legal)
+        for price, letter, place, role, text in ways_on:
+            heapq.heappush(ways, (cost + price, audit + letter, place, role[:1], (*out, (role, text))))
