@@ -147,3 +147,22 @@ def repaired(rows):
                 ways_on += [(2 + more, "R", at + 1, r, text) for r in new] + [(more, "K", at + 1, role, text)] * ((last, role[:1]) in legal)
         for price, letter, place, role, text in ways_on:
             heapq.heappush(ways, (cost + price, audit + letter, place, role[:1], (*out, (role, text))))
+
+
+def prefix_nodes(conversations):
+    """The prefix tree of conv_id -> tuple of (role, text): conv, depth, parent,
+    members, children, leaves, saved, ends."""
+    members, children, below = {}, {}, {}
+    for conv in sorted(conversations):
+        for depth in range(len(conversations[conv]) + 1):
+            members.setdefault(conversations[conv][:depth], []).append(conv)
+    for path in members:
+        children.setdefault(path[:-1] if path else None, []).append(path)
+    for path in sorted(members, key=len, reverse=True):
+        own = [below[child] for child in children.get(path, [])]
+        again = (len(members[path]) - 1) * len(spaced(path[-1][1])) if path else 0
+        below[path] = sum(leaves for leaves, _ in own) or 1, sum(saved for _, saved in own) + again
+    return sorted(
+        (own[0], len(path), members[path[:-1]][0] if path else None, len(own), len(children.get(path, [])), *below[path], [c for c in own if conversations[c] == path])
+        for path, own in members.items()
+    )
