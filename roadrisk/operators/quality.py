@@ -65,21 +65,22 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(clean: DataFrame) -> DataFrame:
+def latest_versions(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One clean row per non-null id: the one with the greatest ingested_at.
+    ``carry`` names further columns to keep.
 
     Each partition keeps its latest row per id before the shuffle, so an id with
     very many rows does not land in one task. Equal arrivals are resolved by the
     remaining columns, deterministically.
     """
-    others = [c for c in CLEAN_COLUMNS if c not in ("id", "ingested_at")]
+    others = [c for c in (*CLEAN_COLUMNS, *carry) if c not in ("id", "ingested_at")]
     best = (
         clean.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.max(F.struct("ingested_at", *others)).alias("_v"))
     )
     return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v.ingested_at").alias("ingested_at")).select(
-        *CLEAN_COLUMNS
+        *CLEAN_COLUMNS, *carry
     )
 
 

@@ -4,8 +4,11 @@ layers, and what the maps lose."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrisk.operators import layers
+from roadrisk.operators.boundaries import boundary_rates
+from roadrisk.operators.cleaning import clean_accidents
 from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
@@ -149,3 +152,10 @@ MAP_COVERAGE_SQL = with_ctes(
     "(SELECT COUNT(*) FROM score_keys k WHERE NOT EXISTS (SELECT 1 FROM shape_keys s "
     "WHERE s.kstate = k.kstate AND s.kcounty = k.kcounty)) AS unmatched_scores",
 )
+
+
+def boundary_rates_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates per boundary, counted by where accidents started. The state and
+    county that a record names play no part, so records without them count too."""
+    raw = inputs.raw_accidents(spark, data_dir).withColumns({"state": F.lit("any"), "county": F.lit("any")})
+    return boundary_rates(clean_accidents(raw), inputs.population(spark, data_dir), inputs.shapes(spark, data_dir))

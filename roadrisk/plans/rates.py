@@ -9,6 +9,8 @@ from roadrisk.operators import population as popops
 from roadrisk.operators.population import ADULT_BANDS
 from roadrisk.operators import rates as rateops
 from roadrisk.operators.features import county_features
+from roadrisk.operators.intervals import rate_intervals
+from roadrisk.operators.places import rates_by_place
 from roadrisk.operators.ranking import minmax_score, percentile_cap, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
 from roadrisk.sources.tables import read_population_cells
@@ -311,3 +313,28 @@ def score_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_CAP_SQL = with_ctes(SCALED_CTE, "SELECT COUNT(score) AS n, quantile_cont(score, 0.99) AS cap FROM scaled")
 
 
+def county_rates_merged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rate per real county, however records and workbooks spell its name."""
+    return rates_by_place(inputs.clean(spark, data_dir), inputs.population(spark, data_dir))
+
+
+def _place_sql(state: str, county: str) -> str:
+    stripped = ustrip(f"regexp_replace(upper({ustrip(county)}), '( COUNTY| PARISH| BOROUGH)$', '')")
+    return f"upper(coalesce((SELECT name FROM state_codes WHERE code = upper({ustrip(state)})), {ustrip(state)})) AS state, {stripped} AS county"
+
+
+COUNTY_RATES_MERGED_NAMES_SQL = with_ctes(
+    f"""{CLEAN_CTE},
+{POPULATION_CTE},
+placed AS (SELECT * REPLACE ({_place_sql('state', 'county')}) FROM clean),
+places AS (SELECT state, county, {FEATURE_AGGS} FROM placed GROUP BY state, county),
+adults AS (SELECT state, county, MAX(adult_population) AS adult_population
+  FROM (SELECT {_place_sql('state', 'county')}, adult_population FROM population) GROUP BY state, county)""",
+    "SELECT places.*, adult_population, total_accidents / adult_population * 1000 AS accidents_per_1000 FROM places JOIN adults USING (state, county)",
+)
+
+
+def county_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County rates with the limits between which chance alone would move them."""
+    rates = inputs.rate_table(spark, data_dir)
+    return rate_intervals(rates.select("state", "county", "total_accidents", "adult_population", "accidents_per_1000"))

@@ -50,6 +50,7 @@ CASES = {
     "county_rate_report": (rates.county_rate_report, rates.COUNTY_RATE_REPORT_SQL),
     "county_rates_by_year": (rates.county_rates_by_year, rates.COUNTY_RATES_BY_YEAR_SQL),
     "county_rate_change_2019_2020": (rates.county_rate_change_2019_2020, rates.COUNTY_RATE_CHANGE_2019_2020_SQL),
+    "county_rates_merged_names": (rates.county_rates_merged_names, rates.COUNTY_RATES_MERGED_NAMES_SQL),
     "unmatched_counties": (rates.unmatched_counties, rates.UNMATCHED_COUNTIES_SQL),
     "join_coverage": (rates.join_coverage, rates.JOIN_COVERAGE_SQL),
     "top_counties_by_rate": (rates.top_counties_by_rate, rates.TOP_COUNTIES_BY_RATE_SQL),
