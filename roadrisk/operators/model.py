@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadrisk.operators.ranking import minmax_score
+from roadrisk.operators.ranking import minmax_score, rank_all
 
 # Model inputs, in order: seven county means and the adult population.
 FEATURE_NAMES = (
@@ -33,6 +33,7 @@ LABEL = "accidents_per_1000"
 
 SEED = 42
 TEST_FRACTION = 0.2
+FOLDS = 5
 NUM_TREES = 200
 # Grow trees as deep as MLlib allows, until leaves are pure.
 MAX_DEPTH = 30
@@ -52,9 +53,9 @@ MAX_MEMORY_MB = 512
 TRAIN_ROWS_PER_PARTITION = 400
 
 
-def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES, carry: Sequence[str] = ()) -> DataFrame:
     """(state, county, features array<double>, label) for every rate row whose
-    features are all present."""
+    features are all present. ``carry`` names further columns to keep."""
     present = F.lit(True)
     for n in names:
         present = present & F.col(n).isNotNull() & ~F.isnan(n)
@@ -63,20 +64,13 @@ def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> D
         "county",
         F.array(*[F.col(n).cast("double") for n in names]).alias("features"),
         F.col(LABEL).alias("label"),
+        *carry,
     )
 
 
-def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
-    """Input rows with ``is_test``: exactly ceil(test_fraction * n) rows held out.
-
-    The held-out rows are those with the smallest seeded hash of their key
-    (state, county, adult population), so the choice depends on the data and
-    the seed only, never on row order or partitioning, and favours no state,
-    county or value. Rows with the same key are told apart by their number
-    within that group.
-    """
-    n = fv.count()
-    k = math.ceil(test_fraction * n)
+def _with_seeded_key(fv: DataFrame, seed: int) -> DataFrame:
+    """Rows with a unique key (``_h``, ``_dup``) whose order is random but fixed by
+    the seed and the row's content."""
     # Hash only exact content: means carry summation-order noise in their
     # last bits, which would make the choice depend on partitioning. State,
     # county and the population (a sum of whole counts) identify a row up to
@@ -89,10 +83,20 @@ def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
         F.col("features")[len(FEATURE_NAMES) - 1].cast("string"),
     )
     keyed = fv.withColumn("_h", F.sha2(content, 256))
-    keyed = keyed.withColumn(
-        "_dup",
-        F.row_number().over(Window.partitionBy("_h").orderBy("_h")),
-    )
+    return keyed.withColumn("_dup", F.row_number().over(Window.partitionBy("_h").orderBy("_h")))
+
+
+def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+    """Input rows with ``is_test``: exactly ceil(test_fraction * n) rows held out.
+
+    The held-out rows are those with the smallest seeded hash of their key
+    (state, county, adult population), so the choice depends on the data and
+    the seed only, never on row order or partitioning, and favours no state,
+    county or value. Rows with the same key are told apart by their number
+    within that group.
+    """
+    k = math.ceil(test_fraction * fv.count())
+    keyed = _with_seeded_key(fv, seed)
     chosen = (
         keyed.orderBy("_h", "_dup").limit(k).select("_h", "_dup", F.lit(True).alias("is_test"))
     )
@@ -102,6 +106,17 @@ def holdout_split(fv: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
     )
 
 
+def cross_validation_folds(fv: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Input rows with ``fold`` (from 1), dealt out in the order of their seeded
+    keys, so that fold sizes differ by one row at most. Fewer rows than folds give
+    one fold per row."""
+    n = fv.count()
+    if n < 2:
+        raise ValueError("cross-validation needs two rows at least: too few counties matched a population row")
+    ranked = rank_all(_with_seeded_key(fv, seed), [F.asc("_h"), F.asc("_dup")], fv.columns)
+    return ranked.select(*fv.columns, (F.col("rank") % min(folds, n) + 1).cast("int").alias("fold"))
+
+
 # Features enter the forest rounded to this many decimals. County means carry
 # summation-order noise in their last bits; rounding removes it, so the same
 # data gives the same forest whatever its partitioning upstream.
@@ -208,3 +223,14 @@ def risk_scores(model: RandomForestRegressionModel, fv: DataFrame) -> DataFrame:
         F.col("prediction").alias("predicted_rate"),
     )
     return minmax_score(scored, "predicted_rate", "risk_score")
+
+
+def year_pairs(by_year: DataFrame) -> DataFrame:
+    """Feature vectors of one year with the rate of the next as label: counties
+    with exactly one rate row in both. ``year`` is that of the label and
+    ``last_rate`` the rate of the year before."""
+    place = ["state", "county"]
+    once = by_year.withColumn("_rows", F.count("*").over(Window.partitionBy("year", *place))).where("_rows = 1").drop("_rows")
+    ahead = once.select((F.col("year") - 1).alias("year"), *place, F.col(LABEL).alias("_next"))
+    pairs = once.join(ahead, ["year", *place]).withColumns({"year": F.col("year") + 1, "last_rate": F.col(LABEL), LABEL: F.col("_next")})
+    return feature_vectors(pairs, carry=("year", "last_rate"))

@@ -8,15 +8,21 @@ so a reused model equals a refitted one).
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators import model as m
+from roadrisk.operators import severity
 from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
 from roadrisk.operators.lineage import materialize
+from roadrisk.plans.rates import county_rates_by_year
 from roadrisk.plans.sql_parts import RATES_CTE, with_ctes
+from roadrisk.plans.storage import new_work_dir
 
 #: By application and forest settings: the checksum of the training rows, and the model.
 _models: dict[tuple, tuple[tuple, RandomForestRegressionModel]] = {}
@@ -133,3 +139,42 @@ def risk_safest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 lowest-rate counties with their model risk scores."""
     rates = inputs.rate_table(spark, data_dir)
     return _with_scores(safest_by_rate(rates), _scores(rates))
+
+
+def risk_model_folds(spark: SparkSession, data_dir: str, **forest) -> DataFrame:
+    """R2 and MAE of forests that are each tested on one of five parts of the
+    counties, to see how much the single hold-out figure depends on its split."""
+    split = materialize(m.cross_validation_folds(feature_vectors(spark, data_dir)))
+    tested = []
+    for fold in range(1, split.agg(F.max("fold")).first()[0] + 1):
+        own = split.withColumn("is_test", F.col("fold") == fold)
+        metrics = m.holdout_metrics(m.fit_forest(own.where("not is_test"), **forest), own)
+        tested.append(metrics.select(F.lit(fold).alias("fold"), "*"))
+    return reduce(DataFrame.unionByName, tested)
+
+
+def risk_forecast_backtest(spark: SparkSession, data_dir: str, **forest) -> DataFrame:
+    """How well a forest fitted on all earlier years predicts the next year's
+    rates, beside repeating this year's. The last year may be incomplete and is
+    left out."""
+    rates = materialize(county_rates_by_year(spark, data_dir))
+    last = rates.agg(F.max("year")).first()[0]
+    pairs = materialize(m.year_pairs(rates.where(F.col("year") < F.lit(last))))
+    years = [row["year"] for row in pairs.select("year").distinct().orderBy("year").collect()]
+    schema = "year int, n_train bigint, n_test bigint, r2 double, mae double, naive_mae double"
+    tested = [spark.createDataFrame([], schema)]
+    for year in years[1:]:
+        known = pairs.where(F.col("year") <= year).withColumn("is_test", F.col("year") == year)
+        metrics = m.holdout_metrics(m.fit_forest(known.where("not is_test"), **forest), known)
+        naive = known.where("is_test").agg(F.avg(F.abs(F.col("label") - F.col("last_rate"))).alias("naive_mae"))
+        tested.append(metrics.select(F.lit(year).cast("int").alias("year"), "*").join(naive))
+    return reduce(DataFrame.unionByName, tested)
+
+
+def severity_model(spark: SparkSession, data_dir: str, until: dt.datetime = dt.datetime(2022, 1, 1)) -> DataFrame:
+    """How well a classifier of severe accidents does on accidents after its
+    training period. The fitted model is saved in the application's work folder."""
+    train, test = severity.split_by_start(inputs.clean(spark, data_dir), until)
+    model = severity.fit_severity(train)
+    model.write().save(new_work_dir(spark, "severity-model"))
+    return severity.severity_metrics(severity.severe_chances(model, test), train)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators import model as m
+from roadrisk.plans import risk
 
 
 def county_rows(spark, n, seed=3):
@@ -93,3 +96,41 @@ def test_empty_training_set_fails(spark):
         assert "no training rows" in str(exc)
     else:
         raise AssertionError("expected ValueError")
+
+
+def _counties(spark, n, partitions=3):
+    """Made-up county rows whose rate follows the first feature."""
+    rows = [("Ohio", f"C{i}", [float(i % 9), *[1.0] * 6, 1000.0 + i], float(i % 9)) for i in range(n)]
+    return spark.createDataFrame(rows, "state string, county string, features array<double>, label double").repartition(partitions)
+
+
+def test_folds_do_not_depend_on_layout(spark):
+    folds = {p: {r["county"]: r["fold"] for r in m.cross_validation_folds(_counties(spark, 53, p)).collect()} for p in (1, 5)}
+    assert folds[1] == folds[5] and len(folds[1]) == 53
+    assert sorted(Counter(folds[1].values()).values()) == [10, 10, 11, 11, 11]
+    assert sorted(r["fold"] for r in m.cross_validation_folds(_counties(spark, 3)).collect()) == [1, 2, 3]
+    with pytest.raises(ValueError, match="two rows"):
+        m.cross_validation_folds(_counties(spark, 1))
+
+
+def test_every_county_is_tested_once(spark, sf_small):
+    rows = risk.risk_model_folds(spark, sf_small, num_trees=3).collect()
+    n = risk.feature_vectors(spark, sf_small).count()
+    assert [r["fold"] for r in rows] == list(range(1, len(rows) + 1)) and sum(r["n_test"] for r in rows) == n
+    assert all(r["n_train"] + r["n_test"] == n for r in rows)
+
+
+def test_year_pairs(spark):
+    """Elm has a rate in three years, Oak twice in one of them, Ash with a gap."""
+    rates = [(2017, "Elm", 1.0), (2018, "Elm", 2.0), (2019, "Elm", 4.0), (2017, "Oak", 1.0), (2018, "Oak", 1.0), (2018, "Oak", 3.0), (2017, "Ash", 1.0), (2019, "Ash", 1.0)]
+    by_year = spark.createDataFrame(rates, "year int, county string, accidents_per_1000 double")
+    by_year = by_year.withColumns({"state": F.lit("Ohio"), **{c: F.col("accidents_per_1000") * 10 for c in m.FEATURE_NAMES}})
+    got = {(r["year"], r["county"], r["features"][0], r["last_rate"], r["label"]) for r in m.year_pairs(by_year).collect()}
+    assert got == {(2018, "Elm", 10.0, 1.0, 2.0), (2019, "Elm", 20.0, 2.0, 4.0)}
+
+
+def test_backtest_learns_from_earlier_years_only(spark, sf_mid):
+    rows = risk.risk_forecast_backtest(spark, sf_mid, num_trees=3).orderBy("year").collect()
+    assert len(rows) >= 3
+    for before, after in zip(rows, rows[1:]):
+        assert after["n_train"] == before["n_train"] + before["n_test"]
