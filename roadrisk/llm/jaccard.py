@@ -160,10 +160,13 @@ def _links(candidates: DataFrame, sketches: DataFrame, texts: DataFrame) -> Data
             mixed = _merged(mixed, found[-1])
         if 20 * n <= apart:
             break
-    full = stored(mixed.join(sketches, ["node", "band"]).select("key", "node", "part", "size", "bits"), "full")
-    one, two = (full.select("key", F.struct("node", "part", "size", "bits").alias(name)) for name in ("one", "two"))
+    keys = mixed.groupBy("node", "band").agg(F.collect_set("key").alias("keys"))
+    full = stored(mixed.join(sketches, ["node", "band"]).join(keys, ["node", "band"]).select("key", "node", "part", "size", "bits", "keys"), "full")
+    one, two = (full.select("key", F.struct("node", "part", "size", "bits", "keys").alias(name)) for name in ("one", "two"))
     apart = F.col("one.part") < F.col("two.part")
-    rest = one.join(two, (one["key"] == two["key"]) & apart & _may_be_similar()).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    # A pair with several keys in common is taken under the smallest one only.
+    once = F.array_min(F.array_intersect("one.keys", "two.keys")) == one["key"]
+    rest = one.join(two, (one["key"] == two["key"]) & apart & _may_be_similar() & once).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     return reduce(DataFrame.unionByName, [*found, similar(rest, texts)])
 
 
