@@ -21,8 +21,9 @@ from roadrisk.llm.storage import stored
 
 #: Documents per language that the model is fitted on, and passes over them.
 TRAINING_DOCS, PASSES = 1000, 3
-#: Longer words are read in parts of so many letters.
-LONGEST = 40
+#: Up to this length words are read many at a time; longer ones, whose
+#: probability no number can hold, one by one in logarithms.
+SHORT = 24
 #: Probability of a letter that the vocabulary lacks, and what smooths the counts.
 UNKNOWN, SMOOTHING = 1e-8, 0.05
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -30,12 +31,9 @@ _MOST_CACHED = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_parts(text: str) -> list[str]:
+def marked_words(text: str) -> list[str]:
     """The words of letters in lower case, with the vocabulary's mark of a word's start."""
-    words = ["▁" + w for w in _LETTERS.findall(text.lower())]
-    if any(len(w) > LONGEST for w in words):
-        words = [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
-    return words
+    return ["▁" + w for w in _LETTERS.findall(text.lower())]
 
 
 def read_pieces(path: str) -> list[str]:
@@ -76,8 +74,9 @@ class Segmentations:
                 yield start, end, rows[same], self.order[at[same]]
 
     def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        lengths = np.array([len(w) for w in words])
-        for length in np.unique(lengths):
+        """Rows and letters of the short words."""
+        lengths = np.array([len(w) for w in words], dtype=np.int64)
+        for length in np.unique(lengths[lengths <= SHORT]):
             rows = np.flatnonzero(lengths == length)
             text = "".join(words[i] for i in rows)
             yield rows, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(-1, length).astype(np.uint64)
@@ -92,9 +91,47 @@ class Segmentations:
             alpha[end, rows] += alpha[start, rows] * chances[pieces]
         return alpha
 
+    def pieces_of(self, word: str) -> np.ndarray:
+        """For each size and letter the piece of that size that starts there, or -1."""
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+        out = np.full((self.longest, len(codes)), -1, dtype=np.int32)
+        h = np.zeros(len(codes) + 1, dtype=np.uint64)
+        for size in range(1, min(self.longest, len(codes)) + 1):
+            h = (h[:-1] + codes[size - 1 :] + np.uint64(1)) * _FACTOR
+            rows = np.flatnonzero(self.maybe[h >> np.uint64(43)])
+            at = np.minimum(np.searchsorted(self.hashes, h[rows]), len(self.hashes) - 1)
+            same = self.hashes[at] == h[rows]
+            out[size - 1, rows[same]] = self.order[at[same]]
+        return out
+
+    def log_forward(self, pieces: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of each prefix of a word: (length + 1, languages)."""
+        out = np.zeros((pieces.shape[1] + 1, logs.shape[1]))
+        for end in range(1, len(out)):
+            sizes = np.arange(1, min(end, self.longest) + 1)
+            own = pieces[sizes - 1, end - sizes]
+            ways = out[end - sizes[own >= 0]] + logs[own[own >= 0]]
+            out[end] = np.logaddexp.reduce(np.vstack([ways, out[end - 1] + np.log(UNKNOWN)]))
+        return out
+
+    def long_word_counts(self, word: str, chances: np.ndarray) -> np.ndarray:
+        """How often each piece is used in one long word, over all its splits."""
+        pieces, logs, out = self.pieces_of(word), np.log(chances)[:, None], np.zeros(len(chances))
+        backward = np.full_like(pieces, -1)
+        for size in range(1, min(self.longest, len(word)) + 1):
+            backward[size - 1, : len(word) - size + 1] = pieces[size - 1, : len(word) - size + 1][::-1]
+        before, after = self.log_forward(pieces, logs)[:, 0], self.log_forward(backward, logs)[::-1, 0]
+        for size, row in enumerate(pieces, 1):
+            start = np.flatnonzero(row >= 0)
+            out += np.bincount(row[start], np.exp(before[start] + logs[row[start], 0] + after[start + size] - before[-1]), len(out))
+        return out
+
     def log_chances(self, words: list[str], chances: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability in each language."""
-        out = np.zeros((len(words), chances.shape[1]))
+        out, logs = np.zeros((len(words), chances.shape[1])), np.log(chances)
+        for i, word in enumerate(words):
+            if len(word) > SHORT:
+                out[i] = self.log_forward(self.pieces_of(word), logs)[-1]
         for rows, codes in self.by_length(words):
             out[rows] = np.log(self.forward(codes, chances, self.edges(codes))[-1])
         return out
@@ -102,6 +139,9 @@ class Segmentations:
     def expected_counts(self, words: list[str], weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all splits by their probability, in one language."""
         out = np.zeros(len(chances))
+        for word, weight in zip(words, weights, strict=True):
+            if len(word) > SHORT:
+                out += weight * self.long_word_counts(word, chances)
         for own, codes in self.by_length(words):
             edges = list(self.edges(codes))
             alpha = self.forward(codes, chances[:, None], edges)[:, :, 0]
@@ -136,7 +176,7 @@ def fit_languages(
             sums = Segmentations(pieces)
             for frame in frames:
                 for lang, texts in frame.groupby("lang")["text"]:
-                    words = Counter(w for text in texts for w in word_parts(text))
+                    words = Counter(w for text in texts for w in marked_words(text))
                     if words:
                         counts = sums.expected_counts(list(words), np.array(list(words.values()), dtype=float), chances[:, languages.index(lang)])
                         used = np.flatnonzero(counts)
@@ -168,7 +208,7 @@ def identify_language(
             if len(numbers) > _MOST_CACHED:
                 numbers, scores = {}, scores[:0]
             known = len(numbers)
-            places = [np.array([numbers.setdefault(w, len(numbers)) for w in word_parts(text)], dtype=np.int64) if text and any(map(str.isalpha, text)) else () for text in batch]
+            places = [np.array([numbers.setdefault(w, len(numbers)) for w in marked_words(text)], dtype=np.int64) if text and any(map(str.isalpha, text)) else () for text in batch]
             new = list(numbers)[known:]
             if new:
                 scores = np.concatenate([scores, sums.log_chances(new, chances)])
