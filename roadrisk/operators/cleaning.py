@@ -27,6 +27,9 @@ REASON_MISSING_LOCATION = "missing_location"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_MEASURE = "bad_measure"
 
+#: What validation reads of a raw record.
+RAW_COLUMNS = ("id", "state", "county", "start_lat", "start_lng", "start_time", "end_time", *MEASURES, "ingested_at")
+
 CLEAN_COLUMNS = (
     "id", "state", "county", "start_lat", "start_lng", "start_time", "end_time",
     *MEASURES,

@@ -16,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators import model as m
-from roadrisk.operators.cleaning import CLEAN_COLUMNS, accident_rejects, clean_accidents
+from roadrisk.operators.boundaries import boundary_rates
+from roadrisk.operators.cleaning import CLEAN_COLUMNS, RAW_COLUMNS, accident_rejects, clean_accidents
+from roadrisk.operators.crossfeed import cross_feed_duplicates
 from roadrisk.operators.features import county_features
+from roadrisk.operators.intervals import rate_intervals
+from roadrisk.operators.lineage import materialize
 from roadrisk.operators.population import population_ingest
 from roadrisk.operators.quality import latest_versions
-from roadrisk.operators.ranking import safest_by_rate, top_by_rate
+from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.operators.rates import county_rates, join_coverage, unmatched_counties
 from roadrisk.operators.features import county_centroids
 from roadrisk.operators.layers import bubble_layer, choropleth_layer
 from roadrisk.operators.ranking import minmax_score
+from roadrisk.sources.csv import read_accident_csv
 from roadrisk.sources.tables import read_accidents, read_county_shapes, read_population_cells
 from roadrisk.sources.workbooks import read_workbooks
 
@@ -41,7 +46,17 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
 def ingest_accidents(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Validate raw accident records; write clean rows partitioned by start
     year and every rejected row, with its reason, to the quarantine."""
-    raw = read_accidents(spark, data_dir)
+    return _write_accidents(read_accidents(spark, data_dir), out_dir)
+
+
+def ingest_accident_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, str]:
+    """The same for a folder of CSV deliveries. Their files may differ in columns
+    and in the order of them; a file without a column that the clean table needs
+    stops the job, which names the file."""
+    return _write_accidents(read_accident_csv(spark, csv_dir, required=RAW_COLUMNS), out_dir)
+
+
+def _write_accidents(raw: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {
         "clean": os.path.join(out_dir, "clean_accidents"),
         "quarantine": os.path.join(out_dir, "accident_quarantine"),
@@ -193,3 +208,21 @@ def map_layers(spark: SparkSession, data_dir: str, report_dir: str, out_dir: str
             paths[f"bubble_{name}"] = os.path.join(out_dir, f"bubble_{name}")
             _write(bubble_layer(centroids, table, col), paths[f"bubble_{name}"])
     return paths
+
+
+def reliable_county_ranking(reports: DataFrame, population: DataFrame, shapes: DataFrame, out_dir: str) -> dict[str, str]:
+    """Ranks counties so that double reports, name spellings and small numbers do
+    not decide the order.
+
+    Reports that another feed made before are listed and left out, accidents count
+    where they started, and counties are ranked by the lower limit of their rate: a
+    few accidents among few people prove little. Only counties with a population
+    take part."""
+    paths = {name: os.path.join(out_dir, name) for name in ("removed_duplicates", "county_ranking")}
+    _write(cross_feed_duplicates(reports), paths["removed_duplicates"])
+    removed = reports.sparkSession.read.parquet(paths["removed_duplicates"])
+    rates = boundary_rates(reports.join(removed, "id", "left_anti"), population, shapes).where("adult_population is not null")
+    order = [F.col("rate_low").desc_nulls_last(), F.asc("geoid")]
+    columns = ("geoid", "statefp", "name", "total_accidents", "adult_population", "accidents_per_1000", "rate_low", "rate_high")
+    _write(rank_all(rate_intervals(materialize(rates)), order, columns), paths["county_ranking"])
+    return paths

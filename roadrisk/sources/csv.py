@@ -2,64 +2,82 @@
 
 Files have a header line; text fields may hold quoted commas, doubled quotes
 and line breaks. Columns are bound by header name (never by position) and cast
-to the declared schema; a header that lacks a declared column yields nulls for
-it, and columns not declared are ignored.
+to the declared schema; columns not declared are ignored.
 
 ``multiLine`` parsing is required for quoted line breaks and makes each file
-one input split, so parallelism comes from the number of delivered files.
+one input split, so parallelism comes from the number of delivered files. Each
+file is read once: a task meets its header first and orders the columns of the rows
+that follow. However many files there are, the driver opens none of them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadrisk.sources.tables import ACCIDENT_SCHEMA
 
+# Python workers get these functions by value, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _typed(name: str, dtype: T.DataType, present: bool):
-    if not present:
-        return F.lit(None).cast(dtype).alias(name)
-    text = F.nullif(F.col(f"`{name}`"), F.lit(""))
-    if isinstance(dtype, T.StringType):
-        return text.alias(name)
-    return text.try_cast(dtype).alias(name)
+#: Columns that a file may have at most.
+MOST_COLUMNS = 200
 
 
-def _read(spark: SparkSession, files: str | list[str]) -> DataFrame:
-    return (
-        spark.read.option("header", True)
+def _typed(field: T.StructField):
+    text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
+    return text.alias(field.name) if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType).alias(field.name)
+
+
+def _by_header(batches: Iterator[pa.RecordBatch], names: Sequence[str], required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of (file, values in file order) with the named columns in order. The
+    rows of a file follow each other, its header first."""
+    file, places = None, {}
+    for batch in batches:
+        files = batch.column(0).dictionary_encode()
+        numbers = files.indices.to_pylist()
+        starts = [i for i in range(len(numbers)) if i == 0 or numbers[i] != numbers[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(numbers)], strict=True):
+            rows = batch.slice(start, end - start)
+            if rows.column(0)[0].as_py() != file:
+                file = rows.column(0)[0].as_py()
+                places = {column[0].as_py(): i for i, column in reversed(list(enumerate(rows.columns[1:], 1)))}
+                missing = [name for name in required if name not in places]
+                if missing:
+                    raise ValueError(f"{file} has no column {', '.join(missing)}")
+                rows = rows.slice(1)
+            columns = [rows.column(places[name]) if name in places else pa.nulls(len(rows), pa.string()) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names=list(names))
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files under ``path`` and bind columns to ``schema`` by each
+    file's own header. Empty fields read as null, and so does a column that a file
+    lacks; if it is a ``required`` one, the read fails and names the file."""
+    wide = ", ".join(f"_c{i} string" for i in range(MOST_COLUMNS))
+    rows = (
+        spark.read.schema(wide)
+        .option("header", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(files)
+        .csv(path)
     )
+    names, required = schema.fieldNames(), list(required)
+    texts = ", ".join(f"`{name}` string" for name in names)
+    bound = rows.select("_metadata.file_path", "*").mapInArrow(lambda batches: _by_header(batches, names, required), texts)
+    return bound.select(*map(_typed, schema.fields))
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files under ``path`` and bind columns to ``schema`` by header
-    name. Empty fields read as null.
-
-    Files may order their columns differently: the header of each file is read
-    first, and files with the same header are then read together."""
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in map(unquote, _read(spark, path).inputFiles()):
-        by_header.setdefault(tuple(_read(spark, file).columns), []).append(file)
-    parts = [
-        _read(spark, files).select(*[_typed(f.name, f.dataType, f.name in header) for f in schema.fields])
-        for header, files in by_header.items()
-    ]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
-
-def read_accident_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_accident_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Raw accident records from delivered CSV files."""
-    return read_csv_by_header(spark, path, ACCIDENT_SCHEMA)
+    return read_csv_by_header(spark, path, ACCIDENT_SCHEMA, required)

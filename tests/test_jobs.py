@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from roadrisk.plans import accidents as aq
@@ -84,3 +85,19 @@ def test_merge_deliveries_versions(spark, sf_small, scratch_dir):
     assert sorted(map(tuple, _rows(spark, v2).collect()), key=str) == expected
     jobs.merge_deliveries(spark, second, v1, v2)  # a rerun of the same merge
     assert sorted(map(tuple, _rows(spark, v2).collect()), key=str) == expected
+
+
+def test_reliable_ranking(spark, scratch_dir):
+    """Made-up counties: Elm's rate rests on one accident, and half of Oak's reports are double."""
+    from test_boundaries import polygon
+
+    square = lambda x: polygon([(x, 0), (x + 1, 0), (x + 1, 1), (x, 1), (x, 0)])
+    shapes = spark.createDataFrame([("1", "39", "Elm", square(0)), ("2", "39", "Oak", square(2)), ("3", "39", "Ash", square(4))], "geoid string, statefp string, name string, geometry binary")
+    population = spark.createDataFrame([("Ohio", "Elm County", 100.0), ("OH", "OAK", 4000.0)], "state string, county string, adult_population double")
+    day = lambda d: dt.datetime(2022, 1, 1 + d % 28, d // 28)
+    rows = [(f"{feed}-{i}", feed, day(i), 0.5, 2.5) for i in range(40) for feed in "AB"] + [("A-elm", "A", day(0), 0.5, 0.5)]
+    reports = spark.createDataFrame(rows, "id string, source string, start_time timestamp_ntz, start_lat double, start_lng double")
+    paths = jobs.reliable_county_ranking(reports, population, shapes, scratch_dir)
+    got = [tuple(r)[:7] for r in _rows(spark, paths["county_ranking"]).orderBy("rank").collect()]
+    assert got == [(1, "2", "39", "Oak", 40, 4000.0, 10.0), (2, "1", "39", "Elm", 1, 100.0, 10.0)]
+    assert {r["id"] for r in _rows(spark, paths["removed_duplicates"]).collect()} == {f"B-{i}" for i in range(40)}

@@ -88,3 +88,27 @@ def test_read_folder_and_bad_file(spark, scratch_dir):
         f.write(b"not a zip file")  # made-up corrupt workbook
     with pytest.raises(Exception, match="broken.xlsx"):
         read_workbooks(spark, folder).collect()
+
+
+def test_csv_without_a_needed_column_names_the_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "needed")
+    os.makedirs(path)
+    for name, text in (("good.csv", "county,id\nElm,A-1\n"), ("bad file.csv", "id,note\nA-2,x\n")):
+        with open(os.path.join(path, name), "w") as f:
+            f.write(text)
+    assert {(r["id"], r["county"]) for r in read_accident_csv(spark, path).collect()} == {("A-1", "Elm"), ("A-2", None)}
+    with pytest.raises(Exception, match="bad%20file.csv has no column county"):
+        read_accident_csv(spark, path, required=["id", "county"]).collect()
+
+
+def test_csv_reading_starts_no_job_per_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many")
+    os.makedirs(path)
+    for i in range(40):
+        with open(os.path.join(path, f"{i}.csv"), "w") as f:
+            f.write(f'id,description\nA-{i},"two\nlines"\n')
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    rows = read_accident_csv(spark, path).select("id", "description")
+    assert len(tracker.getJobIdsForGroup()) - before <= 1
+    assert {tuple(r) for r in rows.collect()} == {(f"A-{i}", "two\nlines") for i in range(40)}
