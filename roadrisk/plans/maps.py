@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators import layers
 from roadrisk.operators.boundaries import boundary_rates
 from roadrisk.operators.cleaning import clean_accidents
+from roadrisk.operators.clusters import rate_clusters
 from roadrisk.operators.features import county_centroids
 from roadrisk.plans import inputs, risk
 from roadrisk.plans.rates import rate_scaled_score
@@ -159,3 +160,8 @@ def boundary_rates_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     county that a record names play no part, so records without them count too."""
     raw = inputs.raw_accidents(spark, data_dir).withColumns({"state": F.lit("any"), "county": F.lit("any")})
     return boundary_rates(clean_accidents(raw), inputs.population(spark, data_dir), inputs.shapes(spark, data_dir))
+
+
+def rate_spatial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boundaries that have high or low rates together with their neighbours."""
+    return rate_clusters(boundary_rates_by_location(spark, data_dir), inputs.shapes(spark, data_dir))
