@@ -26,7 +26,7 @@ UNKNOWN, END = 0, 1
 #: Words that every worker holds the counts of; the others are counted by a join.
 FREQUENT = 50_000
 #: Rounds, streams and steps of training.
-ROUNDS, STREAMS, STEPS, RATE = 3, 32, 16, 0.05
+ROUNDS, STREAMS, STEPS, RATE = 1, 128, 16, 0.05
 _WINDOW_TOKENS = 200_000
 #: Slices of the parameters that are averaged apart from each other.
 _SLICES = 16
