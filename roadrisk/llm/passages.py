@@ -49,24 +49,26 @@ def paired_windows(windows: np.ndarray, keys: np.ndarray, least: int) -> tuple[n
     """Keys and (left, right, first minimum, last minimum) of the stretches that
     windows of two hashes have in common, if they hold both minima and at least
     ``least`` shingles.
-    ``windows`` has the columns hash, left, centre, right."""
+    ``windows`` has the columns hash, left, centre, right. Each hash is paired with
+    one other: exact repeats agree on all pairs, and of passages at the least
+    similarity 98% agree on one of four pairs."""
     order = np.lexsort((windows[:, 2], windows[:, 0]))
     windows, keys = windows[order], keys[order]
     bounds = np.searchsorted(windows[:, 0], np.arange(HASHES + 1))
     joint, spans = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 4), dtype=np.int32)]
-    for a in range(HASHES):
-        one = np.arange(bounds[a], bounds[a + 1])
-        for b in range(a + 1, HASHES):
-            centres = windows[bounds[b] : bounds[b + 1], 2]
-            first = np.searchsorted(centres, windows[one, 1])
-            n = np.searchsorted(centres, windows[one, 3], side="right") - first
-            i = np.repeat(one, n)
-            j = bounds[b] + np.arange(len(i)) + np.repeat(first - np.cumsum(n) + n, n)
-            left, right = np.maximum(windows[i, 1], windows[j, 1]), np.minimum(windows[i, 3], windows[j, 3])
-            one_centre, other_centre = windows[i, 2], windows[j, 2]
-            fits = (left <= one_centre) & (one_centre <= right) & (right - left + 1 >= least)
-            joint.append(mix(keys[i[fits]] + mix(keys[j[fits]])))
-            spans.append(np.column_stack([left, right, np.minimum(one_centre, other_centre), np.maximum(one_centre, other_centre)])[fits])
+    for a in range(0, HASHES, 2):
+        b = a + 1
+        one = np.arange(bounds[a], bounds[b])
+        centres = windows[bounds[b] : bounds[b + 1], 2]
+        first = np.searchsorted(centres, windows[one, 1])
+        n = np.searchsorted(centres, windows[one, 3], side="right") - first
+        i = np.repeat(one, n)
+        j = bounds[b] + np.arange(len(i)) + np.repeat(first - np.cumsum(n) + n, n)
+        left, right = np.maximum(windows[i, 1], windows[j, 1]), np.minimum(windows[i, 3], windows[j, 3])
+        one_centre, other_centre = windows[i, 2], windows[j, 2]
+        fits = (left <= one_centre) & (one_centre <= right) & (right - left + 1 >= least)
+        joint.append(mix(keys[i[fits]] + mix(keys[j[fits]])))
+        spans.append(np.column_stack([left, right, np.minimum(one_centre, other_centre), np.maximum(one_centre, other_centre)])[fits])
     return np.concatenate(joint), np.concatenate(spans)
 
 
@@ -76,42 +78,33 @@ MATCH = ("left", "right", "left2", "right2")
 HOLDER = ("key", "left", "right", "low", "high")
 
 
-def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
-    """``doc``, ``key`` (the minimum) and place of each compact window."""
+def _pairs_of_windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
+    """``doc`` and ``HOLDER`` of the paired windows of each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            own, keys, places = [], [], []
+            own, keys, spans = [], [], []
             for at, text in enumerate(batch.column(1)):
                 shingles = shingler.windows(shingler.words(text.as_py()))
-                for number in range(HASHES if len(shingles) >= least else 0):
+                if len(shingles) < least:
+                    continue
+                windows, minima = [], []
+                for number in range(HASHES):
                     values = mix(shingles + np.uint64(number << 32))
                     found = compact_windows(values, least)
-                    own.append(np.full(len(found), at))
-                    keys.append(values[found[:, 1]].astype(np.int64))
-                    places.append(np.column_stack([np.full(len(found), number, dtype=np.int32), found]))
+                    windows.append(np.column_stack([np.full(len(found), number, dtype=np.int32), found]))
+                    minima.append(values[found[:, 1]])
+                joint, places = paired_windows(np.concatenate(windows), np.concatenate(minima), least)
+                own.append(np.full(len(joint), at))
+                keys.append(joint.view(np.int64))
+                spans.append(places)
             if own:
-                columns = [batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(places).T.copy())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "key", "hash", "left", "centre", "right"])
+                columns = [batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(spans).astype(np.int32).T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", *HOLDER])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, key bigint, hash int, left int, centre int, right int")
-
-
-def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
-    """``doc`` and ``HOLDER`` of the paired windows of each document."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, found in enumerate(batch.column(1)):
-                columns = [found.values.field(name).to_numpy() for name in ("hash", "left", "centre", "right")]
-                keys, spans = paired_windows(np.column_stack(columns), found.values.field("key").to_numpy().view(np.uint64), least)
-                doc = batch.column(0).take(pa.array(np.full(len(keys), at)))
-                yield pa.RecordBatch.from_arrays([doc, pa.array(keys.view(np.int64)), *map(pa.array, spans.T.copy())], names=["doc", *HOLDER])
-
-    grouped = windows.groupBy("doc").agg(F.collect_list(F.struct("key", "hash", "left", "centre", "right")).alias("windows"))
-    return grouped.mapInArrow(rows, f"doc {windows.schema['doc'].dataType.simpleString()}, key bigint, left int, right int, low int, high int")
+    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, key bigint, left int, right int, low int, high int")
 
 
 #: Least hits for each miss in either text. Stretches with the first pair may be
@@ -196,9 +189,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     of rows that share an id one is compared."""
     width = Shingler().width
     least = max(1, least_words - width + 1)
-    windows = stored(_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "windows")
+    windows = stored(_pairs_of_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "windows")
     several = windows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last").select("key")
-    paired = stored(_pairs_of_windows(windows.join(several, "key", "left_semi"), least), "paired")
+    paired = stored(windows.join(several, "key", "left_semi").select("doc", *HOLDER), "paired")
     kind = docs.schema[id_col].dataType.simpleString()
     concerned = paired.select("doc").distinct()
     texts = stored(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(concerned, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
