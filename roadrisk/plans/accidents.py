@@ -6,14 +6,17 @@ returns a lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.operators import approx, profiles, quality
+from roadrisk.operators import approx, completeness, profiles, quality
 from roadrisk.operators.cleaning import accident_rejects as rejects_of
 from roadrisk.operators.cleaning import clean_accidents
 from roadrisk.operators.features import county_centroids as centroids_of
+from roadrisk.operators.history import VALUES, version_history
 from roadrisk.plans import inputs
-from roadrisk.plans.sql_parts import CLEAN_COLS, CLEAN_CTE, DURATION_MINUTES, IN_2020, LAG_HOURS, LATEST_CTE, QUALITY_MEASURES, RAW_COLS, STATE_NAME_LIST, VALIDATED_CTE, features_cte, missing, num, quote, ustrip, with_ctes
+from roadrisk.plans.sql_parts import CLEAN_COLS, CLEAN_CTE, DURATION_MINUTES, IN_2020, LAG_HOURS, LATEST_CTE, QUALITY_MEASURES, RAW_COLS, STATE_NAME_LIST, TIE_ORDER, VALIDATED_CTE, features_cte, missing, num, quote, ustrip, with_ctes
 
 
 def accident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,26 @@ def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCIDENT_UPSERT_SQL = with_ctes(f"{CLEAN_CTE},\n{LATEST_CTE}", "SELECT * FROM latest")
 
 
+def accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each accident with the time it was current."""
+    return version_history(inputs.clean(spark, data_dir))
+
+
+_VALUES = ", ".join(VALUES)
+ACCIDENT_HISTORY_SQL = with_ctes(
+    f"""{CLEAN_CTE},
+arrivals AS (
+  SELECT id, ingested_at, {_VALUES}, row({_VALUES}) AS seen FROM clean WHERE id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY id, ingested_at ORDER BY {TIE_ORDER}) = 1
+),
+versions AS (
+  SELECT * FROM arrivals WINDOW w AS (PARTITION BY id ORDER BY ingested_at)
+  QUALIFY ROW_NUMBER() OVER w = 1 OR seen IS DISTINCT FROM LAG(seen) OVER w
+)""",
+    f"SELECT id, {_VALUES}, ingested_at AS valid_from, LEAD(ingested_at) OVER (PARTITION BY id ORDER BY ingested_at) AS valid_to FROM versions",
+)
+
+
 def county_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident count and means per (state, county), all years."""
     return inputs.features(spark, data_dir)
@@ -370,3 +393,24 @@ def arrival_lag_quantiles_by_source(spark: SparkSession, data_dir: str) -> DataF
     """Sketch quantiles of arrival lag per feed and start month."""
     kept = clean_accidents(inputs.raw_accidents(spark, data_dir), carry=("source",))
     return profiles.arrival_lag_quantiles_by_source(kept)
+
+
+def recent_month_estimates(spark: SparkSession, data_dir: str, until: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Estimated final accidents per state of the six months before ``until``."""
+    return completeness.recent_month_estimates(inputs.clean(spark, data_dir), until)
+
+
+RECENT_MONTH_ESTIMATES_SQL = with_ctes(
+    f"""{CLEAN_CTE},
+monthly AS (
+  SELECT state, ingested_at, date_trunc('month', start_time) AS month, ingested_at < DATE '2023-01-01' AS known FROM clean
+),
+shares AS (
+  SELECT age, COUNT(*) FILTER (WHERE ingested_at < month + to_months(CAST(age AS INTEGER))) / NULLIF(COUNT(month), 0) AS share
+  FROM range(1, 7) ages(age) LEFT JOIN monthly ON known AND month >= DATE '2020-01-01' AND month < DATE '2022-01-01'
+  GROUP BY age
+)""",
+    "SELECT state, strftime(month, '%Y-%m') AS month, COUNT(*) FILTER (WHERE known) AS arrived, ANY_VALUE(share) AS share, "
+    "COUNT(*) FILTER (WHERE known) / NULLIF(ANY_VALUE(share), 0) AS estimated, COUNT(*) AS final "
+    "FROM monthly JOIN shares ON month = DATE '2023-01-01' - to_months(CAST(age AS INTEGER)) GROUP BY state, month",
+)

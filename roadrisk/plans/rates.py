@@ -9,6 +9,7 @@ from roadrisk.operators import population as popops
 from roadrisk.operators.population import ADULT_BANDS
 from roadrisk.operators import rates as rateops
 from roadrisk.operators.features import county_features
+from roadrisk.operators.factors import rate_factors
 from roadrisk.operators.intervals import rate_intervals
 from roadrisk.operators.places import rates_by_place
 from roadrisk.operators.ranking import minmax_score, percentile_cap, safest_by_rate, top_by_rate
@@ -338,3 +339,8 @@ def county_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rates with the limits between which chance alone would move them."""
     rates = inputs.rate_table(spark, data_dir)
     return rate_intervals(rates.select("state", "county", "total_accidents", "adult_population", "accidents_per_1000"))
+
+
+def county_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County conditions that go with higher or lower rates, and how surely."""
+    return rate_factors(county_rates_merged_names(spark, data_dir))

@@ -43,7 +43,7 @@ def read_accident_stream(spark: SparkSession, source: str, files_per_batch: int
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -53,7 +53,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _start(
+def start_batches(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -90,12 +90,12 @@ def start_ingest(
         # files are read once.
         cached = batch.persist()
         try:
-            _write_batch(clean_accidents(cached), clean_path, batch_id)
-            _write_batch(accident_rejects(cached), quarantine_path, batch_id)
+            write_batch(clean_accidents(cached), clean_path, batch_id)
+            write_batch(accident_rejects(cached), quarantine_path, batch_id)
         finally:
             cached.unpersist()
 
-    return _start(read_accident_stream(spark, source, files_per_batch), handle, checkpoint, **trigger)
+    return start_batches(read_accident_stream(spark, source, files_per_batch), handle, checkpoint, **trigger)
 
 
 def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -132,9 +132,9 @@ def start_county_features(
     updates = _county_aggregates(clean, ("state", "county"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id)
 
-    return _start(updates, handle, checkpoint, output_mode="update", **trigger)
+    return start_batches(updates, handle, checkpoint, output_mode="update", **trigger)
 
 
 def start_daily_county_counts(
@@ -151,9 +151,9 @@ def start_daily_county_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id)
 
-    return _start(updates, handle, checkpoint, output_mode="update", **trigger)
+    return start_batches(updates, handle, checkpoint, output_mode="update", **trigger)
 
 
 def start_rate_refresh(
@@ -179,9 +179,9 @@ def start_rate_refresh(
             "state", "county",
             *[F.lit(None).cast(t).alias(c) for c, t in rates.dtypes if c not in ("state", "county")],
         )
-        _write_batch(rates.unionByName(markers), table_path, batch_id)
+        write_batch(rates.unionByName(markers), table_path, batch_id)
 
-    return _start(updates, handle, checkpoint, output_mode="update", **trigger)
+    return start_batches(updates, handle, checkpoint, output_mode="update", **trigger)
 
 
 def current_rows(spark: SparkSession, table_path: str, keys) -> DataFrame:
@@ -235,6 +235,6 @@ def start_hourly_counts_watermarked(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id)
 
-    return _start(counts, handle, checkpoint, output_mode="append", **trigger)
+    return start_batches(counts, handle, checkpoint, output_mode="append", **trigger)

@@ -16,6 +16,8 @@ CASES = {
     "accident_exact_dedup": (accidents.accident_exact_dedup, accidents.ACCIDENT_EXACT_DEDUP_SQL),
     "accident_duplicates": (accidents.accident_duplicates, accidents.ACCIDENT_DUPLICATES_SQL),
     "accident_upsert": (accidents.accident_upsert, accidents.ACCIDENT_UPSERT_SQL),
+    "accident_history": (accidents.accident_history, accidents.ACCIDENT_HISTORY_SQL),
+    "recent_month_estimates": (accidents.recent_month_estimates, accidents.RECENT_MONTH_ESTIMATES_SQL),
     "county_rates_current": (rates.county_rates_current, rates.COUNTY_RATES_CURRENT_SQL),
     "county_features": (accidents.county_features, accidents.COUNTY_FEATURES_SQL),
     "county_features_2020": (accidents.county_features_2020, accidents.COUNTY_FEATURES_2020_SQL),
