@@ -3,17 +3,19 @@
 The shingles of a text get several min-hashes. For each of them the Cartesian
 tree over the hash values groups all stretches of text with the same minimum:
 the node of that minimum spans a compact window (left, right) around it. A
-passage repeated in another document has the same minima there. A single
-minimum may also stand elsewhere in other surroundings, so windows of two hashes
-that overlap are first paired, and documents are joined on equal pairs. All
-holders of a pair are compared with the first one, shingle by shingle. Those that
-share no passage with it around the two minima are compared with the next one,
-until none is left."""
+passage repeated in another document has the same minima there. Windows whose
+minimum no other document has are dropped. A single minimum may also stand elsewhere
+in other surroundings, so windows of two hashes that overlap are then paired, and
+documents are joined on equal pairs. All holders of a pair are compared with the
+first one, shingle by shingle. Those that share no passage with it around the two
+minima are compared with the next one, until none is left. Copies of a whole text
+are told by its hash and take no part in this."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from roadrisk.llm.shingles import Shingler, mix
 from roadrisk.llm.storage import stored
 
 #: Min-hashes, fewest words of a passage and least similarity.
-HASHES, LEAST_WORDS, SIMILARITY = 8, 50, 0.8
+HASHES, LEAST_WORDS, SIMILARITY = 4, 50, 0.8
 _LOW = np.uint64(0xFFFF)
 
 
@@ -50,14 +52,13 @@ def paired_windows(windows: np.ndarray, keys: np.ndarray, least: int) -> tuple[n
     windows of two hashes have in common, if they hold both minima and at least
     ``least`` shingles.
     ``windows`` has the columns hash, left, centre, right. Each hash is paired with
-    one other: exact repeats agree on all pairs, and of passages at the least
-    similarity 98% agree on one of four pairs."""
+    every other: exact repeats agree on all pairs, and of passages at the least
+    similarity 97% agree on two of four hashes."""
     order = np.lexsort((windows[:, 2], windows[:, 0]))
     windows, keys = windows[order], keys[order]
     bounds = np.searchsorted(windows[:, 0], np.arange(HASHES + 1))
     joint, spans = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 4), dtype=np.int32)]
-    for a in range(0, HASHES, 2):
-        b = a + 1
+    for a, b in combinations(range(HASHES), 2):
         one = np.arange(bounds[a], bounds[b])
         centres = windows[bounds[b] : bounds[b + 1], 2]
         first = np.searchsorted(centres, windows[one, 1])
@@ -78,33 +79,71 @@ MATCH = ("left", "right", "left2", "right2")
 HOLDER = ("key", "left", "right", "low", "high")
 
 
-def _pairs_of_windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
-    """``doc`` and ``HOLDER`` of the paired windows of each text."""
+#: A compact window: the hash, its minimum, and its place.
+WINDOW = ("hash", "minimum", "left", "centre", "right")
+
+
+def _windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
+    """``doc`` and ``WINDOW`` of the compact windows of each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            own, keys, spans = [], [], []
+            own, minima, places = [], [], []
             for at, text in enumerate(batch.column(1)):
                 shingles = shingler.windows(shingler.words(text.as_py()))
-                if len(shingles) < least:
-                    continue
-                windows, minima = [], []
-                for number in range(HASHES):
+                for number in range(HASHES if len(shingles) >= least else 0):
                     values = mix(shingles + np.uint64(number << 32))
                     found = compact_windows(values, least)
-                    windows.append(np.column_stack([np.full(len(found), number, dtype=np.int32), found]))
-                    minima.append(values[found[:, 1]])
-                joint, places = paired_windows(np.concatenate(windows), np.concatenate(minima), least)
+                    own.append(np.full(len(found), at))
+                    minima.append(values[found[:, 1]].view(np.int64))
+                    places.append(np.column_stack([np.full(len(found), number, dtype=np.int32), found]))
+            if own:
+                number, *place = np.concatenate(places).T.copy()
+                columns = [batch.column(0).take(pa.array(np.concatenate(own))), *map(pa.array, (number, np.concatenate(minima), *place))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", *WINDOW])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, hash int, minimum bigint, left int, centre int, right int")
+
+
+def _pairs_of_windows(windows: DataFrame, least: int) -> DataFrame:
+    """``doc`` and ``HOLDER`` of the paired windows of each text. A text has fewer
+    windows than words, so they fit into a row as the text does."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, keys, spans = [], [], []
+            for at, found in enumerate(batch.column(1)):
+                columns = {name: found.values.field(name).to_numpy() for name in WINDOW}
+                places = np.column_stack([columns[name] for name in ("hash", "left", "centre", "right")])
+                joint, stretches = paired_windows(places, columns["minimum"].view(np.uint64), least)
                 own.append(np.full(len(joint), at))
                 keys.append(joint.view(np.int64))
-                spans.append(places)
+                spans.append(stretches)
             if own:
                 columns = [batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(spans).astype(np.int32).T.copy())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc", *HOLDER])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(rows, f"doc {kind}, key bigint, left int, right int, low int, high int")
+    kind = windows.schema["doc"].dataType.simpleString()
+    by_doc = windows.groupBy("doc").agg(F.collect_list(F.struct(*WINDOW)).alias("windows"))
+    return by_doc.mapInArrow(rows, f"doc {kind}, key bigint, left int, right int, low int, high int")
+
+
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key stands in more than one document."""
+    several = rows.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last")
+    return rows.join(several.select(key), key, "left_semi")
+
+
+def _copies(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
+    """``doc``, ``source`` and number of ``words`` of the texts that equal an
+    earlier document's, by 128 bits of hashes."""
+    text = F.col(text_col)
+    hashed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("one"), F.xxhash64(F.lit("copy"), text).alias("two"), F.regexp_count(text, F.lit(r"[^ \t-\r]+")).alias("words"))
+    hashed = hashed.where(F.col("words") >= least_words)
+    first = hashed.groupBy("one", "two").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("source <> last").drop("last")
+    return hashed.join(first, ["one", "two"]).where("doc <> source").select("doc", "source", F.col("words").cast("bigint").alias("words")).dropDuplicates(["doc"])
 
 
 #: Least hits for each miss in either text. Stretches with the first pair may be
@@ -186,12 +225,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document has too: ``doc``, ``start_word``, ``end_word`` (excluded), the first
     document that holds it (``source``, ``source_start``, ``source_end``) and
     ``similarity`` of the shingle sets. Null, empty and shorter texts have none;
-    of rows that share an id one is compared."""
+    of rows that share an id one is compared. A copy of a whole text has one row,
+    whose source is the first document with that text."""
     width = Shingler().width
     least = max(1, least_words - width + 1)
-    windows = stored(_pairs_of_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "windows")
-    several = windows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last").select("key")
-    paired = stored(windows.join(several, "key", "left_semi").select("doc", *HOLDER), "paired")
+    docs = docs.where(F.col(id_col).isNotNull())
+    copies = stored(_copies(docs, id_col, text_col, least_words), "copies")
+    windows = stored(_windows(docs, id_col, text_col, least), "windows")
+    shared = _held_by_several(windows, "minimum").join(copies, "doc", "left_anti")
+    pairs_of_windows = stored(_pairs_of_windows(shared, least), "pairs")
+    paired = stored(_held_by_several(pairs_of_windows, "key").select("doc", *HOLDER), "paired")
     kind = docs.schema[id_col].dataType.simpleString()
     concerned = paired.select("doc").distinct()
     texts = stored(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(concerned, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
@@ -230,4 +273,5 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # The first holder's document may have the pair at other places too.
         elsewhere = matches.where("doc = first.doc and (left, right) <> (first.left, first.right)").select("doc", *HOLDER)
         holders = stored(rest.unionByName(elsewhere.join(rest.select("key").distinct(), "key", "left_semi")), "holders")
-    return _longest_passages(verified)
+    whole = copies.select("doc", "source", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), F.lit(0).cast("bigint").alias("source_start"), F.col("words").alias("source_end"), F.lit(1.0).alias("similarity"))
+    return _longest_passages(verified).unionByName(whole)
