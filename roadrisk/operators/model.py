@@ -44,13 +44,19 @@ MAX_BINS = 64
 # Memory for split statistics per iteration: more nodes are split per pass
 # over the data, so deep trees need fewer passes.
 MAX_MEMORY_MB = 512
-# Training rows per partition. The rows are laid out in a fixed number of
-# partitions derived from their count (hash-partitioned, sorted within), so a
-# seed gives the same forest on every run whatever the input partitioning.
-# Each tree level is one pass that gathers split statistics per partition;
-# a few hundred county rows per partition keeps that pass parallel without
-# per-task overhead dominating (a few thousand counties give about ten tasks).
+# Training rows per partition, and the most partitions. The rows are laid out in a
+# number of partitions derived from their count alone (hash-partitioned, sorted
+# within), so a seed gives the same forest on every run whatever the input
+# partitioning. Each pass over the rows gathers statistics of every open node in
+# every partition. Nodes grow with the rows; if partitions did so too, the work
+# would grow with the square of the rows.
 TRAIN_ROWS_PER_PARTITION = 400
+MOST_TRAIN_PARTITIONS = 8
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions that ``rows`` training rows are laid out in."""
+    return min(math.ceil(rows / TRAIN_ROWS_PER_PARTITION), MOST_TRAIN_PARTITIONS)
 
 
 def feature_vectors(rates: DataFrame, names: Sequence[str] = FEATURE_NAMES, carry: Sequence[str] = ()) -> DataFrame:
@@ -140,10 +146,9 @@ def fit_forest(
     n = train.count()
     if n == 0:
         raise ValueError("no training rows: no county matched a population row")
-    partitions = math.ceil(n / TRAIN_ROWS_PER_PARTITION)
     laid_out = (
         _assembled(train)
-        .repartition(partitions, "state", "county", "label")
+        .repartition(training_partitions(n), "state", "county", "label")
         .sortWithinPartitions("state", "county", "label", "features")
         .select("fvec", "label")
         .persist()

@@ -134,3 +134,8 @@ def test_backtest_learns_from_earlier_years_only(spark, sf_mid):
     assert len(rows) >= 3
     for before, after in zip(rows, rows[1:]):
         assert after["n_train"] == before["n_train"] + before["n_test"]
+
+
+def test_more_training_rows_do_not_add_partitions_without_end():
+    assert [m.training_partitions(n) for n in (1, 400, 401, 3200)] == [1, 1, 2, 8]
+    assert m.training_partitions(1_000_000) == m.training_partitions(10_000) == 8
