@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.functions.text import micros_between
-from roadrisk.operators.cleaning import CLEAN_COLUMNS, accident_rejects, clean_accidents
+from roadrisk.operators.cleaning import CLEAN_COLUMNS, RAW_COLUMNS, accident_rejects, clean_accidents
 from roadrisk.operators.features import MEAN_FEATURES
 from roadrisk.operators.lineage import materialize
 from roadrisk.operators.quality import latest_versions
@@ -86,8 +86,8 @@ def start_ingest(
     and quarantined rows (with reasons) per micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one cached copy of the micro-batch, so its
-        # files are read once.
+        # Both outputs come from one cached copy of the columns they need, so
+        # the files of the micro-batch are read once.
         cached = batch.persist()
         try:
             write_batch(clean_accidents(cached), clean_path, batch_id)
@@ -95,7 +95,8 @@ def start_ingest(
         finally:
             cached.unpersist()
 
-    return start_batches(read_accident_stream(spark, source, files_per_batch), handle, checkpoint, **trigger)
+    arrived = read_accident_stream(spark, source, files_per_batch).select(*RAW_COLUMNS)
+    return start_batches(arrived, handle, checkpoint, **trigger)
 
 
 def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
