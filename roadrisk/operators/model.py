@@ -2,8 +2,8 @@
 evaluation and 0-100 risk scores.
 
 The model works on county-grain rows (one per matched county), a table bounded
-by the number of counties however large the accident data grows. Training uses
-MLlib's distributed forest; predictions are a lazy ``transform``.
+by the number of counties however large the accident data grows. Trees are grown,
+and predict, in parallel.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadrisk.operators import forest
 from roadrisk.operators.ranking import minmax_score, rank_all
 
 # Model inputs, in order: seven county means and the adult population.
@@ -35,21 +34,12 @@ SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 NUM_TREES = 200
-# Grow trees as deep as MLlib allows, until leaves are pure.
+# Levels of splits that a tree may have; leaves are pure long before.
 MAX_DEPTH = 30
-# Candidate thresholds per feature. County-grain training sets hold a few
-# thousand rows; 64 quantile bins keep splits fine-grained while the fit
-# stays fast.
+# Parts that the thresholds of a feature cut its values into: 64 quantiles keep splits
+# fine-grained at any number of rows.
 MAX_BINS = 64
-# Memory for split statistics per iteration: more nodes are split per pass
-# over the data, so deep trees need fewer passes.
-MAX_MEMORY_MB = 512
-# Training rows per partition, and the most partitions. The rows are laid out in a
-# number of partitions derived from their count alone (hash-partitioned, sorted
-# within), so a seed gives the same forest on every run whatever the input
-# partitioning. Each pass over the rows gathers statistics of every open node in
-# every partition. Nodes grow with the rows; if partitions did so too, the work
-# would grow with the square of the rows.
+# Training rows per partition, and the most partitions, while they are few.
 TRAIN_ROWS_PER_PARTITION = 400
 MOST_TRAIN_PARTITIONS = 8
 
@@ -129,9 +119,8 @@ def cross_validation_folds(fv: DataFrame, folds: int = FOLDS, seed: int = SEED)
 MODEL_DECIMALS = 9
 
 
-def _assembled(df: DataFrame) -> DataFrame:
-    rounded = F.transform("features", lambda x: F.round(x, MODEL_DECIMALS))
-    return df.withColumn("fvec", array_to_vector(rounded))
+def _rounded(df: DataFrame) -> DataFrame:
+    return df.withColumn("features", F.transform("features", lambda x: F.round(x, MODEL_DECIMALS)))
 
 
 def fit_forest(
@@ -140,43 +129,19 @@ def fit_forest(
     max_depth: int = MAX_DEPTH,
     max_bins: int = MAX_BINS,
     seed: int = SEED,
-) -> RandomForestRegressionModel:
+) -> forest.Forest:
     """Fit a bootstrap regression forest considering every feature at each
-    split. Raises ValueError when there are no training rows."""
+    split. Rows without a label teach nothing. Raises ValueError when there are no
+    training rows."""
+    train = train.where(F.col("label").isNotNull())
     n = train.count()
     if n == 0:
         raise ValueError("no training rows: no county matched a population row")
-    laid_out = (
-        _assembled(train)
-        .repartition(training_partitions(n), "state", "county", "label")
-        .sortWithinPartitions("state", "county", "label", "features")
-        .select("fvec", "label")
-        .persist()
-    )
-    try:
-        rf = RandomForestRegressor(
-            featuresCol="fvec",
-            labelCol="label",
-            predictionCol="prediction",
-            numTrees=num_trees,
-            maxDepth=max_depth,
-            maxBins=max_bins,
-            minInstancesPerNode=1,
-            minInfoGain=0.0,
-            subsamplingRate=1.0,
-            bootstrap=True,
-            featureSubsetStrategy="all",
-            seed=seed,
-            maxMemoryInMB=MAX_MEMORY_MB,
-            cacheNodeIds=True,
-        )
-        return rf.fit(laid_out)
-    finally:
-        laid_out.unpersist()
+    return forest.fit(_rounded(train), n, num_trees, max_depth, max_bins, seed, training_partitions(n))
 
 
 def feature_importance(
-    spark: SparkSession, model: RandomForestRegressionModel, names: Sequence[str] = FEATURE_NAMES
+    spark: SparkSession, model: forest.Forest, names: Sequence[str] = FEATURE_NAMES
 ) -> DataFrame:
     """Impurity-based importance per feature (sums to 1 unless no split was
     made), highest first."""
@@ -187,12 +152,13 @@ def feature_importance(
     )
 
 
-def predict(model: RandomForestRegressionModel, fv: DataFrame) -> DataFrame:
+def predict(model: forest.Forest, fv: DataFrame) -> DataFrame:
     """Rows of ``fv`` with ``prediction``."""
-    return model.transform(_assembled(fv)).drop("fvec")
+    exact = fv.withColumn("_exact", F.col("features"))
+    return model.predict(_rounded(exact)).withColumn("features", F.col("_exact")).drop("_exact")
 
 
-def holdout_metrics(model: RandomForestRegressionModel, split: DataFrame) -> DataFrame:
+def holdout_metrics(model: forest.Forest, split: DataFrame) -> DataFrame:
     """n_train, n_test, r2 and mae of the held-out rows.
 
     r2 is 1 - SSres / SStot; with equal test labels it is 1 for perfect
@@ -217,7 +183,7 @@ def holdout_metrics(model: RandomForestRegressionModel, split: DataFrame) -> Dat
     return agg.select("n_train", "n_test", r2.alias("r2"), "mae")
 
 
-def risk_scores(model: RandomForestRegressionModel, fv: DataFrame) -> DataFrame:
+def risk_scores(model: forest.Forest, fv: DataFrame) -> DataFrame:
     """Predicted rate for every row and a 0-100 min-max risk score over the
     rows given."""
     scored = predict(model, fv).select(

@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators import model as m
 from roadrisk.operators import severity
+from roadrisk.operators.forest import Forest
 from roadrisk.operators.ranking import rank_all, safest_by_rate, top_by_rate
 from roadrisk.plans import inputs
 from roadrisk.operators.lineage import materialize
@@ -25,7 +25,7 @@ from roadrisk.plans.sql_parts import RATES_CTE, with_ctes
 from roadrisk.plans.storage import new_work_dir
 
 #: By application and forest settings: the checksum of the training rows, and the model.
-_models: dict[tuple, tuple[tuple, RandomForestRegressionModel]] = {}
+_models: dict[tuple, tuple[tuple, Forest]] = {}
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def _checksum(training: DataFrame) -> tuple:
     return tuple(training.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)")), F.bit_xor(row_hash)).first())
 
 
-def fitted_model(split: DataFrame, **forest) -> RandomForestRegressionModel:
+def fitted_model(split: DataFrame, **forest) -> Forest:
     """The forest trained on the training rows of a materialized hold-out split."""
     training = split.where(~F.col("is_test"))
     key = (split.sparkSession.sparkContext.applicationId, tuple(sorted(forest.items())))
@@ -71,7 +71,7 @@ def fitted_model(split: DataFrame, **forest) -> RandomForestRegressionModel:
     return _models[key][1]
 
 
-def _model_of(vectors: DataFrame) -> RandomForestRegressionModel:
+def _model_of(vectors: DataFrame) -> Forest:
     # The forest makes several passes over its input before growing trees;
     # a materialized split keeps them from re-deriving the hash choice.
     return fitted_model(materialize(m.holdout_split(vectors)))
