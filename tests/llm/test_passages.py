@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from roadrisk.llm import passages
 from roadrisk.llm.passages import repeated_passages, repeated_stretches
 from roadrisk.llm.shingles import Shingler
 
@@ -33,3 +34,17 @@ def test_a_passage_that_an_earlier_text_holds_in_part(texts_table):
     docs = texts_table([*parts, (50, around("b", passage)), (90, around("c", passage))])
     found = repeated_passages(docs).select("doc", "source", "start_word", "end_word").collect()
     assert [tuple(r) for r in found] == [(90, 50, 30, 90)]
+
+
+def test_texts_around_a_common_line_take_few_comparisons(texts_table, monkeypatch):
+    tables = []
+    stored = passages.stored
+    monkeypatch.setattr(passages, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    line = [f"term{i}" for i in range(30)]
+    text = lambda i, more: " ".join([*(f"text{i}x{k}" for k in range(60)), *line, *more, *(f"text{i}y{k}" for k in range(60))])
+    repeated = [f"more{i}" for i in range(30)]
+    docs = texts_table([*((i, text(i, [])) for i in range(40)), (50, text(50, repeated)), (90, text(90, repeated[:24] + ["changed"] + repeated[25:]))])
+    found = repeated_passages(docs).select("doc", "source", "start_word", "end_word").collect()
+    assert [tuple(r) for r in found] == [(90, 50, 60, 120)]
+    # Each text shares the line with all others, but not one round goes by for each.
+    assert tables.count("compared") <= 4
