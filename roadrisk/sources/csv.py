@@ -5,13 +5,16 @@ and line breaks. Columns are bound by header name (never by position) and cast
 to the declared schema; columns not declared are ignored.
 
 ``multiLine`` parsing is required for quoted line breaks and makes each file
-one input split, so parallelism comes from the number of delivered files. Each
-file is read once: a task meets its header first and orders the columns of the rows
-that follow. However many files there are, the driver opens none of them.
+one input split, so parallelism comes from the number of delivered files. One
+job over all files first finds how many columns the widest header has, since each
+column that is parsed in vain costs as much as a real one. Then a task meets the header
+of a file first and orders the columns of the rows that follow. However many files
+there are, the driver opens none of them.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -26,7 +29,7 @@ from roadrisk.sources.tables import ACCIDENT_SCHEMA
 # Python workers get these functions by value, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Columns that a file may have at most.
+#: Columns that are parsed at least where a header goes on after its first line.
 MOST_COLUMNS = 200
 
 
@@ -56,11 +59,22 @@ def _by_header(batches: Iterator[pa.RecordBatch], names: Sequence[str], required
             yield pa.RecordBatch.from_arrays(columns, names=list(names))
 
 
+def _widest(spark: SparkSession, path: str, names: Sequence[str]) -> int:
+    """Columns of the widest header with any of the names, or more: names may hold
+    commas, and a row may have a name among its values."""
+    listed = "|".join(re.escape(name) for name in names)
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).where(F.col("value").rlike(f'(^|,)"?({listed})"?(,|$)'))
+    count = lambda mark: F.length("value") - F.length(F.replace("value", F.lit(mark)))
+    # An odd number of quotes leaves a name open that has a line break.
+    width = count(",") + F.when(count('"') % 2 == 1, MOST_COLUMNS).otherwise(1)
+    return max((row["width"] for row in lines.select(width.alias("width")).collect()), default=1)
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
     """Read CSV files under ``path`` and bind columns to ``schema`` by each
     file's own header. Empty fields read as null, and so does a column that a file
     lacks; if it is a ``required`` one, the read fails and names the file."""
-    wide = ", ".join(f"_c{i} string" for i in range(MOST_COLUMNS))
+    wide = ", ".join(f"_c{i} string" for i in range(_widest(spark, path, schema.fieldNames())))
     rows = (
         spark.read.schema(wide)
         .option("header", False)

@@ -112,3 +112,14 @@ def test_csv_reading_starts_no_job_per_file(spark, scratch_dir):
     rows = read_accident_csv(spark, path).select("id", "description")
     assert len(tracker.getJobIdsForGroup()) - before <= 1
     assert {tuple(r) for r in rows.collect()} == {(f"A-{i}", "two\nlines") for i in range(40)}
+
+
+def test_csv_columns_behind_hundreds_of_others(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "wide")
+    os.makedirs(path)
+    unused = [f"unused{i}" for i in range(230)]
+    for name, header in (("narrow.csv", ["county", "id"]), ("wide.csv", [*unused, "id", "county"]), ("broken name.csv", ['"a name\nin two lines"', "id", "county"])):
+        with open(os.path.join(path, name), "w") as f:
+            f.write(",".join(header) + "\n" + ",".join("Elm" if c == "county" else "A-1" if c == "id" else "x" for c in header) + "\n")
+    rows = read_accident_csv(spark, path, required=["id", "county"]).select("id", "county").collect()
+    assert [tuple(r) for r in rows] == [("A-1", "Elm")] * 3
