@@ -27,10 +27,15 @@ from roadrisk.operators.ranking import rank_all
 # Python workers get these functions by value, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Different rows of a node that one task takes, and rows that it predicts at once.
+#: Different rows of a node below which one task grows everything. They take about
+#: 200 bytes each.
+ROWS_PER_NODE = 1_000_000
+#: Rows that a task predicts at once.
 ROWS_PER_TASK = 50_000
 #: Tasks that all trees are dealt to while each of their nodes fits a task.
 FEWEST_TASKS = 64
+#: Values up to which groups are summed as one table, padded to the longest group.
+_SMALL_TABLE = 1 << 17
 #: A split has to lower the squared error by more than rounding does.
 _ROUNDING = 1e-12
 _NODES = "feature array<smallint>, cut array<smallint>, child array<int>, value array<double>"
@@ -40,6 +45,32 @@ def _tasks(trees: int, rows: int) -> int:
     return min(trees, FEWEST_TASKS * math.ceil(rows / ROWS_PER_TASK))
 
 
+def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``values``, all below ``size``, in order, and the place of each value among them."""
+    held, places = np.zeros(size, dtype=bool), np.empty(size, dtype=np.int32)
+    held[values] = True
+    different = np.flatnonzero(held)
+    places[different] = np.arange(len(different))
+    return different, places[values]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the values from the start of their group up to each. Groups are summed
+    apart, so that a small one next to a large one loses no digits."""
+    ends = np.append(starts[1:], len(values))
+    if len(starts) * (longest := int((ends - starts).max())) <= _SMALL_TABLE:
+        held = np.arange(longest) < (ends - starts)[:, None]
+        table = np.zeros(held.shape)
+        table[held] = values
+        return table.cumsum(axis=1)[held]
+    values, at = values.copy(), starts + 1
+    while (inside := at < ends).any():
+        at, ends = at[inside], ends[inside]
+        values[at] += values[at - 1]
+        at = at + 1
+    return values
+
+
 def grow(codes: np.ndarray, n: np.ndarray, total: np.ndarray, bins: int, levels: int) -> tuple[np.ndarray, ...]:
     """The nodes below one node, level by level: feature (-1 for a leaf), the last code
     that goes left, the left child (the right one follows it), mean label and gain.
@@ -49,12 +80,14 @@ def grow(codes: np.ndarray, n: np.ndarray, total: np.ndarray, bins: int, levels:
         weight, sums = np.bincount(place, n[rows], width), np.bincount(place, total[rows], width)
         best, feature, cut = np.zeros(width), np.zeros(width, dtype=np.int64), np.zeros(width, dtype=np.int64)
         for number in range(codes.shape[1] if levels else 0):
-            cell = place * bins + codes[rows, number]
-            left_n, left = (np.bincount(cell, v[rows], width * bins).reshape(width, bins).cumsum(axis=1)[:, :-1] for v in (n, total))
-            right_n, right = weight[:, None] - left_n, sums[:, None] - left
-            explained = np.where((left_n > 0) & (right_n > 0), left * left / np.maximum(left_n, 1) + right * right / np.maximum(right_n, 1), 0)
-            at = explained.argmax(axis=1)
-            most = explained[np.arange(width), at]
+            cells, cell = _numbered(place * bins + codes[rows, number], width * bins)
+            node = cells // bins
+            starts = np.searchsorted(node, np.arange(width))
+            left_n, left = (_running_sums(np.bincount(cell, v[rows], len(cells)), starts) for v in (n, total))
+            right_n, right = weight[node] - left_n, sums[node] - left
+            explained = np.where(right_n > 0, left * left / left_n + right * right / np.maximum(right_n, 1), 0)
+            most = np.maximum.reduceat(explained, starts)
+            at = np.minimum.reduceat(np.where(explained == most[node], cells % bins, bins), starts)
             better = most > best
             best[better], feature[better], cut[better] = most[better], number, at[better]
         whole = sums * sums / weight
@@ -178,7 +211,7 @@ def load_forest(spark: SparkSession, path: str) -> Forest:
     return Forest(about["thresholds"], splits, spark.read.parquet(f"{path}/branches"), about["trees"], DenseVector(about["importances"]))
 
 
-def fit(train: DataFrame, n: int, trees: int, levels: int, bins: int, seed: int, partitions: int, rows_per_task: int = ROWS_PER_TASK) -> Forest:
+def fit(train: DataFrame, n: int, trees: int, levels: int, bins: int, seed: int, partitions: int, rows_per_task: int = ROWS_PER_NODE) -> Forest:
     """Trees of at most ``levels`` levels of splits over the ``n`` rows of ``train``
     (``state``, ``county``, ``features``, ``label``), each split being the best of
     ``bins`` - 1 thresholds of every feature."""

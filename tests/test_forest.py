@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -49,3 +50,14 @@ def test_leaves_are_pure():
     assert forest.leaf_values(codes, *nodes[:4]) == pytest.approx(labels)
     assert len(forest.grow(codes, n, 0.1 * n, bins=64, levels=60)[0]) == 1
     assert len(forest.grow(codes, n, labels * n, bins=64, levels=1)[0]) == 3
+
+
+def test_many_small_nodes_take_little_memory():
+    rnd = np.random.default_rng(5)
+    codes = np.unique(rnd.integers(0, 64, (20_000, 3)), axis=0).astype(np.int16)
+    labels = rnd.random(len(codes))
+    tracemalloc.start()
+    forest.grow(codes, np.ones(len(codes)), labels, bins=64, levels=30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 * len(codes)
