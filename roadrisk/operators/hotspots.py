accident_hotspots: copy fewer rows to find neighbours, refine links between groups only

Symptom: accident_hotspots shuffled many times its input: 1708 MB written and 1875 MB read for 0.09 GB of accidents.
Evidence: In the event log, half of the shuffled data were copies of points made to find the cells near them, and all cores regrouped in each round that cut boxes finer.
Fix: The cells are copied instead of the points, over wider coarse cells; boxes are cut finer only for cells whose groups are not yet known to belong together.
Effect: at 1 GB of input CPU 3148 -> 2450 s, shuffle 19.11 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 11581 -> 8027 s, shuffle 91.50 -> 49.51 GB, spill 0.27 -> 1.20 GB, read 3.46 -> 3.46 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 1208 -> 1008 MB; with hot keys, at 1 GB of input CPU 3128 -> 2489 s, shuffle 19.14 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -5,8 +5,9 @@ reach of each other belong to one hotspot. Accidents are put into cells so small
 all accidents of a cell reach each other. Accidents of a crowded cell are then cores
 without a comparison, and only the few of a sparse cell are compared with those
 around them. Whether two cells have cores within reach is settled by the boxes that
-hold their accidents, which are cut finer only where the boxes leave it open. So the
-work grows with the number of accidents, also where a third of them share a junction.
+hold their accidents. These are cut finer only where they leave open whether two groups
+of cells belong together. So the work grows with the number of accidents, also where a
+third of them share a junction.
 
 Places are points in space, so that neither the poles nor the date line need special
 cases; distances between them run straight through the ground."""
@@ -24,6 +25,8 @@ from roadrisk.operators.lineage import materialize
 MOST_METRES, LEAST_ACCIDENTS = 150.0, 10
 #: Into how many parts a side of a box is cut where it leaves a link open.
 _FINER = 4
+#: Width of the coarse cells over which boxes are joined, as a multiple of the reach.
+_COARSE = 8
 
 
 def _cell(side: float) -> Column:
@@ -50,16 +53,19 @@ def _apart(a: str, b: str, farthest: bool) -> Column:
     return F.sqrt(total)
 
 
-def _near(ones: DataFrame, others: DataFrame, reach: float) -> DataFrame:
-    """Pairs of rows whose boxes are within reach, joined over coarse cells. Both
-    tables have a ``box`` no wider than the reach; all other columns must differ."""
-    wide = 4 * reach
+def _near(ones: DataFrame, others: DataFrame, reach: float, widest: float) -> DataFrame:
+    """Pairs of rows whose boxes are within reach, joined over coarse cells. No ``box``
+    of ``ones`` is wider than ``widest``; all other columns must differ.
+
+    Each of ``ones`` stays in the coarse cell of its low corner. Only ``others`` are
+    copied, to all coarse cells from which they can be reached, so these should be the fewer."""
+    wide = _COARSE * reach
     index = others.withColumnRenamed("box", "other_box")
     search = ones
     for c in "xyz":
-        index = index.withColumn(f"at_{c}", F.floor(F.col(f"other_box.low_{c}") / wide))
-        first, last = F.col(f"box.low_{c}") - 2 * reach, F.col(f"box.high_{c}") + reach
-        search = search.withColumn(f"at_{c}", F.explode(F.sequence(F.floor(first / wide), F.floor(last / wide))))
+        search = search.withColumn(f"at_{c}", F.floor(F.col(f"box.low_{c}") / wide))
+        first, last = F.col(f"other_box.low_{c}") - reach - widest, F.col(f"other_box.high_{c}") + reach
+        index = index.withColumn(f"at_{c}", F.explode(F.sequence(F.floor(first / wide), F.floor(last / wide))))
     at = [f"at_{c}" for c in "xyz"]
     within = _apart("box", "other_box", farthest=False) <= reach
     on = [search[c] == index[c] for c in at]
@@ -71,7 +77,9 @@ def _neighbours(points: DataFrame, members: DataFrame, reach: float) -> DataFram
     any within reach, and the ``weight`` of those. Cells that lie within reach as a
     whole are not looked into."""
     cells = members.groupBy(F.col("cell").alias("near_cell")).agg(_box(), F.sum("n").alias("cell_n"))
-    met = materialize(_near(points.select("lat", "lng", "x", "y", "z", _point_box()), cells, reach).withColumn("whole", _apart("box", "other_box", farthest=True) <= reach))
+    met = _near(points.select("lat", "lng", _point_box()), cells, reach, widest=0.0)
+    at, whole = [F.col(f"box.low_{c}").alias(c) for c in "xyz"], _apart("box", "other_box", farthest=True) <= reach
+    met = materialize(met.select("lat", "lng", *at, "near_cell", "cell_n", whole.alias("whole")))
     distance = F.sqrt(sum(((F.col(c) - F.col(f"m{c}")) * (F.col(c) - F.col(f"m{c}")) for c in "xyz"), F.lit(0.0)))
     inside = members.select(F.col("cell").alias("in_cell"), F.col("n"), *(F.col(c).alias(f"m{c}") for c in "xyz"))
     partly = met.where("not whole").join(inside, (F.col("near_cell") == F.col("in_cell")) & (distance <= reach))
@@ -80,17 +88,26 @@ def _neighbours(points: DataFrame, members: DataFrame, reach: float) -> DataFram
 
 
 def _linked(cores: DataFrame, reach: float, side: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes (cells, named by their first core) that have cores within reach."""
+    """``node`` and ``first`` as in ``connected_groups``, for nodes (cells, named by their
+    first core) that have cores within reach.
+
+    Nodes whose boxes settle that they reach each other are grouped first. Only pairs
+    of nodes from different groups are then looked into, and only until one of them
+    links the two groups."""
+    part, sure = cores.schema["cell"].dataType, (_apart("box", "other_box", farthest=True) <= reach).alias("sure")
     boxes = cores.groupBy("node").agg(_box())
-    met = _near(boxes.withColumnRenamed("node", "a"), boxes.withColumnRenamed("node", "b"), reach).where("a < b")
-    met = materialize(met.select("a", "b", F.lit(None).cast(cores.schema["cell"].dataType).alias("part_a"), F.lit(None).cast(cores.schema["cell"].dataType).alias("part_b"), (_apart("box", "other_box", farthest=True) <= reach).alias("sure")))
-    links, whole = met.where("sure").select("a", "b"), True
-    while True:
-        left = met.where("not sure").join(met.where("sure").select("a", "b").distinct(), ["a", "b"], "left_anti").drop("sure")
-        if left.isEmpty():
-            return links.distinct()
-        parent = F.lit(None).cast(cores.schema["cell"].dataType) if whole else _cell(side)
-        side, whole = side / _FINER, False
+    met = materialize(_near(boxes.withColumnRenamed("node", "a"), boxes.withColumnRenamed("node", "b"), reach, widest=reach).where("a < b").select("a", "b", sure))
+    grouped = connected_groups(met.where("sure").select("a", "b"))
+    left = met.where("not sure")
+    for end in "ab":
+        left = left.join(grouped.select(F.col("node").alias(end), F.col("first").alias(f"group_{end}")), end, "left")
+        left = left.withColumns({f"group_{end}": F.coalesce(f"group_{end}", end), f"part_{end}": F.lit(None).cast(part)})
+    left = materialize(left.where("group_a <> group_b").drop("sure"))
+    groups, parent = ["group_a", "group_b"], F.lit(None).cast(part)
+    links = left.select(*groups).limit(0)
+    while not left.isEmpty():
+        asked = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        cores, side = materialize(cores.select("node", *"xyz").join(asked, "node", "left_semi")), side / _FINER
         finer = cores.groupBy("node", parent.alias("parent"), _cell(side).alias("part")).agg(_box())
         own = lambda end, box: finer.select(F.col("node").alias(end), F.col("parent").alias(f"part_{end}"), F.col("part").alias(f"new_{end}"), F.col("box").alias(box))
         on = lambda left, right, end: left[end].eqNullSafe(right[end]) & left[f"part_{end}"].eqNullSafe(right[f"part_{end}"])
@@ -98,8 +115,13 @@ def _linked(cores: DataFrame, reach: float, side: float) -> DataFrame:
             cut = own(end, box)
             left = left.join(cut, on(left, cut, end)).drop(cut[end]).drop(cut[f"part_{end}"])
         left = left.where(_apart("box", "other_box", farthest=False) <= reach)
-        met = materialize(left.select("a", "b", F.col("new_a").alias("part_a"), F.col("new_b").alias("part_b"), (_apart("box", "other_box", farthest=True) <= reach).alias("sure")))
-        links = links.unionByName(met.where("sure").select("a", "b"))
+        met = materialize(left.select("a", "b", *groups, F.col("new_a").alias("part_a"), F.col("new_b").alias("part_b"), sure))
+        found = met.where("sure").select(*groups).distinct()
+        links, parent = links.unionByName(found), _cell(side)
+        left = met.where("not sure").drop("sure").join(found, groups, "left_anti")
+    joined = connected_groups(links.toDF("a", "b"))
+    firsts = joined.select(F.col("node").alias("first"), F.col("first").alias("joined_first"))
+    return grouped.join(firsts, "first", "left").select("node", F.coalesce("joined_first", "first").alias("first")).unionByName(joined)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -141,7 +163,7 @@ def accident_hotspots(accidents: DataFrame, most_metres: float = MOST_METRES, le
     sparse = materialize(sparse.join(around, ["lat", "lng"]).withColumn("core", F.col("weight") >= least_accidents).drop("weight"))
     cores = places.join(crowded, "cell", "left_semi").unionByName(sparse.where("core").drop("core"))
     cores = materialize(cores.join(cores.groupBy("cell").agg(F.min("id").alias("node")), "cell"))
-    groups = connected_groups(_linked(cores, reach, side))
+    groups = _linked(cores, reach, side)
     hotspot = F.coalesce("first", "node").alias("hotspot")
     nodes = cores.select("cell", "node").distinct().join(groups, "node", "left").select(F.col("cell").alias("near_cell"), hotspot)
     others = _neighbours(sparse.where("not core"), cores, reach).join(nodes, "near_cell").select("lat", "lng", "hotspot").distinct()

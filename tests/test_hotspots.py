@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from roadrisk.operators import hotspots
 from roadrisk.operators.crossfeed import EARTH_RADIUS_M
 from roadrisk.operators.hotspots import accident_hotspots, connected_groups
 
@@ -69,3 +70,28 @@ def test_groups_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(300, 301), (305, 301), (7, 7)]
     got = {r["node"]: r["first"] for r in connected_groups(spark.createDataFrame(links, "a int, b int")).collect()}
     assert got == {i: 1 for i in range(2, 201)} | {301: 300, 305: 300}
+
+
+def test_cells_of_one_group_are_not_cut_finer(spark, monkeypatch):
+    """A made-up street: cells next to each other settle that all of it is one hotspot."""
+    rows = [(f"A-{i:03}", 45 * (i // 10) * METRE, 0.0, 2.0) for i in range(200)]
+    cell, sides = hotspots._cell, []
+    monkeypatch.setattr(hotspots, "_cell", lambda side: sides.append(side) or cell(side))
+    got = [tuple(r)[:4] for r in accident_hotspots(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [("A-000", 200, 200, 2.0)] and len(sides) == 1
+
+
+def test_repeated_ids(spark):
+    """Rows that share an id count one by one."""
+    rows = [(f"A-{i // 2}", 40.0 + 30 * i * METRE, -80.0, 2.0) for i in range(20)]
+    got = accident_hotspots(spark.createDataFrame(rows, SCHEMA), least_accidents=5).collect()
+    assert [tuple(r)[:4] for r in got] == [("A-0", 20, 20, 2.0)]
+
+
+def test_only_the_cells_near_points_are_copied(spark):
+    box = "struct<low_x double, high_x double, low_y double, high_y double, low_z double, high_z double>".replace(" double", ": double")
+    table = lambda name, places: spark.createDataFrame([(x, (x, x, 0.0, 0.0, 0.0, 0.0)) for x in places], f"{name} double, box {box}")
+    near = hotspots._near(table("point", [0.0, 799.0, 5000.0]), table("cell", [-100.0, 0.0, 101.0, 850.0]), 100.0, widest=0.0)
+    assert {(r["point"], r["cell"]) for r in near.collect()} == {(0.0, -100.0), (0.0, 0.0), (799.0, 850.0)}
+    copies = [line for line in near._jdf.queryExecution().analyzed().toString().splitlines() if "Generate explode" in line]
+    assert len(copies) == 3 and all("other_box" in line for line in copies)
