@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +53,15 @@ def ingest_accidents(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 def ingest_accident_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, str]:
     """The same for a folder of CSV deliveries. Their files may differ in columns
     and in the order of them; a file without a column that the clean table needs
-    stops the job, which names the file."""
-    return _write_accidents(read_accident_csv(spark, csv_dir, required=RAW_COLUMNS), out_dir)
+    stops the job, which names the file.
+
+    The files are parsed once: the columns that both tables need are kept on disk
+    until both are written."""
+    raw = read_accident_csv(spark, csv_dir, required=RAW_COLUMNS).select(*RAW_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _write_accidents(raw, out_dir)
+    finally:
+        raw.unpersist()
 
 
 def _write_accidents(raw: DataFrame, out_dir: str) -> dict[str, str]:

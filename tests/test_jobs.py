@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from builders import accidents
+
 from roadrisk.plans import accidents as aq
 from roadrisk.plans import jobs
 from roadrisk.plans import rates as rq
@@ -101,3 +103,21 @@ def test_reliable_ranking(spark, scratch_dir):
     got = [tuple(r)[:7] for r in _rows(spark, paths["county_ranking"]).orderBy("rank").collect()]
     assert got == [(1, "2", "39", "Oak", 40, 4000.0, 10.0), (2, "1", "39", "Elm", 1, 100.0, 10.0)]
     assert {r["id"] for r in _rows(spark, paths["removed_duplicates"]).collect()} == {f"B-{i}" for i in range(40)}
+
+
+def test_csv_files_are_parsed_once(spark, scratch_dir, monkeypatch):
+    """Made-up deliveries: an accident that comes twice, one without an id and one without a state."""
+    folder, seen = os.path.join(scratch_dir, "csv"), spark.sparkContext.accumulator(0)
+    rows = [{"id": "A-1"}, {"id": "A-1"}, {"id": None}, {"id": "A-2", "state": None}]
+    accidents(spark, rows).write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(folder)
+    read = jobs.read_accident_csv
+
+    def counted(*args, **options):
+        table = read(*args, **options)
+        return spark.createDataFrame(table.rdd.map(lambda row: seen.add(1) or row), table.schema)
+
+    monkeypatch.setattr(jobs, "read_accident_csv", counted)
+    paths = jobs.ingest_accident_csv(spark, folder, os.path.join(scratch_dir, "tables"))
+    assert sorted((r["id"] or "" for r in _rows(spark, paths["clean"]).collect())) == ["", "A-1", "A-1"]
+    assert [(r["id"], r["reason"]) for r in _rows(spark, paths["quarantine"]).collect()] == [("A-2", "missing_location")]
+    assert seen.value == len(rows)
