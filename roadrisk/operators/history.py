accident_history: read the log of reports once when versions are worked out

Symptom: accident_history scanned and shuffled the log of reports twice to write one history table.
Fix: Reports without an arrival day, which the joins drop anyway, are filtered out before the branches part, so all of them share one scan and one shuffle.
Effect: at 1 GB of input CPU 1482 -> 1198 s, shuffle 4.80 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 7.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5987 -> 4271 s, shuffle 28.98 -> 23.90 GB, spill 0.00 -> 0.00 GB, read 50.28 -> 47.23 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1428 -> 1473 s, shuffle 4.77 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 7.88 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -47,6 +47,9 @@ def version_history(clean: DataFrame) -> DataFrame:
     values does. Versions are told apart by a 64-bit hash of their values."""
     marked = [part for c in VALUES for part in (F.col(c), F.col(c).isNull())]
     rows = sightings(clean).withColumns({"_day": F.to_date("ingested_at"), "_hash": F.xxhash64(*marked)})
+    # The joins on the day drop rows without one anyway. Said here, it holds for all
+    # branches of the plan, which can then share one scan and one shuffle of the reports.
+    rows = rows.where("_day is not null")
     begun = _with_neighbour(rows, "_before", F.col("_hash"), before=True).where("_before is null or _before <> _hash")
     ended = _with_neighbour(begun, "valid_to", F.col("ingested_at"), before=False)
     return ended.withColumnRenamed("ingested_at", "valid_from").select(*HISTORY_COLUMNS)

@@ -79,3 +79,12 @@ def test_recording_in_any_order_and_after_a_stop(spark, scratch_dir, monkeypatch
     for _ in range(2):
         history.write_history(spark, log, table)
         assert _versions(spark.read.parquet(table)) == VERSIONS
+
+
+def test_reports_are_read_once(spark):
+    """Also with a made-up report whose time of arrival is missing; it is left out."""
+    clean = clean_accidents(_raw(spark, [*REPORTS, ("D", "1", None)]))
+    seen = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(clean.rdd.map(lambda row: seen.add(1) or row), clean.schema)
+    assert _versions(version_history(counted)) == VERSIONS
+    assert seen.value == len(REPORTS)
